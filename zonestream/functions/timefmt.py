@@ -9,57 +9,82 @@ here depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonestream import config
+from zonestream.functions.once import with_computed_once
 
 TS_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})"
               r"(\.(\d{1,6}))?(Z|z|[+-]\d{2}:\d{2})?$")
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, TS_PATTERN, idx)
+FRACTION = r"^.{19}\.(\d{1,6})"
+
+
+def _fields(text: Column, tz: str) -> dict[str, Column]:
+    """Expressions of the parse, each written against ``text`` only.
+
+    After the shape test the fields sit at fixed places, so they are cut with
+    ``substring``; the zone designator is read off the last six characters.
+    """
+    shape = F.coalesce(text.rlike(TS_PATTERN), F.lit(False))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    tail = F.substring(text, -6, 6)
+    utc_letter = F.substring(text, -1, 1).isin("Z", "z")
+    has_offset = F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":")
+    zone_h = F.substring(tail, 2, 2).try_cast("int")
+    zone_m = F.substring(tail, 5, 2).try_cast("int")
+    sign = F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    frac = F.rpad(F.regexp_extract(text, FRACTION, 1), 6, "0")
+    sec = F.concat(F.substring(text, 18, 2), F.lit("."), frac).try_cast("decimal(8,6)")
+    args = (part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec)
+    return {
+        "shape": shape & (part(18, 2) < 60) & (~has_offset | ((zone_h < 24) & (zone_m < 60))),
+        "naive": ~utc_letter & ~has_offset,
+        "zone_minutes": F.when(has_offset, sign * (zone_h * 60 + zone_m)).otherwise(F.lit(0)),
+        # The wall time read as if it were UTC, and as local time of ``tz``;
+        # null for impossible dates and times.
+        "wall_us": F.unix_micros(F.try_make_timestamp(*args, F.lit("UTC"))),
+        "local_us": F.unix_micros(F.try_make_timestamp(*args, F.lit(tz))),
+    }
+
+
+def _finish(f: dict[str, Column]) -> dict[str, Column]:
+    utc_us = F.when(f["naive"], f["local_us"]).otherwise(f["wall_us"] - f["zone_minutes"].cast("long") * 60_000_000)
+    ok = F.coalesce(f["shape"] & utc_us.isNotNull(), F.lit(False))
+    return {
+        "ok": ok,
+        "naive": F.when(ok, f["naive"]),
+        "offset_minutes": F.when(ok, ((f["wall_us"] - utc_us) / 60_000_000).cast("int")),
+        "ts": F.when(ok, F.timestamp_micros(utc_us)),
+    }
 
 
 def device_time(text: Column, tz: str = config.DEVICE_TIME_ZONE) -> Column:
-    """Struct ``(ok, naive, offset_minutes, ts)`` for one timestamp text.
+    """Struct ``(ok, naive, offset_minutes, ts)`` for one timestamp text, as a
+    single expression (for use inside higher-order functions).  ``ok`` is
+    false for null text too; callers decide what a null means."""
+    out = _finish(_fields(text, tz))
+    return F.struct(*[c.alias(name) for name, c in out.items()])
+
+
+def with_device_time(df: DataFrame, text_col: str, prefix: str = "t_",
+                     tz: str = config.DEVICE_TIME_ZONE) -> DataFrame:
+    """Adds ``{prefix}ok``, ``{prefix}naive``, ``{prefix}offset_minutes`` and
+    ``{prefix}ts`` for the text in ``text_col``.
 
-    ``ok`` is false for null text too; callers decide what a null means.
+    The parse runs in two projections, so that the optimizer keeps each
+    expensive value (the shape test, the two calendar conversions) computed
+    once per row instead of inlining it into every field that uses it.
     """
-    shape = text.rlike(TS_PATTERN)
-    year = _group(text, 1).try_cast("int")
-    month = _group(text, 2).try_cast("int")
-    day = _group(text, 3).try_cast("int")
-    hour = _group(text, 4).try_cast("int")
-    minute = _group(text, 5).try_cast("int")
-    second = _group(text, 6).try_cast("int")
-    frac = F.rpad(_group(text, 8), 6, "0")
-    sec = F.concat(_group(text, 6), F.lit("."), frac).try_cast("decimal(8,6)")
-    zone = _group(text, 9)
-    naive = zone == ""
-    zone_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    zone_h = F.substring(zone, 2, 2).try_cast("int")
-    zone_m = F.substring(zone, 5, 2).try_cast("int")
-    zoned_minutes = F.when(zone.isin("Z", "z"), F.lit(0)).otherwise(zone_sign * (zone_h * 60 + zone_m))
-    offset_ok = naive | zone.isin("Z", "z") | ((zone_h < 24) & (zone_m < 60))
-
-    # The wall time read as if it were UTC; null for impossible dates and times.
-    wall_utc = F.try_make_timestamp(year, month, day, hour, minute, sec, F.lit("UTC"))
-    wall_us = F.unix_micros(wall_utc)
-    local = F.try_make_timestamp(year, month, day, hour, minute, sec, F.lit(tz))
-    ok = (shape & (second < 60) & wall_utc.isNotNull() & offset_ok
-          & (~naive | local.isNotNull()))
-    ok = F.coalesce(ok, F.lit(False))
-    offset_minutes = F.when(naive, ((wall_us - F.unix_micros(local)) / 60_000_000).cast("int")
-                            ).otherwise(zoned_minutes)
-    ts = F.when(naive, local).otherwise(F.timestamp_micros(wall_us - zoned_minutes.cast("long") * 60_000_000))
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, naive).alias("naive"),
-        F.when(ok, offset_minutes).alias("offset_minutes"),
-        F.when(ok, ts).alias("ts"),
-    )
+    tmp = {f"_{prefix}{k}": v for k, v in _fields(F.col(text_col), tz).items()}
+    staged = with_computed_once(df, tmp)
+    fin = _finish({k: F.col(f"_{prefix}{k}") for k in ["shape", "naive", "zone_minutes", "wall_us", "local_us"]})
+    return staged.withColumns({f"{prefix}{k}": v for k, v in fin.items()}).drop(*tmp.keys())
 
 
 def age_us(received_at: Column, ts: Column) -> Column:

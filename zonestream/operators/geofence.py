@@ -60,13 +60,15 @@ def point_cells(points: DataFrame, point_cols: list[str], tiers: list[int]) -> D
 
 def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols: list[str],
           max_broadcast_rows: int = config.BROADCAST_MAX_ROWS, salt: int = 16,
-          residual: Column | None = None) -> DataFrame:
+          residual: Column | None = None, keys: list[str] | None = None) -> DataFrame:
     """All (point, zone) pairs with the point inside the zone's circle.
 
     ``points`` needs latitude/longitude, ``zones`` latitude/longitude/
     radius_meters; the output holds ``point_cols`` and ``zone_cols``.
-    ``residual`` is an extra join condition (e.g. a validity interval).
+    ``residual`` is an extra join condition (e.g. a validity interval);
+    ``keys`` are extra equality keys, columns of the same name on both sides.
     """
+    keys = list(keys or [])
     cells = zone_cells(zones, zone_cols)
     stats = cells.agg(F.count(F.lit(1)).alias("n"),
                       F.array_sort(F.collect_set("tier")).alias("tiers")).first()
@@ -79,18 +81,19 @@ def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols:
     if residual is not None:
         inside = inside & residual
     if stats["n"] <= max_broadcast_rows:
-        joined = pts.join(F.broadcast(cells), CELL_KEY).where(inside)
+        joined = pts.join(F.broadcast(cells), CELL_KEY + keys).where(inside)
     else:
         salted_pts = pts.withColumn("salt", F.pmod(F.xxhash64(*point_cols), F.lit(salt)))
         salted_cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).cast("long"))
-        joined = salted_pts.join(salted_cells, CELL_KEY + ["salt"]).where(inside)
-    return joined.select(*point_cols, *zone_cols)
+        joined = salted_pts.join(salted_cells, CELL_KEY + keys + ["salt"]).where(inside)
+    return joined.select(*point_cols, *[c for c in zone_cols if c not in keys])
 
 
 def _empty_pairs(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols: list[str]) -> DataFrame:
     from pyspark.sql.types import StructType
 
-    schema = StructType(list(points.select(*point_cols).schema.fields) + list(zones.select(*zone_cols).schema.fields))
+    right = [f for f in zones.select(*zone_cols).schema.fields if f.name not in point_cols]
+    schema = StructType(list(points.select(*point_cols).schema.fields) + right)
     return points.sparkSession.createDataFrame([], schema)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonestream import config
 from zonestream.functions.rules import location_reject_reason
-from zonestream.functions.timefmt import age_us, device_time, utc_hour
+from zonestream.functions.timefmt import age_us, utc_hour, with_device_time
 
 REPORT_KEY = ["request_id", "pos"]
 STORED_COLUMNS = ["request_id", "pos", "device_id", "latitude", "longitude", "ts_raw", "received_at"]
@@ -28,14 +28,13 @@ def distinct_reports(positions: DataFrame) -> DataFrame:
 def with_event_time(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> DataFrame:
     """Adds ``ts`` (instant of ts_raw; received_at when ts_raw is null; null when
     unparsable), ``ts_ok`` and the parse details ``naive`` / ``offset_minutes``."""
-    parsed = device_time(F.col("ts_raw"), tz)
-    return (positions
-            .withColumn("_t", parsed)
-            .withColumn("ts_ok", F.col("ts_raw").isNull() | F.col("_t.ok"))
-            .withColumn("ts", F.when(F.col("ts_raw").isNull(), F.col("received_at")).otherwise(F.col("_t.ts")))
-            .withColumn("naive", F.col("_t.naive"))
-            .withColumn("offset_minutes", F.col("_t.offset_minutes"))
-            .drop("_t"))
+    parsed = with_device_time(positions, "ts_raw", "_t_", tz)
+    return (parsed
+            .withColumn("ts_ok", F.col("ts_raw").isNull() | F.col("_t_ok"))
+            .withColumn("ts", F.when(F.col("ts_raw").isNull(), F.col("received_at")).otherwise(F.col("_t_ts")))
+            .withColumnRenamed("_t_naive", "naive")
+            .withColumnRenamed("_t_offset_minutes", "offset_minutes")
+            .drop("_t_ok", "_t_ts"))
 
 
 def with_validity(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> DataFrame:

@@ -21,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,10 +37,20 @@ def build_session(master: str | None = None, app_name: str = "zonestream",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    A single-machine session (``local`` master) without the setting gets a
+    fresh folder of its own, which is then set on the session; on a cluster the
+    setting is required, since a machine-local folder would lose written state
+    with its executor.
+    """
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="zonestream-")
+        sc.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
@@ -54,8 +65,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext's checkpoint folder at the configured one."""
+    path = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+        spark.sparkContext.setCheckpointDir(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS):

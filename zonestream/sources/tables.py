@@ -12,8 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table; columns and types are fixed by schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Batch read of one landed table; columns and types are fixed by schema.
+
+    A table that lands in fewer read splits than the cluster has cores (a
+    small table written as one row group) is spread over all cores by a
+    round-robin shuffle; large tables are many splits and are read as they are.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores // 2:
+        df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
