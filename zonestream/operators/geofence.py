@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from zonestream import config
 from zonestream.functions import geo
+from zonestream.session import ensure_checkpoint_dir
 
 CELL_KEY = ["tier", "cy", "cx"]
 
@@ -69,7 +70,10 @@ def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols:
     ``keys`` are extra equality keys, columns of the same name on both sides.
     """
     keys = list(keys or [])
-    cells = zone_cells(zones, zone_cols)
+    # The zone cells are written once to the shared checkpoint folder; the
+    # size check and the join then read them instead of deriving the zones twice.
+    ensure_checkpoint_dir(zones.sparkSession)
+    cells = zone_cells(zones, zone_cols).checkpoint(eager=True)
     stats = cells.agg(F.count(F.lit(1)).alias("n"),
                       F.array_sort(F.collect_set("tier")).alias("tiers")).first()
     tiers = list(stats["tiers"] or [])

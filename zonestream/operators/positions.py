@@ -152,3 +152,51 @@ def latest_positions(fresh: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("latitude", "longitude", "ts", "received_at"), order)
     return (fresh.groupBy("device_id").agg(best.alias("b"))
             .select("device_id", "b.latitude", "b.longitude", "b.ts", "b.received_at"))
+
+
+# The parse and validity of distinct reports as a DuckDB statement (a CTE over
+# the view device_positions), stated independently of the Spark code above.
+REPORTS_PARSED_CTE = r"""
+reports as (
+  select distinct request_id, pos, device_id, latitude, longitude, ts_raw, received_at from device_positions
+),
+cut as (
+  select *,
+    coalesce(regexp_full_match(ts_raw,
+      '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|z|[+-]\d{2}:\d{2})?'), false)
+      and substr(ts_raw, 18, 2) < '60' as shape,
+    try_strptime(substr(ts_raw, 1, 19), '%Y-%m-%dT%H:%M:%S') as wall,
+    try_cast(rpad(regexp_extract(ts_raw, '^.{19}\.(\d{1,6})', 1), 6, '0') as bigint) as frac_us,
+    regexp_extract(ts_raw, '(Z|z|[+-]\d{2}:\d{2})$', 1) as zone
+  from reports
+),
+zoned as (
+  select *,
+    case when zone = '' then null when zone in ('Z', 'z') then 0
+         else (case when substr(zone, 1, 1) = '-' then -1 else 1 end)
+              * (try_cast(substr(zone, 2, 2) as int) * 60 + try_cast(substr(zone, 5, 2) as int)) end as zone_min,
+    epoch_us(wall) + frac_us as wall_us
+  from cut
+),
+timed as (
+  select *,
+    case when not shape or wall is null then null
+         when zone = '' then epoch_us(timezone('Europe/Kyiv', wall + to_microseconds(frac_us)))
+         when zone in ('Z', 'z') then wall_us
+         when zone_min is not null and try_cast(substr(zone, 2, 2) as int) < 24 and try_cast(substr(zone, 5, 2) as int) < 60
+           then wall_us - zone_min * 60000000::bigint
+    end as parsed_us
+  from zoned
+),
+checked as (
+  select *,
+    ts_raw is null or parsed_us is not null as ts_ok,
+    case when ts_raw is null then epoch_us(received_at) else parsed_us end as ts_us,
+    case
+      when device_id is null or length(device_id) not between 1 and 100 then 'device_id'
+      when latitude is null or isnan(latitude) or latitude not between -90 and 90 then 'latitude'
+      when longitude is null or isnan(longitude) or longitude not between -180 and 180 then 'longitude'
+      when not (ts_raw is null or parsed_us is not null) then 'timestamp'
+    end as reject_reason
+  from timed
+)"""

@@ -199,3 +199,100 @@ def validate_zones(commands: DataFrame) -> DataFrame:
 def scan_zones(current: DataFrame) -> DataFrame:
     """The current zones in the API's read form (``id`` instead of geozone_id)."""
     return current.select(F.col("geozone_id").alias("id"), *[c for c in ZONE_COLUMNS if c != "geozone_id"])
+
+
+# The fold as a DuckDB statement (a CTE over the view zone_commands): statuses from
+# the first successful create and the first owner delete per zone, then the
+# state after each successful command from the last supplied value per field.
+ZONE_FOLD_CTE = r"""
+cmds as (
+  select *, lower(geozone_id) as zid,
+    case when op in ('create', 'update') then (case
+      when op = 'create' and not (list_contains(fields_set, 'name') and list_contains(fields_set, 'latitude')
+           and list_contains(fields_set, 'longitude') and list_contains(fields_set, 'radius_meters'))
+        then 'missing_field'
+      when (list_contains(fields_set, 'name') and name is null)
+           or (list_contains(fields_set, 'latitude') and latitude is null)
+           or (list_contains(fields_set, 'longitude') and longitude is null)
+           or (list_contains(fields_set, 'radius_meters') and radius_meters is null) then 'null_field'
+      when list_contains(fields_set, 'name') and length(name) not between 1 and 255 then 'name'
+      when list_contains(fields_set, 'latitude') and (isnan(latitude) or latitude not between -90 and 90)
+        then 'latitude'
+      when list_contains(fields_set, 'longitude') and (isnan(longitude) or longitude not between -180 and 180)
+        then 'longitude'
+      when list_contains(fields_set, 'radius_meters')
+           and (radius_meters not between 1 and 50000 or radius_meters <> round(radius_meters, 2))
+        then 'radius_meters'
+    end) end as reason
+  from zone_commands
+),
+pre as (
+  select *, case when user_id is null or user_id = '' then 401
+                 when reason is not null then 422
+                 when op = 'create' and length(user_id) > 128 then 500
+                 when op = 'create' then 201 end as pre_status
+  from cmds
+),
+creates as (
+  select zid, min(seq) as create_seq, arg_min(user_id, seq) as owner
+  from pre where op = 'create' and pre_status = 201 group by zid
+),
+deletes as (
+  select p.zid, min(p.seq) as delete_seq from pre p join creates c using (zid)
+  where p.op = 'delete' and p.user_id = c.owner and p.seq > c.create_seq group by p.zid
+),
+status as (
+  select p.*, c.create_seq, c.owner, d.delete_seq,
+    case when p.pre_status is not null then p.pre_status
+         when c.create_seq is not null and p.seq > c.create_seq
+              and (d.delete_seq is null or p.seq <= d.delete_seq) and p.user_id = c.owner
+           then case when p.op = 'update' then 200 when p.op = 'delete' and p.seq = d.delete_seq then 204 else 404 end
+         else 404 end as status
+  from pre p left join creates c using (zid) left join deletes d using (zid)
+),
+succ as (
+  select * from status where status = 200 or (status = 201 and seq = create_seq)
+),
+state as (
+  select *,
+    last_value(case when op = 'create' or list_contains(fields_set, 'name') then name end ignore nulls)
+      over w as s_name,
+    last_value(case when op = 'create' or list_contains(fields_set, 'latitude') then latitude end ignore nulls)
+      over w as s_latitude,
+    last_value(case when op = 'create' or list_contains(fields_set, 'longitude') then longitude end ignore nulls)
+      over w as s_longitude,
+    last_value(case when op = 'create' or list_contains(fields_set, 'radius_meters')
+      then cast(radius_meters as decimal(10, 2)) end ignore nulls) over w as s_radius,
+    last_value(case when op = 'create' or list_contains(fields_set, 'name') then name end ignore nulls)
+      over wp as p_name,
+    last_value(case when op = 'create' or list_contains(fields_set, 'radius_meters')
+      then cast(radius_meters as decimal(10, 2)) end ignore nulls) over wp as p_radius,
+    min(case when op = 'create' then "at" end) over w as s_created_at
+  from succ
+  window w as (partition by zid order by seq rows between unbounded preceding and current row),
+         wp as (partition by zid order by seq rows between unbounded preceding and 1 preceding)
+),
+stamped as (
+  select *, last_value(case when op = 'create' or list_contains(fields_set, 'latitude')
+      or list_contains(fields_set, 'longitude')
+      or (list_contains(fields_set, 'name') and name is distinct from p_name)
+      or (list_contains(fields_set, 'radius_meters') and cast(radius_meters as decimal(10, 2)) is distinct from p_radius)
+      then "at" end ignore nulls) over (partition by zid order by seq rows between unbounded preceding and current row)
+      as s_updated_at
+  from state
+),
+versions as (
+  select zid as geozone_id,
+    cast(row_number() over (partition by zid order by seq) as int) as version,
+    owner as user_id, s_name as name, s_latitude as latitude, s_longitude as longitude, s_radius as radius_meters,
+    s_created_at as created_at, s_updated_at as updated_at, "at" as valid_from,
+    coalesce(lead("at") over (partition by zid order by seq),
+             (select d."at" from status d where d.zid = stamped.zid and d.status = 204)) as valid_to
+  from stamped where op = 'create' or len(fields_set) > 0
+),
+current_zones as (
+  select zid as geozone_id, owner as user_id, s_name as name, s_latitude as latitude, s_longitude as longitude,
+    s_radius as radius_meters, s_created_at as created_at, s_updated_at as updated_at
+  from stamped where delete_seq is null
+  qualify row_number() over (partition by zid order by seq desc) = 1
+)"""

@@ -74,7 +74,8 @@ def merge_slice(spark: SparkSession, table: str, commands: DataFrame) -> DataFra
     outcomes = Z.command_status(folded)
     outcomes = outcomes.unionByName(
         new.join(dead_base.withColumnRenamed("geozone_id", "_dead"), F.lower("geozone_id") == F.col("_dead"))
-        .select("seq", "op", F.lower("geozone_id").alias("geozone_id"), F.lit(404).alias("status")))
+        .select("seq", "op", F.lower("geozone_id").alias("geozone_id"), F.lit(404).alias("status"))
+    ).checkpoint(eager=True)
 
     alive = Z.current_zones(folded).withColumn("deleted_at", F.lit(None).cast("timestamp"))
     deleted = (Z.deleted_zones(folded).select("geozone_id", "deleted_at")
@@ -85,6 +86,7 @@ def merge_slice(spark: SparkSession, table: str, commands: DataFrame) -> DataFra
     kept = (stored.join(buckets, "bucket", "left_semi")
             .join(changed.select("geozone_id"), "geozone_id", "left_anti"))
     rewrite = kept.unionByName(changed.select(*STORED.fieldNames())).checkpoint(eager=True)
+    # Zones first, outcomes last: the outcome log marks the slice as applied.
     write_table(rewrite, f"{table}/zones", ["bucket"])
     write_batch(outcomes, f"{table}/outcomes", first)
     return stored_zones(spark, table)

@@ -15,6 +15,8 @@ from zonestream.operators import events as E
 from zonestream.operators import geofence as G
 from zonestream.operators import positions as P
 from zonestream.operators import sketches as S
+from zonestream.operators.positions import REPORTS_PARSED_CTE
+from zonestream.operators.zonelog import ZONE_FOLD_CTE
 from zonestream.plans import common
 from zonestream.session import run_dir
 from zonestream.sources.sinks import read_back, write_table
@@ -163,3 +165,75 @@ def positions_to_alerts(spark: SparkSession, data_dir: str, out: str | None = No
                       "latitude", "longitude", "ts"))
     write_batch(alerts, f"{out}/alerts", batch_id)
     return (spark.read.parquet(f"{out}/alerts").where(F.col("batch_id") == batch_id).drop("batch_id"))
+
+
+# DuckDB statements of what the position queries return, over views named
+# after the landed tables; the parse of the reports is stated beside the
+# validation code.
+VALIDATE_LOCATIONS_SQL = "with " + REPORTS_PARSED_CTE + r"""
+select request_id, pos, device_id, latitude, longitude, ts_raw, received_at, make_timestamp(ts_us) as ts,
+       reject_reason is null as valid, reject_reason
+from checked"""
+
+DROP_STALE_SQL = "with " + REPORTS_PARSED_CTE + r"""
+select request_id, pos, device_id, latitude, longitude, make_timestamp(ts_us) as ts, received_at,
+       epoch_us(received_at) - ts_us as age_us
+from checked where reject_reason is null and epoch_us(received_at) - ts_us <= 10000000"""
+
+NORMALIZE_TZ_SQL = "with " + REPORTS_PARSED_CTE + r"""
+select request_id, pos, ts_raw, zone = '' as naive,
+       cast((wall_us - parsed_us) / 60000000 as int) as offset_minutes, make_timestamp(parsed_us) as ts
+from checked where ts_raw is not null and parsed_us is not null"""
+
+REJECT_REASONS_SQL = "with " + REPORTS_PARSED_CTE + r""",
+outcomes as (
+  select coalesce(reject_reason,
+                  case when epoch_us(received_at) - ts_us <= 10000000 then 'fresh' else 'stale' end) as outcome
+  from checked
+),
+names(outcome) as (values ('device_id'), ('latitude'), ('longitude'), ('timestamp'), ('stale'), ('fresh'))
+select n.outcome, count(o.outcome) as reports from names n left join outcomes o using (outcome) group by n.outcome"""
+
+LATENESS_PROFILE_SQL = "with " + REPORTS_PARSED_CTE + r""",
+v as (select *, epoch_us(received_at) - ts_us as age from checked where reject_reason is null)
+select make_timestamp(epoch_us(received_at) // 3600000000 * 3600000000) as hour, count(*) as reports,
+       count(*) filter (where age <= 10000000) as fresh, count(*) filter (where age > 10000000) as stale,
+       count(*) filter (where age < 0) as future, count(*) filter (where age > 3600000000) as late_1h
+from v group by 1"""
+
+DEVICE_ACTIVITY_SQL = "with " + REPORTS_PARSED_CTE + r""",
+v as (select *, epoch_us(received_at) - ts_us as age from checked where reject_reason is null)
+select device_id, count(*) as reports, count(*) filter (where age <= 10000000) as fresh,
+       count(*) filter (where age > 10000000) as stale, make_timestamp(min(ts_us)) as first_ts,
+       make_timestamp(max(ts_us)) as last_ts, max(received_at) as last_received_at
+from v group by device_id"""
+
+LATEST_POSITIONS_SQL = "with " + REPORTS_PARSED_CTE + r""",
+f as (select * from checked where reject_reason is null and epoch_us(received_at) - ts_us <= 10000000)
+select device_id, arg_max(latitude, (received_at, request_id, pos)) as latitude,
+       arg_max(longitude, (received_at, request_id, pos)) as longitude,
+       make_timestamp(arg_max(ts_us, (received_at, request_id, pos))) as ts, max(received_at) as received_at
+from f group by device_id"""
+
+GEOFENCE_MATCH_SQL = "with " + ZONE_FOLD_CTE + "," + REPORTS_PARSED_CTE + r""",
+fresh as (
+  select request_id, pos, latitude, longitude from checked
+  where reject_reason is null and epoch_us(received_at) - ts_us <= 10000000
+),
+pe as (
+  select request_id, pos,
+    6378137.0 / sqrt(1 - 0.0066943799901413165 * sin(radians(latitude)) ^ 2) as n, latitude, longitude from fresh
+),
+ze as (
+  select geozone_id, user_id, radius_meters,
+    6378137.0 / sqrt(1 - 0.0066943799901413165 * sin(radians(latitude)) ^ 2) as n, latitude, longitude
+  from current_zones
+)
+select pe.request_id, pe.pos, ze.geozone_id, ze.user_id from pe, ze
+where (pe.n * cos(radians(pe.latitude)) * cos(radians(pe.longitude))
+       - ze.n * cos(radians(ze.latitude)) * cos(radians(ze.longitude))) ^ 2
+    + (pe.n * cos(radians(pe.latitude)) * sin(radians(pe.longitude))
+       - ze.n * cos(radians(ze.latitude)) * sin(radians(ze.longitude))) ^ 2
+    + (pe.n * (1 - 0.0066943799901413165) * sin(radians(pe.latitude))
+       - ze.n * (1 - 0.0066943799901413165) * sin(radians(ze.latitude))) ^ 2
+    <= (2 * 6371008.8 * sin(cast(ze.radius_meters as double) / (2 * 6371008.8))) ^ 2"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonestream import config
 from zonestream.operators import overlap as O
 from zonestream.operators import zonelog as Z
+from zonestream.operators.zonelog import ZONE_FOLD_CTE
 from zonestream.operators import zonereads as R
 from zonestream.operators.sessions import resolve_user
 from zonestream.plans import common
@@ -143,3 +144,64 @@ def zone_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = common.current_zones(spark, data_dir).checkpoint(eager=True)
     return O.zone_overlap_groups(zones, O.zone_overlap_pairs(zones))
 
+
+
+# DuckDB statements of what the zone queries return, over views named after
+# the landed tables (the fold itself is stated beside the fold code).
+ZONE_COMMAND_STATUS_SQL = "with " + ZONE_FOLD_CTE + """
+select seq, op, zid as geozone_id, status from status"""
+
+VALIDATE_ZONES_SQL = "with " + ZONE_FOLD_CTE + """
+select seq, op, reason is null as valid, reason from cmds where op in ('create', 'update')"""
+
+ZONES_CURRENT_SQL = "with " + ZONE_FOLD_CTE + """
+select * from current_zones"""
+
+ZONE_VERSIONS_SQL = "with " + ZONE_FOLD_CTE + """
+select * from versions"""
+
+ZONES_AT_TIME_SQL = "with " + ZONE_FOLD_CTE + """
+select geozone_id, user_id, name, latitude, longitude, radius_meters, created_at, updated_at from versions
+where valid_from <= timestamptz '2026-03-28 12:00:00+00'
+  and (valid_to is null or timestamptz '2026-03-28 12:00:00+00' < valid_to)"""
+
+ZONE_CREATE_SQL = "with " + ZONE_FOLD_CTE + """
+select seq, zid as geozone_id, user_id, name, latitude, longitude, cast(radius_meters as decimal(10, 2)) as radius_meters,
+       "at" as created_at, "at" as updated_at
+from status where op = 'create' and status = 201"""
+
+ZONE_UPDATE_SQL = "with " + ZONE_FOLD_CTE + """
+select seq, zid as geozone_id, s_name as name, s_latitude as latitude, s_longitude as longitude,
+       s_radius as radius_meters, s_updated_at as updated_at
+from stamped where status = 200"""
+
+ZONE_DELETE_SQL = "with " + ZONE_FOLD_CTE + """
+select seq, zid as geozone_id, user_id, "at" as deleted_at from status where status = 204"""
+
+SCAN_ZONES_SQL = "with " + ZONE_FOLD_CTE + """
+select geozone_id as id, user_id, name, latitude, longitude, radius_meters, created_at, updated_at from current_zones"""
+
+USER_ZONES_SQL = "with " + ZONE_FOLD_CTE + """
+select r.request_id, cast(row_number() over (partition by r.request_id order by v.created_at desc, v.geozone_id) as int)
+       as rank, v.geozone_id, v.name, v.latitude, v.longitude, v.radius_meters, v.created_at
+from zone_requests r join versions v on v.user_id = r.user_id
+where r.kind = 'list' and r.user_id <> '' and v.valid_from <= r."at" and (v.valid_to is null or r."at" < v.valid_to)"""
+
+USER_ZONE_BY_ID_SQL = "with " + ZONE_FOLD_CTE + """
+select r.request_id, v.geozone_id, v.name, v.latitude, v.longitude, v.radius_meters, v.created_at, v.updated_at
+from zone_requests r join versions v on v.user_id = r.user_id and v.geozone_id = lower(r.geozone_id)
+where r.kind = 'get' and r.user_id <> '' and v.valid_from <= r."at" and (v.valid_to is null or r."at" < v.valid_to)"""
+
+INITIAL_VIEW_SQL = "with " + ZONE_FOLD_CTE + """,
+users as (
+  select distinct coalesce(nullif(query_user_id, ''), nullif(header_user_id, '')) as user_id
+  from session_log where kind = 'connect'
+),
+newest as (
+  select user_id, latitude, longitude from current_zones
+  qualify row_number() over (partition by user_id order by created_at desc, geozone_id) = 1
+)
+select u.user_id, coalesce(n.latitude, 46.4825) as latitude, coalesce(n.longitude, 30.7233) as longitude,
+       case when n.user_id is null then 11 else 12 end as zoom
+from users u left join newest n using (user_id) where u.user_id is not null"""
+
