@@ -138,3 +138,188 @@ def session_log_to_intervals(spark: SparkSession, data_dir: str, out: str | None
     intervals = SS.session_intervals(log)
     write_table(intervals, f"{out}/sessions")
     return read_back(intervals, f"{out}/sessions")
+
+
+# DuckDB statements of what the delivery and session queries return, over
+# views named after the landed tables.
+EVENTS_PARSED_CTE = r"""
+raw as (
+  select seq, channel, received_at, body,
+    coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end, false) as obj
+  from channel_events
+),
+fld as (
+  select *,
+    case when obj and json_type(body, '$.type') = 'VARCHAR' then body ->> '$.type' end as type_,
+    case when obj and json_type(body, '$.device_id') = 'VARCHAR' then body ->> '$.device_id' end as device_id_,
+    case when obj and json_type(body, '$.user_id') = 'VARCHAR' then body ->> '$.user_id' end as user_id_,
+    case when obj and json_type(body, '$.geozone_id') = 'VARCHAR' then body ->> '$.geozone_id' end as geozone_id_,
+    case when obj and json_type(body, '$.geozone_name') = 'VARCHAR' then body ->> '$.geozone_name' end as geozone_name_,
+    case when obj and json_type(body, '$.latitude') in ('DOUBLE', 'BIGINT', 'UBIGINT')
+      then cast(body ->> '$.latitude' as double) end as lat_,
+    case when obj and json_type(body, '$.longitude') in ('DOUBLE', 'BIGINT', 'UBIGINT')
+      then cast(body ->> '$.longitude' as double) end as lon_,
+    case when obj then json_type(body, '$.timestamp') end as ts_type,
+    case when obj and json_type(body, '$.timestamp') = 'VARCHAR' then body ->> '$.timestamp' end as ts_raw
+  from raw
+),
+cut as (
+  select *,
+    coalesce(regexp_full_match(ts_raw,
+      '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|z|[+-]\d{2}:\d{2})?'), false)
+      and substr(ts_raw, 18, 2) < '60' as shape,
+    try_strptime(substr(ts_raw, 1, 19), '%Y-%m-%dT%H:%M:%S') as wall,
+    try_cast(rpad(regexp_extract(ts_raw, '^.{19}\.(\d{1,6})', 1), 6, '0') as bigint) as frac_us,
+    regexp_extract(ts_raw, '(Z|z|[+-]\d{2}:\d{2})$', 1) as zone
+  from fld
+),
+timed as (
+  select *,
+    case when not shape or wall is null then null
+         when zone = '' then epoch_us(timezone('Europe/Kyiv', wall + to_microseconds(frac_us)))
+         when zone in ('Z', 'z') then epoch_us(wall) + frac_us
+         when try_cast(substr(zone, 2, 2) as int) < 24 and try_cast(substr(zone, 5, 2) as int) < 60
+           then epoch_us(wall) + frac_us - (case when substr(zone, 1, 1) = '-' then -1 else 1 end)
+                * (try_cast(substr(zone, 2, 2) as int) * 60 + try_cast(substr(zone, 5, 2) as int)) * 60000000::bigint
+    end as parsed_us
+  from cut
+),
+judged as (
+  select *,
+    case
+      when not obj then 'not_json'
+      when type_ is null or type_ <> case channel when 'locations' then 'location' when 'alerts' then 'alert' end
+        or channel not in ('locations', 'alerts') then 'wrong_type'
+      when channel = 'locations' and not (
+        device_id_ is not null and length(device_id_) between 1 and 100
+        and lat_ is not null and not isnan(lat_) and lat_ between -90 and 90
+        and lon_ is not null and not isnan(lon_) and lon_ between -180 and 180
+        and (ts_type is null or parsed_us is not null)) then 'bad_field'
+      when channel = 'alerts' and not (
+        user_id_ is not null and device_id_ is not null and geozone_id_ is not null and geozone_name_ is not null
+        and lat_ is not null and lon_ is not null and parsed_us is not null) then 'bad_field'
+    end as reason
+  from timed
+),
+parsed as (
+  select seq, channel, received_at, reason is null as ok, reason,
+    case when reason is null then type_ end as type,
+    case when reason is null then device_id_ end as device_id,
+    case when reason is null and channel = 'alerts' then user_id_ end as user_id,
+    case when reason is null and channel = 'alerts' then geozone_id_ end as geozone_id,
+    case when reason is null and channel = 'alerts' then geozone_name_ end as geozone_name,
+    case when reason is null then lat_ end as latitude,
+    case when reason is null then lon_ end as longitude,
+    case when reason is null then
+      make_timestamp(case when ts_type is null then epoch_us(received_at) else parsed_us end) end as ts
+  from judged
+),
+locs as (select seq, device_id, received_at, epoch_us(received_at) as t from parsed where ok and channel = 'locations'),
+alerts as (select * from parsed where ok and channel = 'alerts'),
+sent as (
+  select * from locs where seq in (
+    with recursive walk(device_id, seq, t) as (
+      select device_id, arg_min(seq, (t, seq)), min(t) from locs group by device_id
+      union all
+      select w.device_id,
+        (select arg_min(l.seq, (l.t, l.seq)) from locs l where l.device_id = w.device_id and l.t >= w.t + 200000),
+        (select min(l.t) from locs l where l.device_id = w.device_id and l.t >= w.t + 200000)
+      from walk w where w.seq is not null
+    )
+    select seq from walk where seq is not null)
+)"""
+
+SESSIONS_CTE = r"""
+ev as (
+  select seq, "at", kind, socket_id,
+    coalesce(nullif(query_user_id, ''), nullif(header_user_id, '')) as user_id
+  from session_log
+),
+pairs as (select distinct socket_id, user_id from ev where kind = 'connect' and user_id is not null),
+pair_events as (
+  select user_id, socket_id, seq, "at", kind from ev
+  where kind in ('connect', 'disconnect') and user_id is not null
+  union all
+  select p.user_id, e.socket_id, e.seq, e."at", e.kind from ev e join pairs p using (socket_id)
+  where e.kind = 'send_failed'
+),
+marked as (
+  select *, kind = 'connect' as opens,
+    coalesce(lag(kind = 'connect') over (partition by user_id, socket_id order by seq), false) as was_open
+  from pair_events
+),
+effective as (select * from marked where opens <> was_open),
+intervals as (
+  select user_id, socket_id, connected_at, closed_at, close_kind from (
+    select user_id, socket_id, opens, "at" as connected_at,
+      lead("at") over (partition by user_id, socket_id order by seq) as closed_at,
+      lead(kind) over (partition by user_id, socket_id order by seq) as close_kind
+    from effective) where opens
+)"""
+
+PARSE_EVENTS_SQL = "with " + EVENTS_PARSED_CTE + """
+select * from parsed"""
+
+THROTTLE_LOCATIONS_SQL = "with " + EVENTS_PARSED_CTE + """
+select seq, device_id, received_at from sent"""
+
+THROTTLE_SUMMARY_SQL = "with " + EVENTS_PARSED_CTE + """
+select l.device_id, count(*) as events, count(s.seq) as sent, count(*) - count(s.seq) as suppressed
+from locs l left join sent s using (seq) group by l.device_id"""
+
+EVENT_LABELS_SQL = "with " + EVENTS_PARSED_CTE + """
+select seq, device_id || ' entered ' || geozone_name as label from alerts"""
+
+RECENT_ALERTS_SQL = "with " + EVENTS_PARSED_CTE + """
+select user_id, cast(rank as int) as rank, seq, device_id, geozone_name, received_at from (
+  select *, row_number() over (partition by user_id order by received_at desc, seq desc) as rank from alerts)
+where rank <= 30"""
+
+RESOLVE_USER_SQL = """
+select seq, socket_id, coalesce(nullif(query_user_id, ''), nullif(header_user_id, '')) as user_id,
+       coalesce(nullif(query_user_id, ''), nullif(header_user_id, '')) is null as rejected
+from session_log where kind = 'connect'"""
+
+SESSION_INTERVALS_SQL = "with " + SESSIONS_CTE + """
+select * from intervals"""
+
+ACTIVE_SESSIONS_SQL = "with " + SESSIONS_CTE + """
+select user_id, count(*) as sessions from intervals
+where connected_at <= timestamptz '2026-03-29 12:00:00+00'
+  and (closed_at is null or timestamptz '2026-03-29 12:00:00+00' < closed_at)
+group by user_id"""
+
+PEAK_SESSIONS_SQL = "with " + SESSIONS_CTE + """,
+changes as (
+  select user_id, connected_at as t, 1 as d from intervals
+  union all select user_id, closed_at, -1 from intervals where closed_at is not null
+),
+net as (select user_id, t, sum(d) as d from changes group by user_id, t),
+running as (select user_id, t, sum(d) over (partition by user_id order by t) as open_now from net)
+select user_id, max(open_now) as peak, arg_min(t, (-open_now, t)) as peak_at from running group by user_id"""
+
+ROUTE_ALERTS_SQL = "with " + EVENTS_PARSED_CTE + "," + SESSIONS_CTE + """
+select a.seq, a.user_id, i.socket_id from alerts a join intervals i on i.user_id = a.user_id
+where i.connected_at <= a.received_at and (i.closed_at is null or a.received_at < i.closed_at)"""
+
+UNDELIVERED_ALERTS_SQL = "with " + EVENTS_PARSED_CTE + "," + SESSIONS_CTE + """
+select a.seq, a.user_id, a.received_at from alerts a
+where not exists (select 1 from intervals i where i.user_id = a.user_id and i.connected_at <= a.received_at
+                  and (i.closed_at is null or a.received_at < i.closed_at))"""
+
+ROUTE_LOCATIONS_SQL = "with " + EVENTS_PARSED_CTE + "," + SESSIONS_CTE + """
+select s.seq, s.device_id,
+  (select count(*) from intervals i where i.connected_at <= s.received_at
+     and (i.closed_at is null or s.received_at < i.closed_at)) as audience
+from sent s"""
+
+DELIVER_EVENTS_SQL = "with " + EVENTS_PARSED_CTE + "," + SESSIONS_CTE + """
+select s.seq, 'location' as type, s.device_id, cast(null as varchar) as user_id,
+  (select count(*) from intervals i where i.connected_at <= s.received_at
+     and (i.closed_at is null or s.received_at < i.closed_at)) as recipients
+from sent s
+union all
+select a.seq, 'alert', a.device_id, a.user_id,
+  (select count(*) from intervals i where i.user_id = a.user_id and i.connected_at <= a.received_at
+     and (i.closed_at is null or a.received_at < i.closed_at))
+from alerts a"""
