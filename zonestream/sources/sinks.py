@@ -29,3 +29,37 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_back(df: DataFrame, path: str) -> DataFrame:
     """Read a written table with the schema of the frame that was written."""
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_groups(path: str, rows: DataFrame, group_cols: list[str], buckets: int = 64) -> None:
+    """Replace every group (by ``group_cols``) present in ``rows`` in the table
+    at ``path``, keeping all other groups.
+
+    The table is partitioned into hash buckets of the group key; only the
+    buckets that hold a replaced group are rewritten (dynamic partition
+    overwrite).  Replaying the same rows gives the same table.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*group_cols), F.lit(buckets)).cast("int"))
+    try:
+        existing = spark.read.schema(rows.schema).parquet(path)
+    except Exception as err:  # the table does not exist before its first write
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        existing = spark.createDataFrame([], rows.schema)
+    touched = rows.select("bucket").distinct()
+    kept = (existing.join(touched, "bucket", "left_semi")
+            .join(rows.select(*group_cols).distinct(), group_cols, "left_anti"))
+    # Materialise before overwriting the buckets the new content was read from.
+    out = kept.unionByName(rows).checkpoint(eager=True)
+    write_table(out, path, ["bucket"])
+
+
+def read_or_empty(spark, path: str, schema) -> DataFrame:
+    """Read a written table with a known schema; empty when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # nothing written yet
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

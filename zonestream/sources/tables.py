@@ -25,10 +25,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder (or file) holding landed Parquet files of a table."""
+def read_table_stream(spark: SparkSession, folder: str, name: str,
+                      max_files_per_trigger: int | None = 1, glob: str | None = "") -> DataFrame:
+    """Streaming read of the landed Parquet files of a table in ``folder``.
+
+    By default the files are those named ``<name>.parquet`` in the folder
+    (one file per landing); pass ``glob=None`` for a folder that holds only
+    this table's files.  ``max_files_per_trigger`` bounds each micro-batch.
+    """
     reader = spark.readStream.schema(TABLES[name])
+    if glob == "":
+        glob = f"{name}.parquet"
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
