@@ -49,7 +49,7 @@ def _fields(text: Column, tz: str) -> dict[str, Column]:
         # The wall time read as if it were UTC, and as local time of ``tz``;
         # null for impossible dates and times.
         "wall_us": F.unix_micros(F.try_make_timestamp(*args, F.lit("UTC"))),
-        "local_us": F.unix_micros(F.try_make_timestamp(*args, F.lit(tz))),
+        "local_us": F.when(~utc_letter & ~has_offset, F.unix_micros(F.try_make_timestamp(*args, F.lit(tz)))),
     }
 
 
