@@ -77,13 +77,12 @@ def fold(commands: DataFrame, base: DataFrame | None = None) -> DataFrame:
     by_zone = Window.partitionBy("zid")
     created = (F.col("op") == "create") & (F.col("pre_status") == 201)
     first_create = F.min(F.when(created, F.struct("seq", F.col("user_id").alias("owner")))).over(by_zone)
-    cmds = (cmds.withColumn("_fc", first_create)
-            .withColumn("create_seq", F.col("_fc.seq"))
-            .withColumn("owner", F.col("_fc.owner"))
-            .drop("_fc"))
+    cmds = cmds.select("*", first_create.alias("_fc"))
+    cmds = cmds.select(*[c for c in cmds.columns if c != "_fc"],
+                       F.col("_fc.seq").alias("create_seq"), F.col("_fc.owner").alias("owner"))
     owner_delete = ((F.col("op") == "delete") & (F.col("user_id") == F.col("owner"))
                     & (F.col("seq") > F.col("create_seq")))
-    cmds = cmds.withColumn("delete_seq", F.min(F.when(owner_delete, F.col("seq"))).over(by_zone))
+    cmds = cmds.select("*", F.min(F.when(owner_delete, F.col("seq"))).over(by_zone).alias("delete_seq"))
     alive = (F.col("create_seq").isNotNull() & (F.col("seq") > F.col("create_seq"))
              & (F.col("delete_seq").isNull() | (F.col("seq") <= F.col("delete_seq"))))
     by_owner = alive & (F.col("user_id") == F.col("owner"))
@@ -104,17 +103,20 @@ def fold(commands: DataFrame, base: DataFrame | None = None) -> DataFrame:
     values = {"name": F.col("name"), "latitude": F.col("latitude"),
               "longitude": F.col("longitude"), "radius_meters": radius2}
     succ = cmds.where(state_rows)
+    running = {}
     for field, value in values.items():
         given = F.when(is_create | _supplied(field), value)
-        succ = (succ.withColumn(f"s_{field}", F.last(given, ignorenulls=True).over(upto))
-                .withColumn(f"p_{field}", F.last(given, ignorenulls=True).over(before)))
+        running[f"s_{field}"] = F.last(given, ignorenulls=True).over(upto)
+        running[f"p_{field}"] = F.last(given, ignorenulls=True).over(before)
+    running["s_created_at"] = F.first(F.when(is_create, F.col("at")), ignorenulls=True).over(upto)
+    # One select, so that all running values share one window operator.
+    succ = succ.select("*", *[c.alias(n) for n, c in running.items()])
     changed = (is_create | _supplied("latitude") | _supplied("longitude")
                | (_supplied("name") & ~F.col("name").eqNullSafe(F.col("p_name")))
                | (_supplied("radius_meters") & ~radius2.eqNullSafe(F.col("p_radius_meters"))))
     stamp = F.when(F.col("is_base"), F.col("base_updated_at")).when(changed, F.col("at"))
-    succ = (succ.withColumn("s_updated_at", F.last(stamp, ignorenulls=True).over(upto))
-            .withColumn("s_created_at", F.first(F.when(is_create, F.col("at")), ignorenulls=True).over(upto))
-            .withColumn("starts_version", is_create | (F.size("fields_set") > 0)))
+    succ = succ.select("*", F.last(stamp, ignorenulls=True).over(upto).alias("s_updated_at"),
+                       (is_create | (F.size("fields_set") > 0)).alias("starts_version"))
     state_cols = [c for c in succ.columns if c not in cmds.columns]
     rest = cmds.where(~state_rows)
     for c in state_cols:

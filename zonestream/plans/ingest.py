@@ -94,22 +94,42 @@ def message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_to_events(spark: SparkSession, data_dir: str, out: str | None = None,
                      batch_id: int = 0) -> DataFrame:
-    """Whole ingest job.  Writes, as batch ``batch_id`` under ``out``: the
-    quarantine of rejected messages with reason, location events, alerts (two
-    separate outputs) and per-message counts.  Returns locations and alerts
-    together as written."""
+    """Whole ingest job.  Each distinct message is parsed once into
+    ``{out}/messages`` (acceptance, reason, typed elements); rejected messages
+    are quarantined with their reason; location events and alerts are written
+    as two separate outputs (``{out}/events/channel=locations`` and
+    ``channel=alerts``), and per-message counts to ``{out}/message_stats``.
+    Every output is written as batch ``batch_id``; rerunning it replaces it.
+    Returns locations and alerts together as written."""
     out = out or run_dir(spark, "ingest_to_events")
-    msgs = _messages(spark, data_dir)
-    write_batch(I.quarantined_messages(msgs), f"{out}/quarantine", batch_id)
-    elems, hits = ingest_events(msgs, common.zone_versions(spark, data_dir))
-    events = events_table(elems, hits)
-    write_batch(events.where(F.col("type") == "location"), f"{out}/locations", batch_id)
-    write_batch(events.where(F.col("type") == "alert"), f"{out}/alerts", batch_id)
-    write_batch(message_counts(msgs, elems, hits), f"{out}/message_stats", batch_id)
-    schema = events.schema
-    locs = spark.read.schema(schema).parquet(f"{out}/locations")
-    alerts = spark.read.schema(schema).parquet(f"{out}/alerts")
-    return locs.unionByName(alerts)
+    parsed = I.parsed_messages(_messages(spark, data_dir))
+    write_batch(parsed.select("message_id", "received_at", "body", "_elems", "elements", "reason", "accepted"),
+                f"{out}/messages", batch_id)
+    msgs = spark.read.parquet(f"{out}/messages").where(F.col("batch_id") == batch_id).drop("batch_id")
+    write_batch(msgs.where(~F.col("accepted")).select("message_id", "received_at", "body", "reason"),
+                f"{out}/quarantine", batch_id)
+    elems = I.elements_of(msgs.where("accepted"))
+    elems = elems.withColumn("fresh", (F.unix_micros("received_at") - F.unix_micros("ts")) <= F.lit(config.MAX_AGE_US))
+    pts = elems.where("fresh").select(
+        F.col("message_id").alias("request_id"), "pos", "device_id", "latitude", "longitude", "ts", "received_at")
+    hits = G.geofence_hits_asof(pts, common.zone_versions(spark, data_dir)).withColumnRenamed("request_id", "message_id")
+    events = events_table(elems, hits).withColumn(
+        "channel", F.when(F.col("type") == "location", F.lit("locations")).otherwise(F.lit("alerts")))
+    (events.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "channel").parquet(f"{out}/events"))
+    written = (spark.read.parquet(f"{out}/events").where(F.col("batch_id") == batch_id)
+               .select(*EVENT_COLUMNS))
+    counts = (written.groupBy("message_id")
+              .agg(F.count_if(F.col("type") == "location").alias("processed"),
+                   F.count_if(F.col("type") == "alert").alias("alerts")))
+    per_msg = (msgs.where("accepted").select("message_id", F.col("elements").cast("long").alias("n"))
+               .join(counts, "message_id", "left")
+               .select("message_id", F.coalesce("processed", F.lit(0)).alias("processed"),
+                       (F.col("n") - F.coalesce("processed", F.lit(0))).alias("skipped_stale"),
+                       F.coalesce("alerts", F.lit(0)).alias("alerts")))
+    write_batch(per_msg, f"{out}/message_stats", batch_id)
+    return written
 
 
 def sink_rows(events: DataFrame) -> DataFrame:

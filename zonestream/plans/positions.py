@@ -140,31 +140,37 @@ def positions_to_alerts(spark: SparkSession, data_dir: str, out: str | None = No
                         batch_id: int = 0) -> DataFrame:
     """Whole position job.
 
-    Reads the landed reports with their schema, quarantines invalid reports
-    with the reason, drops stale ones, writes one location event per fresh
-    report and one alert per (fresh report, zone version in force at its
-    arrival) containing it.  Outputs are written as batch ``batch_id`` under
-    ``out``; rerunning a batch replaces it.  Returns the alerts as written.
+    Reads the landed reports with their schema and parses each distinct
+    report once into ``{out}/reports``, partitioned by outcome: the
+    ``rejected`` partition is the quarantine (with the reason), ``stale`` and
+    ``fresh`` the valid reports.  From the fresh partition it writes one
+    location event per report (``{out}/locations``) and one alert per
+    (report, zone version in force at its arrival) containing it
+    (``{out}/alerts``).  Every output is written as batch ``batch_id``;
+    rerunning a batch replaces it.  Returns the alerts as written.
     """
-    out = out or run_dir(spark, "positions_to_alerts")
-    checked = P.with_validity(common.positions(spark, data_dir).select(*P.STORED_COLUMNS))
-    rejects = (checked.where(~F.col("valid"))
-               .select(*P.STORED_COLUMNS, "reject_reason").dropDuplicates(P.REPORT_KEY))
     from zonestream.sources.sinks import write_batch
-    write_batch(rejects, f"{out}/quarantine", batch_id)
-    fresh = (checked.where("valid")
-             .withColumn("age_us", F.unix_micros("received_at") - F.unix_micros("ts"))
-             .where(P.fresh_condition(config.MAX_AGE_US))
-             .select("request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us")
-             .dropDuplicates(P.REPORT_KEY))
-    write_batch(fresh, f"{out}/fresh", batch_id)
-    fresh = spark.read.parquet(f"{out}/fresh").where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    out = out or run_dir(spark, "positions_to_alerts")
+    checked = (P.with_validity(common.positions(spark, data_dir).select(*P.STORED_COLUMNS))
+               .withColumn("age_us", F.unix_micros("received_at") - F.unix_micros("ts"))
+               .withColumn("outcome", F.when(~F.col("valid"), F.lit("rejected"))
+                           .when(P.fresh_condition(config.MAX_AGE_US), F.lit("fresh"))
+                           .otherwise(F.lit("stale")))
+               .select(*P.STORED_COLUMNS, "ts", "age_us", "reject_reason", "outcome")
+               .dropDuplicates(P.REPORT_KEY))
+    (checked.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "outcome").parquet(f"{out}/reports"))
+    fresh = (spark.read.parquet(f"{out}/reports")
+             .where((F.col("batch_id") == batch_id) & (F.col("outcome") == "fresh"))
+             .select("request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us"))
     write_batch(P.location_events(fresh), f"{out}/locations", batch_id)
     alerts = (G.geofence_hits_asof(fresh, common.zone_versions(spark, data_dir))
               .select("request_id", "pos", "user_id", "device_id", "geozone_id", "geozone_name",
                       "latitude", "longitude", "ts"))
     write_batch(alerts, f"{out}/alerts", batch_id)
-    return (spark.read.parquet(f"{out}/alerts").where(F.col("batch_id") == batch_id).drop("batch_id"))
+    return spark.read.parquet(f"{out}/alerts").where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 # DuckDB statements of what the position queries return, over views named

@@ -89,14 +89,11 @@ def accepted_counts(messages: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> D
         "message_id", F.col("elements").cast("int").alias("accepted"))
 
 
-def decode_messages(messages: DataFrame, tz: str = config.DEVICE_TIME_ZONE,
-                    accepted_only: bool = False) -> DataFrame:
-    """One row per location element with its place in the message, its fields,
-    its instant ``ts`` (received_at when the timestamp is absent) and validity."""
-    m = parsed_messages(messages, tz)
-    if accepted_only:
-        m = m.where("accepted")
-    exploded = (m.select("message_id", "received_at", F.posexplode("_elems").alias("pos", "_f"))
+def elements_of(parsed: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> DataFrame:
+    """One row per element of parsed messages (``message_id``, ``received_at``,
+    ``_elems``) with its fields, instant ``ts`` (received_at when the timestamp
+    is absent) and validity."""
+    exploded = (parsed.select("message_id", "received_at", F.posexplode("_elems").alias("pos", "_f"))
                 .select("message_id", "received_at", F.col("pos").cast("int").alias("pos"), "_f.*"))
     timed = with_device_time(exploded, "ts_raw", "_t_", tz)
     ts_ok = F.col("ts_type").isNull() | ((F.col("ts_type") == "STRING") & F.col("_t_ok"))
@@ -106,3 +103,13 @@ def decode_messages(messages: DataFrame, tz: str = config.DEVICE_TIME_ZONE,
         "message_id", "received_at", "pos", "device_id", "latitude", "longitude", "ts_raw",
         F.when(F.col("ts_type").isNull(), F.col("received_at")).otherwise(F.col("_t_ts")).alias("ts"),
         valid.alias("valid"))
+
+
+def decode_messages(messages: DataFrame, tz: str = config.DEVICE_TIME_ZONE,
+                    accepted_only: bool = False) -> DataFrame:
+    """One row per location element with its place in the message, its fields,
+    its instant ``ts`` (received_at when the timestamp is absent) and validity."""
+    m = parsed_messages(messages, tz)
+    if accepted_only:
+        m = m.where("accepted")
+    return elements_of(m, tz)
