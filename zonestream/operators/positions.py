@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonestream import config
+from zonestream.functions.dedup import one_row_per_key
 from zonestream.functions.rules import location_reject_reason
 from zonestream.functions.timefmt import age_us, utc_hour, with_device_time
 
@@ -20,9 +21,14 @@ REPORT_KEY = ["request_id", "pos"]
 STORED_COLUMNS = ["request_id", "pos", "device_id", "latitude", "longitude", "ts_raw", "received_at"]
 
 
+def one_per_report(df: DataFrame) -> DataFrame:
+    """One row per report key (copies are identical rows)."""
+    return one_row_per_key(df, REPORT_KEY)
+
+
 def distinct_reports(positions: DataFrame) -> DataFrame:
     """One row per report with its stored columns unchanged."""
-    return positions.select(*STORED_COLUMNS).dropDuplicates(REPORT_KEY)
+    return one_row_per_key(positions.select(*STORED_COLUMNS), REPORT_KEY)
 
 
 def with_event_time(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> DataFrame:
@@ -48,7 +54,7 @@ def validate_locations(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE)
     """Every distinct report with ``valid`` and the first failing rule as ``reject_reason``."""
     return (with_validity(positions.select(*STORED_COLUMNS), tz)
             .select(*STORED_COLUMNS, "ts", "valid", "reject_reason")
-            .dropDuplicates(REPORT_KEY))
+            .transform(one_per_report))
 
 
 def split_quarantine(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +67,7 @@ def default_timestamp(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -
     report's own arrival time, so that reruns agree."""
     return (with_event_time(positions.select(*STORED_COLUMNS), tz)
             .select(*REPORT_KEY, "ts", F.col("ts_raw").isNull().alias("defaulted"))
-            .dropDuplicates(REPORT_KEY))
+            .transform(one_per_report))
 
 
 def normalize_tz(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> DataFrame:
@@ -70,7 +76,7 @@ def normalize_tz(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> Dat
     return (with_event_time(positions.select(*REPORT_KEY, "ts_raw", "received_at"), tz)
             .where(F.col("ts_raw").isNotNull() & F.col("ts_ok"))
             .select(*REPORT_KEY, "ts_raw", "naive", "offset_minutes", "ts")
-            .dropDuplicates(REPORT_KEY))
+            .transform(one_per_report))
 
 
 def valid_reports(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> DataFrame:
@@ -79,7 +85,7 @@ def valid_reports(positions: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> Da
             .where("valid")
             .withColumn("age_us", age_us(F.col("received_at"), F.col("ts")))
             .select("request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us")
-            .dropDuplicates(REPORT_KEY))
+            .transform(one_per_report))
 
 
 def fresh_condition(max_age_us: int = config.MAX_AGE_US):
@@ -95,7 +101,7 @@ def drop_stale(positions: DataFrame, max_age_us: int = config.MAX_AGE_US,
              .withColumn("age_us", age_us(F.col("received_at"), F.col("ts")))
              .where(fresh_condition(max_age_us)))
     return (timed.select("request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us")
-            .dropDuplicates(REPORT_KEY))
+            .transform(one_per_report))
 
 
 def location_events(fresh: DataFrame) -> DataFrame:
@@ -116,7 +122,7 @@ def reject_reasons(positions: DataFrame, max_age_us: int = config.MAX_AGE_US,
         F.when(age_us(F.col("received_at"), F.col("ts")) <= F.lit(max_age_us), F.lit("fresh")).otherwise(F.lit("stale")))
     counted = (with_validity(positions.select(*STORED_COLUMNS), tz)
                .select(*REPORT_KEY, outcome.alias("outcome"))
-               .dropDuplicates(REPORT_KEY)
+               .transform(one_per_report)
                .groupBy("outcome").agg(F.count(F.lit(1)).alias("reports")))
     names = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
     return (names.join(counted, "outcome", "left")

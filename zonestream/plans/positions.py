@@ -158,7 +158,7 @@ def positions_to_alerts(spark: SparkSession, data_dir: str, out: str | None = No
                            .when(P.fresh_condition(config.MAX_AGE_US), F.lit("fresh"))
                            .otherwise(F.lit("stale")))
                .select(*P.STORED_COLUMNS, "ts", "age_us", "reject_reason", "outcome")
-               .dropDuplicates(P.REPORT_KEY))
+               .transform(P.one_per_report))
     (checked.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "outcome").parquet(f"{out}/reports"))

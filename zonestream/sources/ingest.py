@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zonestream import config
 from zonestream.functions import jsonfields as J
+from zonestream.functions.dedup import one_row_per_key
 from zonestream.functions.once import with_computed_once
 from zonestream.functions.rules import device_id_ok, latitude_ok, longitude_ok
 from zonestream.functions.timefmt import device_time, with_device_time
@@ -23,7 +24,7 @@ MESSAGE_KEY = ["message_id"]
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message_id (re-delivered copies are identical rows)."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return one_row_per_key(messages, MESSAGE_KEY)
 
 
 def _elements(v: Column) -> Column:
