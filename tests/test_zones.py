@@ -121,7 +121,7 @@ def test_fold_equals_sequential_application(spark, sf001):
 def test_incremental_merge_equals_full_fold(spark, sf001):
     cols = ["geozone_id", "user_id", "name", "latitude", "longitude", "radius_meters", "created_at", "updated_at"]
     full = norm_rows([r.asDict() for r in Q.zones_current(spark, sf001).collect()], cols)
-    for cut in ["2026-03-10 00:00:00", "2026-03-28 00:00:00"]:
+    for cut in ["2026-03-10 00:00:00Z", "2026-03-28 00:00:00Z"]:
         merged = Q.zone_incremental_merge(spark, sf001, cut=cut)
         assert norm_rows([r.asDict() for r in merged.collect()], cols) == full
 

@@ -15,7 +15,7 @@ from zonestream.sources import channels as C
 from zonestream.sources.sinks import read_back, write_table
 from zonestream.sources.tables import read_table
 
-DEFAULT_ACTIVE_AT = "2026-03-29 12:00:00"
+DEFAULT_ACTIVE_AT = "2026-03-29 12:00:00Z"
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

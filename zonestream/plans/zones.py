@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonestream import config
 from zonestream.operators import overlap as O
 from zonestream.operators import zonelog as Z
 from zonestream.operators.zonelog import ZONE_FOLD_CTE
 from zonestream.operators import zonereads as R
 from zonestream.operators.sessions import resolve_user
 from zonestream.plans import common
-from zonestream.schemas import ZONE_COLUMNS
 from zonestream.session import ensure_checkpoint_dir, run_dir
 from zonestream.sources.sinks import read_back, write_table
 from zonestream.sources.tables import read_table
 
 # Instants used when a query is asked "as of" a time without one.
-DEFAULT_ZONES_AT = "2026-03-28 12:00:00"
-DEFAULT_MERGE_CUT = "2026-03-28 00:00:00"
+DEFAULT_ZONES_AT = "2026-03-28 12:00:00Z"
+DEFAULT_MERGE_CUT = "2026-03-28 00:00:00Z"
 
 
 def _commands(spark: SparkSession, data_dir: str) -> DataFrame:

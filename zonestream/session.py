@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from zonestream import config
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,18 +67,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     path = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS):
-    """Return ``(df, True)`` marked for broadcast when it has at most
-    ``max_rows`` rows, else ``(df, False)`` unchanged so that the join shuffles.
-
-    The count is one small job over the (already reduced) side; it is what
-    makes the broadcast safe when the side grows with the data.
-    """
-    from pyspark.sql import functions as F
-
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
