@@ -5,7 +5,9 @@ import datetime as dt
 import json
 import re
 
-from conftest import norm_rows
+import pytest
+
+from conftest import assert_same_rows, norm_rows
 from zonestream.plans import ingest as Q
 from zonestream.sources import ingest as I
 
@@ -108,3 +110,17 @@ def test_edge_messages(spark):
         4: (1, False, "bad_element"), 5: (1, False, "bad_element"), 6: (1, False, "bad_element"),
         7: (1, False, "bad_element"), 8: (None, False, "bad_shape"), 9: (None, False, "not_json"),
     }
+
+
+
+STATEMENTS = [
+    ("decode_messages", Q.DECODE_MESSAGES_SQL),
+    ("reject_bad_messages", Q.REJECT_BAD_MESSAGES_SQL),
+    ("accepted_counts", Q.ACCEPTED_COUNTS_SQL),
+    ("ingest_volume_hourly", Q.INGEST_VOLUME_HOURLY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", STATEMENTS, ids=[s[0] for s in STATEMENTS])
+def test_matches_statement(spark, sf001, name, sql):
+    assert_same_rows(getattr(Q, name)(spark, sf001), sql, sf001)

@@ -189,3 +189,83 @@ def pack_messages(spark: SparkSession, data_dir: str, n: int = config.MESSAGE_BA
                          F.col("items")[0]["request_id"].alias("first_request_id"),
                          F.col("items")[0]["pos"].alias("first_pos"), body.alias("body"))
 
+
+
+# DuckDB statements of what the ingest-channel queries return, over the view
+# ingest_messages.
+MESSAGES_PARSED_CTE = r"""
+msgs as (select distinct message_id, received_at, body from ingest_messages),
+shaped as (
+  select *, case when json_valid(body) then json_type(body) end as jt from msgs
+),
+listed as (
+  select *,
+    case when jt = 'OBJECT' and json_type(body, '$.locations') is null then [body::json]
+         when jt = 'OBJECT' and json_type(body, '$.locations') = 'ARRAY'
+           then from_json(json_extract(body, '$.locations'), '["JSON"]') end as elems
+  from shaped
+),
+elems as (
+  select message_id, received_at, cast(i - 1 as int) as pos, elems[i] as e
+  from listed, generate_series(1, len(elems)) as g(i) where elems is not null and len(elems) > 0
+),
+fields as (
+  select message_id, received_at, pos,
+    json_type(e) = 'OBJECT' as obj,
+    case when json_type(e, '$.device_id') = 'VARCHAR' then e ->> '$.device_id' end as device_id,
+    case when json_type(e, '$.latitude') in ('DOUBLE', 'BIGINT', 'UBIGINT') then try_cast(e ->> '$.latitude' as double)
+         when json_type(e, '$.latitude') = 'VARCHAR'
+              and regexp_full_match(e ->> '$.latitude', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+           then try_cast(e ->> '$.latitude' as double) end as latitude,
+    case when json_type(e, '$.longitude') in ('DOUBLE', 'BIGINT', 'UBIGINT') then try_cast(e ->> '$.longitude' as double)
+         when json_type(e, '$.longitude') = 'VARCHAR'
+              and regexp_full_match(e ->> '$.longitude', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+           then try_cast(e ->> '$.longitude' as double) end as longitude,
+    json_type(e, '$.timestamp') as ts_type,
+    case when json_type(e, '$.timestamp') = 'VARCHAR' then e ->> '$.timestamp' end as ts_raw
+  from elems
+),
+cut as (
+  select *,
+    coalesce(regexp_full_match(ts_raw,
+      '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|z|[+-]\d{2}:\d{2})?'), false)
+      and substr(ts_raw, 18, 2) < '60' as shape,
+    try_strptime(substr(ts_raw, 1, 19), '%Y-%m-%dT%H:%M:%S') as wall,
+    try_cast(rpad(regexp_extract(ts_raw, '^.{19}\.(\d{1,6})', 1), 6, '0') as bigint) as frac_us,
+    regexp_extract(ts_raw, '(Z|z|[+-]\d{2}:\d{2})$', 1) as zone
+  from fields
+),
+judged as (
+  select *,
+    coalesce(obj and device_id is not null and length(device_id) between 1 and 100
+      and latitude is not null and not isnan(latitude) and latitude between -90 and 90
+      and longitude is not null and not isnan(longitude) and longitude between -180 and 180
+      and (ts_type is null or (ts_type = 'VARCHAR' and shape and wall is not null
+           and (zone in ('', 'Z', 'z') or (try_cast(substr(zone, 2, 2) as int) < 24
+                                           and try_cast(substr(zone, 5, 2) as int) < 60)))), false) as valid
+  from cut
+),
+verdict as (
+  select l.message_id, l.received_at, l.body,
+    case when l.jt = 'OBJECT' and l.elems is not null then cast(len(l.elems) as int) end as elements,
+    case when l.jt is null then 'not_json'
+         when l.elems is null then 'bad_shape'
+         when exists (select 1 from judged j where j.message_id = l.message_id and not j.valid) then 'bad_element'
+    end as reason
+  from listed l
+)"""
+
+DECODE_MESSAGES_SQL = "with " + MESSAGES_PARSED_CTE + """
+select message_id, received_at, pos, device_id, latitude, longitude, ts_raw, valid from judged"""
+
+REJECT_BAD_MESSAGES_SQL = "with " + MESSAGES_PARSED_CTE + """
+select message_id, received_at, elements, reason is null as accepted, reason from verdict"""
+
+ACCEPTED_COUNTS_SQL = "with " + MESSAGES_PARSED_CTE + """
+select message_id, elements as accepted from verdict where reason is null"""
+
+INGEST_VOLUME_HOURLY_SQL = "with " + MESSAGES_PARSED_CTE + """
+select make_timestamp(epoch_us(received_at) // 3600000000 * 3600000000) as hour, count(*) as messages,
+       count(*) filter (where reason is null) as accepted, count(*) filter (where reason is not null) as rejected,
+       coalesce(sum(elements) filter (where reason is null), 0) as locations
+from verdict group by 1"""
