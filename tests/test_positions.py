@@ -13,6 +13,13 @@ CASES = [
     ("lateness_profile", Q.LATENESS_PROFILE_SQL),
     ("device_activity", Q.DEVICE_ACTIVITY_SQL),
     ("latest_positions", Q.LATEST_POSITIONS_SQL),
+    ("location_events", Q.LOCATION_EVENTS_SQL),
+    ("default_timestamp", Q.DEFAULT_TIMESTAMP_SQL),
+    ("build_alerts", Q.BUILD_ALERTS_SQL),
+    ("geofence_match_asof", Q.GEOFENCE_MATCH_ASOF_SQL),
+    ("zone_hit_counts", Q.ZONE_HIT_COUNTS_SQL),
+    ("user_alert_counts", Q.USER_ALERT_COUNTS_SQL),
+    ("alerts_daily", Q.ALERTS_DAILY_SQL),
 ]
 
 

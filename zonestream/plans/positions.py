@@ -243,3 +243,62 @@ where (pe.n * cos(radians(pe.latitude)) * cos(radians(pe.longitude))
     + (pe.n * (1 - 0.0066943799901413165) * sin(radians(pe.latitude))
        - ze.n * (1 - 0.0066943799901413165) * sin(radians(ze.latitude))) ^ 2
     <= (2 * 6371008.8 * sin(cast(ze.radius_meters as double) / (2 * 6371008.8))) ^ 2"""
+
+# Containment of fresh reports in zones as a plain range join: the squared
+# chord between earth-centred points against the chord of the radius.
+HITS_CTE = r"""
+fresh_reports as (
+  select request_id, pos, device_id, latitude, longitude, make_timestamp(ts_us) as ts, received_at,
+    6378137.0 / sqrt(1 - 0.0066943799901413165 * sin(radians(latitude)) ^ 2) as n
+  from checked where reject_reason is null and epoch_us(received_at) - ts_us <= 10000000
+),
+zone_points as (
+  select *, 6378137.0 / sqrt(1 - 0.0066943799901413165 * sin(radians(latitude)) ^ 2) as n from versions
+),
+asof_hits as (
+  select f.request_id, f.pos, f.device_id, f.latitude, f.longitude, f.ts, f.received_at,
+         z.geozone_id, z.version, z.user_id, z.name as geozone_name, z.valid_to is null as current_zone
+  from fresh_reports f join zone_points z
+    on (f.n * cos(radians(f.latitude)) * cos(radians(f.longitude))
+        - z.n * cos(radians(z.latitude)) * cos(radians(z.longitude))) ^ 2
+     + (f.n * cos(radians(f.latitude)) * sin(radians(f.longitude))
+        - z.n * cos(radians(z.latitude)) * sin(radians(z.longitude))) ^ 2
+     + (f.n * (1 - 0.0066943799901413165) * sin(radians(f.latitude))
+        - z.n * (1 - 0.0066943799901413165) * sin(radians(z.latitude))) ^ 2
+     <= (2 * 6371008.8 * sin(cast(z.radius_meters as double) / (2 * 6371008.8))) ^ 2
+),
+hits as (select * from asof_hits where current_zone),
+in_force as (
+  select a.* from asof_hits a join versions v using (geozone_id, version)
+  where v.valid_from <= a.received_at and (v.valid_to is null or a.received_at < v.valid_to)
+)"""
+
+_HITS = "with " + ZONE_FOLD_CTE + "," + REPORTS_PARSED_CTE + "," + HITS_CTE
+
+LOCATION_EVENTS_SQL = "with " + REPORTS_PARSED_CTE + r"""
+select request_id, pos, 'location' as type, device_id, latitude, longitude, make_timestamp(ts_us) as ts
+from checked where reject_reason is null and epoch_us(received_at) - ts_us <= 10000000"""
+
+DEFAULT_TIMESTAMP_SQL = "with " + REPORTS_PARSED_CTE + r"""
+select request_id, pos, make_timestamp(ts_us) as ts, ts_raw is null as defaulted from checked"""
+
+BUILD_ALERTS_SQL = _HITS + """
+select request_id, pos, 'alert' as type, user_id, device_id, geozone_id, geozone_name, latitude, longitude, ts
+from hits"""
+
+GEOFENCE_MATCH_ASOF_SQL = _HITS + """
+select request_id, pos, geozone_id, version, user_id, geozone_name from in_force"""
+
+ZONE_HIT_COUNTS_SQL = _HITS + """
+select z.geozone_id, z.user_id, count(h.request_id) as hits, count(distinct h.device_id) as devices
+from current_zones z left join hits h using (geozone_id) group by z.geozone_id, z.user_id"""
+
+USER_ALERT_COUNTS_SQL = _HITS + """
+select o.user_id, count(h.request_id) as alerts, count(distinct h.geozone_id) as zones_hit,
+       count(distinct h.device_id) as devices
+from (select distinct user_id from current_zones) o left join hits h using (user_id) group by o.user_id"""
+
+ALERTS_DAILY_SQL = _HITS + """
+select cast(make_timestamp(epoch_us(received_at) // 86400000000 * 86400000000) as date) as day, user_id,
+       count(*) as alerts, count(distinct geozone_id) as zones, count(distinct device_id) as devices
+from in_force group by 1, 2"""
