@@ -245,7 +245,7 @@ judged as (
                                            and try_cast(substr(zone, 5, 2) as int) < 60)))), false) as valid
   from cut
 ),
-verdict as (
+message_outcome as (
   select l.message_id, l.received_at, l.body,
     case when l.jt = 'OBJECT' and l.elems is not null then cast(len(l.elems) as int) end as elements,
     case when l.jt is null then 'not_json'
@@ -259,13 +259,13 @@ DECODE_MESSAGES_SQL = "with " + MESSAGES_PARSED_CTE + """
 select message_id, received_at, pos, device_id, latitude, longitude, ts_raw, valid from judged"""
 
 REJECT_BAD_MESSAGES_SQL = "with " + MESSAGES_PARSED_CTE + """
-select message_id, received_at, elements, reason is null as accepted, reason from verdict"""
+select message_id, received_at, elements, reason is null as accepted, reason from message_outcome"""
 
 ACCEPTED_COUNTS_SQL = "with " + MESSAGES_PARSED_CTE + """
-select message_id, elements as accepted from verdict where reason is null"""
+select message_id, elements as accepted from message_outcome where reason is null"""
 
 INGEST_VOLUME_HOURLY_SQL = "with " + MESSAGES_PARSED_CTE + """
 select make_timestamp(epoch_us(received_at) // 3600000000 * 3600000000) as hour, count(*) as messages,
        count(*) filter (where reason is null) as accepted, count(*) filter (where reason is not null) as rejected,
        coalesce(sum(elements) filter (where reason is null), 0) as locations
-from verdict group by 1"""
+from message_outcome group by 1"""
