@@ -94,3 +94,30 @@ def test_location_results_law(spark, sf001):
     total = res.selectExpr("sum(size(alerts))").first()[0]
     assert total == positions.geofence_match(spark, sf001).count()
     assert res.where("alerts is null").count() == 0
+
+
+def test_overlap_pairs_and_groups_on_built_zones(spark):
+    import datetime as dt
+    import decimal
+
+    from zonestream.operators import overlap as O
+
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up zones: a chain a-b-c of one user (a and c apart), a zone of
+    # another user on top of a, a pair across the date line, and a near miss.
+    # 0.01 degree of latitude is about 1,112 m.
+    rows = [
+        ("a", "u1", 50.00, 30.00, 700), ("b", "u1", 50.01, 30.00, 500), ("c", "u1", 50.02, 30.00, 700),
+        ("x", "u2", 50.00, 30.00, 900),
+        ("d1", "u3", 10.0, 179.9999, 20), ("d2", "u3", 10.0, -179.9999, 20),
+        ("m1", "u4", 0.0, 0.0, 500), ("m2", "u4", 0.01, 0.0, 600),
+    ]
+    zones = spark.createDataFrame(
+        [(g, u, "n", la, lo, decimal.Decimal(r), t, t) for g, u, la, lo, r in rows],
+        "geozone_id string, user_id string, name string, latitude double, longitude double, "
+        "radius_meters decimal(10,2), created_at timestamp, updated_at timestamp")
+    pairs = O.zone_overlap_pairs(zones)
+    assert sorted(tuple(r) for r in pairs.collect()) == [("u1", "a", "b"), ("u1", "b", "c"), ("u3", "d1", "d2")]
+    groups = {r["geozone_id"]: (r["group_id"], r["group_size"]) for r in O.zone_overlap_groups(zones, pairs).collect()}
+    assert groups["a"] == groups["b"] == groups["c"] == ("a", 3)
+    assert groups["x"] == ("x", 1) and groups["m1"] == ("m1", 1) and groups["d2"] == ("d1", 2)
