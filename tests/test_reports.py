@@ -121,3 +121,38 @@ def test_overlap_pairs_and_groups_on_built_zones(spark):
     groups = {r["geozone_id"]: (r["group_id"], r["group_size"]) for r in O.zone_overlap_groups(zones, pairs).collect()}
     assert groups["a"] == groups["b"] == groups["c"] == ("a", 3)
     assert groups["x"] == ("x", 1) and groups["m1"] == ("m1", 1) and groups["d2"] == ("d1", 2)
+
+
+def test_throttle_summary_laws(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from zonestream.plans import delivery
+    from zonestream.sources import channels as C
+
+    locs = C.ok_locations(delivery._parsed(spark, sf001))
+    span = locs.groupBy("device_id").agg(
+        ((F.max(F.unix_micros("received_at")) - F.min(F.unix_micros("received_at"))) / 1000).alias("span_ms"))
+    for r in delivery.throttle_summary(spark, sf001).join(span, "device_id").collect():
+        assert r["sent"] >= 1 and r["sent"] + r["suppressed"] == r["events"]
+        assert r["sent"] <= 1 + r["span_ms"] / 200
+
+
+def test_only_last_chunk_of_a_minute_is_short(spark, sf001):
+    rows = ingest.pack_messages(spark, sf001).collect()
+    last = {}
+    for r in rows:
+        last[r["minute"]] = max(last.get(r["minute"], -1), r["chunk"])
+    for r in rows:
+        assert 1 <= r["n"] <= 500
+        if r["chunk"] < last[r["minute"]]:
+            assert r["n"] == 500
+
+
+def test_routed_and_undelivered_alerts_partition_ok_alerts(spark, sf001):
+    from zonestream.plans import delivery
+    from zonestream.sources import channels as C
+
+    ok = {r["seq"] for r in C.ok_alerts(delivery._parsed(spark, sf001)).select("seq").collect()}
+    routed = {r["seq"] for r in delivery.route_alerts(spark, sf001).select("seq").collect()}
+    undelivered = {r["seq"] for r in delivery.undelivered_alerts(spark, sf001).select("seq").collect()}
+    assert routed | undelivered == ok and not routed & undelivered
