@@ -9,18 +9,18 @@ of the original text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonestream.llm.segments import SegmentTable
+from zonestream.llm.segments import SegmentTable, list_ends, text_slices
 
 SPACE = "▁"  # how a model writes a space
-TEXTS_AT_ONCE = 250
+TEXT_BYTES = 8 << 20  # text that is encoded or decoded at once
 
 _CODECS: dict[str, "PieceCodec"] = {}
 
@@ -29,8 +29,9 @@ class PieceCodec:
     """Encoder and decoder of one model file.
 
     Where a model keeps texts as they are and no piece goes on past a space, the
-    pieces of a text are those of its words, each with the spaces before it, and
-    repeated words are looked up.  Any other model encodes whole texts.
+    pieces of a text are those of its words, each with the space before it, and
+    repeated words are looked up.  Texts with runs of spaces, and all texts of
+    any other model, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -51,27 +52,33 @@ class PieceCodec:
                         and not any(SPACE in p.lstrip(SPACE) for p in pieces))
         self.is_byte = np.array([p.type == spec.SentencePiece.BYTE for p in spec.pieces])
         self.width = np.where(self.is_byte, 1, [len(p.replace(SPACE, " ").encode()) for p in pieces])
-        self.table = SegmentTable(self._encode_words)
-
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of words that start with a space, which the model itself puts before a text."""
-        found = self.model.encode([w[1:].decode() for w in words], num_threads=1)
-        if b" " in words:
-            found[words.index(b" ")] = self.model.encode("a ")[len(self.model.encode("a")):]
+        # The model itself puts a space before a text, and so before each word.
+        self.table = SegmentTable(lambda words: self.model.encode(words, num_threads=1))
+
+    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids, first bytes and ends (in bytes of the source) of the pieces of each text."""
+        texts = pc.fill_null(texts, "")
+        plain = pa.array(np.full(len(texts), self.by_word))
+        for odd in ("  ", SPACE):
+            plain = pc.and_not(plain, pc.match_substring(texts, odd))
+        plain = pc.and_not(plain, pc.match_substring_regex(texts, "^ | \\z|^\\z"))
+        words = pc.split_pattern(texts.filter(plain), " ")
+        ids, ends = self.table.expand(words.values)
+        ends = list_ends(words, ends)
+        upto = np.cumsum(self.width[ids])
+        found, at = [], 0
+        for text, fits in zip(texts, plain.to_pylist()):
+            if not fits:
+                found.append(self._encode_whole(text.as_py()))
+                continue
+            rows = slice(ends[at - 1] if at else 0, ends[at])
+            last = upto[rows] - (upto[rows.start - 1] if rows.start else 0) - 1
+            first = np.maximum(last - self.width[ids[rows]], 0)
+            found.append((ids[rows], first, last))
+            at += 1
         return found
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and the first and last-but-one byte in the source text, of every piece."""
-        if not text:
-            return np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int32)
-        if not self.by_word or SPACE in text:
-            return self._encode_rewritten(text)
-        ids = self.table.expand(re.findall(b" +[^ ]*", b" " + text.encode()))
-        width = self.width[ids]
-        ends = np.cumsum(width) - 1
-        return ids, np.maximum(ends - width, 0).astype(np.int32), ends.astype(np.int32)
-
-    def _encode_rewritten(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _encode_whole(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rewritten, source = self.model.normalize(text, with_offsets=True)
         source = [*source[:len(rewritten)], len(text)]
         byte_at = np.cumsum([0, *(len(c.encode()) for c in text)])
@@ -96,11 +103,6 @@ def _codec(path: str) -> PieceCodec:
     return _CODECS[path]
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).astype(np.int32)))
-
-
 def encode_pieces(docs: DataFrame, model: str, end_id: int | None = None,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids, starts, ends`` of every row: piece ids and their byte spans in the text.
@@ -111,14 +113,19 @@ def encode_pieces(docs: DataFrame, model: str, end_id: int | None = None,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = batch.slice(at, TEXTS_AT_ONCE)
-                found = [codec.encode(t or "") for t in rows.column(1).to_pylist()]
+            for rows in text_slices(batch, 1, TEXT_BYTES):
+                found = codec.encode(rows.column(1))
+                ends = np.cumsum([len(ids) for ids, _, _ in found])
+                ids, first, last = (np.concatenate(x).astype(np.int32) for x in zip(*found))
                 if end_id is not None:
-                    found = [(np.append(i, end_id), np.append(s, e[-1:] if len(e) else 0),
-                              np.append(e, e[-1:] if len(e) else 0)) for i, s, e in found]
-                yield pa.RecordBatch.from_arrays([rows.column(0), *(_lists(list(x)) for x in zip(*found))],
-                                                 ["doc_id", "ids", "starts", "ends"])
+                    length = [x[-1] if len(x) else 0 for _, _, x in found]
+                    ids, first, last = (np.insert(a, ends, b) for a, b in
+                                        ((ids, end_id), (first, length), (last, length)))
+                    ends = ends + np.arange(1, len(ends) + 1)
+                offsets = pa.array(np.append(0, ends).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (ids, first, last))],
+                    ["doc_id", "ids", "starts", "ends"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>"))
@@ -129,11 +136,11 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = batch.slice(at, TEXTS_AT_ONCE)
-                texts = [codec.model.decode(ids) if ids else "" for ids in rows.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())],
-                                                 ["doc_id", "ids", "text"])
+            lists = batch.column(1)
+            ids, offsets = np.asarray(lists.values), np.asarray(lists.offsets)
+            texts = [codec.model.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                             ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 

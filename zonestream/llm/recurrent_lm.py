@@ -33,8 +33,8 @@ CLASSED_WORDS = 4096    # frequent words that are classed by the texts they occu
 TEXT_CLASSES = 63
 LETTER_CLASSES = 16
 END = TEXT_CLASSES + LETTER_CLASSES  # class of the end of a text
-LISTED_WORDS = 100_000  # frequent words whose counts every task holds; the others' are joined
-FIRST_TEXTS = 512       # texts that shape the classes and the network that all tasks start from
+LISTED_WORDS = 100_000  # at most so many frequent words whose counts every task holds; the others' are joined
+FIRST_TEXTS = 512       # about how many texts that shape the classes and the network that all tasks start from
 RATE = 0.003
 
 
@@ -180,7 +180,15 @@ def _text_classes(texts: pa.Array, words: list[str]) -> np.ndarray:
 
 def learn_words(counts: DataFrame, first_texts: pa.Array) -> Words:
     """The words' table from the counts of all training texts."""
-    top = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).collect()
+    size = F.floor(16 * F.log2("n"))  # under 1,024 sizes, however large the counts
+    least, room = None, LISTED_WORDS
+    for r in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["size"]
+    top = counts.filter(size >= least).collect() if least is not None else []
+    top.sort(key=lambda r: (-r["n"], r["word"]))
     words, n = [r["word"] for r in top], np.array([r["n"] for r in top], np.int64)
     letters = np.array([TEXT_CLASSES + ord(w[-1]) % LETTER_CLASSES for w in words], np.int64)
     letter = F.ascii(F.substring("word", -1, 1)) % LETTER_CLASSES
@@ -266,7 +274,8 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     path = run_dir(spark, "language-model")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    training = rows.filter("not held_out").select("text")
+    learned = rows.filter("not held_out")
+    training = learned.select("text")
     (training.mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
      .write.parquet(f"{path}/counts"))
     counts = spark.read.parquet(f"{path}/counts")
@@ -274,8 +283,9 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = total + texts, distinct + (texts > 0)
 
-    first = training.orderBy(F.xxhash64("text")).limit(FIRST_TEXTS).collect()
-    first_texts = pa.array([r["text"] for r in first], pa.string())
+    share = int(1_000_000_000 * min(1.0, FIRST_TEXTS / max(1, texts)))
+    first = learned.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_000)) < share).select("text").collect()
+    first_texts = pa.array(sorted(r["text"] for r in first), pa.string())
     words = learn_words(counts, first_texts)
     network = learn_network(training, words, first_texts)
     (rows.mapInArrow(_score(words, network.weights),

@@ -9,68 +9,91 @@ a few documents, or only the numbers, without reading the other tokens.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from zonestream.llm.segments import SegmentTable
+from zonestream.llm.segments import SegmentTable, list_ends, text_slices
 from zonestream.session import run_dir
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 64 << 10
 PAGE_ROWS = 1000
-TEXTS_AT_ONCE = 500
 
-_ENCODERS: dict[str, SegmentTable] = {}
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
+_ENCODERS: dict[str, "WordEncoder"] = {}
 
-def _words(path: str) -> SegmentTable:
-    """This worker's table of encoded words for a tokenizer file."""
-    if path not in _ENCODERS:
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(path)
-        _ENCODERS[path] = SegmentTable(
-            lambda words: [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words],
-                                                                     add_special_tokens=False)])
-    return _ENCODERS[path]
+class WordEncoder:
+    """Encoder of whole texts for a tokenizer file that drops white space.
 
+    Such a tokenizer never joins characters across white space, so the ids of a
+    text are those of its words.  Words of plain small letters, which the
+    tokenizer's own rewriting leaves as they are, go straight to its merge model.
+    """
 
-def encode_words(texts: list[str | None], path: str) -> list[np.ndarray]:
-    """Token ids of each text, for a tokenizer that drops white space.
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
 
-    Words are split at ASCII white space; the tokenizer sees to the rest.  Such a tokenizer never joins characters across white space, so the ids of a
-    text are those of its words.
-    """
-    table = _words(path)
-    return [table.expand((t or "").encode().split()) for t in texts]
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.table = SegmentTable(self._encode_words)
+        self.model = self.tokenizer.model
+        self.spelling = {}
+        for letter in PLAIN_LETTERS:
+            split = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)
+            if self.tokenizer.normalizer.normalize_str(letter) == letter and len(split) == 1:
+                self.spelling[ord(letter)] = split[0][0]
+        self.plain = re.compile(f"[{''.join(map(chr, self.spelling))}]+").fullmatch if self.spelling else bool
+        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Ab, aB. ", "ab , ab . ")]
+        self.folds = ids[0] == ids[1]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        plain = [self.plain(w) for w in words]
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p],
+                                                       add_special_tokens=False))
+        spelling, tokenize = self.spelling, self.model.tokenize
+        return [[t.id for t in tokenize(w.translate(spelling))] if p else next(others).ids
+                for w, p in zip(words, plain)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts in turn, and how many there are up to and with each text."""
+        texts = pc.fill_null(texts, "")
+        if self.folds:  # fewer distinct words: no capitals, and a comma or full stop apart
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])(\s)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(texts)
+        ids, ends = self.table.expand(words.values)
+        return ids, list_ends(words, ends)
+
+
+def _word_encoder(path: str) -> WordEncoder:
+    if path not in _ENCODERS:
+        _ENCODERS[path] = WordEncoder(path)
+    return _ENCODERS[path]
 
 
 def _encoder(path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = batch.slice(at, TEXTS_AT_ONCE)
-                lists = encode_words(rows.column(1).to_pylist(), path)
-                counts = np.fromiter((len(x) + 1 for x in lists), np.int64, len(lists))
-                ends = np.cumsum(counts)
-                ids = np.full(int(ends[-1]), end_id, np.int32)
-                inner = np.ones(len(ids), bool)
-                inner[ends - 1] = False
-                ids[inner] = np.concatenate(lists)
-                offsets = np.concatenate([[0], ends]).astype(np.int32)
+            for rows in text_slices(batch, 1):
+                ids, ends = _word_encoder(path).encode(rows.column(1))
+                ids = np.insert(ids, ends, end_id)
+                ends = ends + np.arange(1, len(ends) + 1)
+                counts = np.diff(ends, prepend=0)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(lists), part, np.int32)),
+                    [rows.column(0), pa.array(np.full(len(ends), part, np.int32)),
                      pa.array(start + ends - counts), pa.array(counts),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
+                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))],
                     ["doc_id", "part", "part_start", "n_tokens", "ids"])
                 start += int(ends[-1])
     return encode
