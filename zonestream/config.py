@@ -34,7 +34,3 @@ USER_ID_MAX = 128
 
 # Device id length limits.
 DEVICE_ID_MAX = 100
-
-# Largest row count of a join side that may be broadcast.  Beyond it the join
-# shuffles both sides instead.
-BROADCAST_MAX_ROWS = 2_000_000

@@ -14,11 +14,9 @@ A point has exactly one cell per tier and a zone lives in one tier with
 distinct cells, so each (point, zone) pair meets at most once: no
 de-duplication is needed after the join.
 
-Join strategy: the zone cell table is broadcast when its row count is under a
-checked bound (the usual case: zones are few next to positions).  Beyond the
-bound both sides shuffle on the cell key, and the point side is salted so that
-a hot cell (a device or a place holding a large share of all positions) is
-spread over several tasks instead of one.
+The zone cells are written as Parquet first, so Spark knows their size in bytes:
+it broadcasts a small table, and shuffles both sides on the cell key otherwise,
+splitting the cells that hold a large share of all positions.
 """
 
 from __future__ import annotations
@@ -26,9 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonestream import config
 from zonestream.functions import geo
-from zonestream.session import ensure_checkpoint_dir
+from zonestream.session import run_dir
 
 CELL_KEY = ["tier", "cy", "cx"]
 
@@ -60,7 +57,6 @@ def point_cells(points: DataFrame, point_cols: list[str], tiers: list[int]) -> D
 
 
 def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols: list[str],
-          max_broadcast_rows: int = config.BROADCAST_MAX_ROWS, salt: int = 16,
           residual: Column | None = None, keys: list[str] | None = None) -> DataFrame:
     """All (point, zone) pairs with the point inside the zone's circle.
 
@@ -70,26 +66,18 @@ def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols:
     ``keys`` are extra equality keys, columns of the same name on both sides.
     """
     keys = list(keys or [])
-    # The zone cells are written once to the shared checkpoint folder; the
-    # size check and the join then read them instead of deriving the zones twice.
-    ensure_checkpoint_dir(zones.sparkSession)
-    cells = zone_cells(zones, zone_cols).checkpoint(eager=True)
-    stats = cells.agg(F.count(F.lit(1)).alias("n"),
-                      F.array_sort(F.collect_set("tier")).alias("tiers")).first()
-    tiers = list(stats["tiers"] or [])
+    path = run_dir(zones.sparkSession, "zone-cells")
+    found = zone_cells(zones, zone_cols)
+    found.write.parquet(path)
+    cells = zones.sparkSession.read.schema(found.schema).parquet(path)
+    tiers = [r["tier"] for r in cells.select("tier").distinct().collect()]
     if not tiers:
         return _empty_pairs(points, zones, point_cols, zone_cols)
-    pts = point_cells(points, point_cols, tiers)
     inside = geo.chord_sq(F.col("px"), F.col("py"), F.col("pz"),
                           F.col("zx"), F.col("zy"), F.col("zz")) <= F.col("lim2")
     if residual is not None:
         inside = inside & residual
-    if stats["n"] <= max_broadcast_rows:
-        joined = pts.join(F.broadcast(cells), CELL_KEY + keys).where(inside)
-    else:
-        salted_pts = pts.withColumn("salt", F.pmod(F.xxhash64(*point_cols), F.lit(salt)))
-        salted_cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).cast("long"))
-        joined = salted_pts.join(salted_cells, CELL_KEY + keys + ["salt"]).where(inside)
+    joined = point_cells(points, point_cols, tiers).join(cells, CELL_KEY + keys).where(inside)
     return joined.select(*point_cols, *[c for c in zone_cols if c not in keys])
 
 
