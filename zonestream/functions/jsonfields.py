@@ -1,7 +1,6 @@
 """Typed access to JSON fields through Spark's VARIANT type.
 
-Bodies are parsed once with ``try_parse_json`` (null for text that is not
-JSON).  ``schema_of_variant`` then tells a JSON string from a number, so a
+Bodies are parsed with ``try_parse_json`` (null for text that is not JSON).  ``schema_of_variant`` then tells a JSON string from a number, so a
 device id written as a number, or a coordinate written as ``true``, is
 rejected instead of being silently converted.
 """
@@ -16,7 +15,16 @@ DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a VARIANT, or null unless it is one JSON value and nothing else.
+
+    The parser stops after the first value, so the body is parsed as the only
+    element of an array and as a field's value: text after the value breaks one
+    or the other.  An object that repeats a key counts as broken, since which of
+    the values is meant can't be told.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(alone, F.try_variant_get(held, "$.v", "variant"))
 
 
 def vtype(v: Column) -> Column:

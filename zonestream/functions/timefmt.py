@@ -16,7 +16,7 @@ from zonestream import config
 from zonestream.functions.once import with_computed_once
 
 TS_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})"
-              r"(\.(\d{1,6}))?(Z|z|[+-]\d{2}:\d{2})?$")
+              r"(\.(\d{1,6}))?(Z|z|[+-]\d{2}:\d{2})?\z")
 
 
 FRACTION = r"^.{19}\.(\d{1,6})"
