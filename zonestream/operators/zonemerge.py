@@ -65,25 +65,17 @@ def merge_slice(spark: SparkSession, table: str, commands: DataFrame) -> DataFra
     touched = new.select(F.lower("geozone_id").alias("geozone_id")).distinct()
     base = stored.join(touched, "geozone_id", "left_semi")
     live_base = base.where(F.col("deleted_at").isNull()).select(*ZONE_COLUMNS)
-    dead_base = base.where(F.col("deleted_at").isNotNull()).select("geozone_id")
-    # Commands on zones deleted in earlier slices find nothing (404): they are
-    # folded without a base row, and the tombstone keeps them out of the table.
-    folded = Z.fold(new.join(dead_base.withColumnRenamed("geozone_id", "_dead"),
-                             F.lower("geozone_id") == F.col("_dead"), "left_anti"),
-                    base=live_base).checkpoint(eager=True)
-    outcomes = Z.command_status(folded)
-    outcomes = outcomes.unionByName(
-        new.join(dead_base.withColumnRenamed("geozone_id", "_dead"), F.lower("geozone_id") == F.col("_dead"))
-        .select("seq", "op", F.lower("geozone_id").alias("geozone_id"), F.lit(404).alias("status"))
-    ).checkpoint(eager=True)
+    # A zone deleted in an earlier slice has no base row, so commands find it absent.
+    folded = Z.fold(new, base=live_base).checkpoint(eager=True)
+    outcomes = Z.command_status(folded).checkpoint(eager=True)
 
     alive = Z.current_zones(folded).withColumn("deleted_at", F.lit(None).cast("timestamp"))
     deleted = (Z.deleted_zones(folded).select("geozone_id", "deleted_at")
                .join(base.where(F.col("deleted_at").isNull()).drop("deleted_at", "bucket"), "geozone_id", "left"))
     deleted = deleted.select(*ZONE_COLUMNS, "deleted_at")
     changed = alive.unionByName(deleted).withColumn("bucket", _bucket())
-    buckets = changed.select("bucket").distinct()
-    kept = (stored.join(buckets, "bucket", "left_semi")
+    buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+    kept = (stored.where(F.col("bucket").isin(buckets))
             .join(changed.select("geozone_id"), "geozone_id", "left_anti"))
     rewrite = kept.unionByName(changed.select(*STORED.fieldNames())).checkpoint(eager=True)
     # Zones first, outcomes last: the outcome log marks the slice as applied.
