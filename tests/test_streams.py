@@ -53,18 +53,51 @@ def test_validate_positions_restart(spark, sf001, tmp_path):
     files = land_in_parts(f"{sf001}/device_positions.parquet", landing, "received_at")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _run_in_two_steps(files, landing, lambda: SP.validate_positions(
-        read_table_stream(spark, landing, "device_positions", glob=None), out, ck))
+        read_table_stream(spark, landing, "device_positions", landing=True), out, ck))
     cols = ["request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us"]
     got = spark.read.parquet(f"{out}/fresh").select(*cols)
     assert _rows(got, cols) == _rows(positions.drop_stale(spark, sf001), cols)
 
 
+def test_validate_positions_newest_first(spark, sf0001, tmp_path):
+    """Late files, and copies that land hours apart, lose and repeat nothing."""
+    landing = str(tmp_path / "landing")
+    files = land_in_parts(f"{sf0001}/device_positions.parquet", landing, "received_at")[::-1]
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _run_in_two_steps(files, landing, lambda: SP.validate_positions(
+        read_table_stream(spark, landing, "device_positions", landing=True), out, ck))
+    cols = ["request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us"]
+    got = spark.read.parquet(f"{out}/fresh").select(*cols)
+    assert _rows(got, cols) == _rows(positions.drop_stale(spark, sf0001), cols)
+
+
+@pytest.mark.parametrize("folder", [False, True])
+def test_stream_reads_a_file_or_a_folder(spark, sf0001, tmp_path, folder):
+    table = pq.read_table(f"{sf0001}/device_positions.parquet")
+    path = tmp_path / "device_positions.parquet"
+    if folder:
+        path.mkdir()
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), path / "part-0.parquet")
+        pq.write_table(table.slice(half), path / "part-1.parquet")
+    else:
+        pq.write_table(table, path)
+    got = count_latest(spark, str(tmp_path))
+    assert got == positions.latest_positions(spark, sf0001).count() > 0
+
+
+def count_latest(spark, folder):
+    from zonestream.plans import streams
+
+    return streams.stream_latest_positions(spark, folder).count()
+
+
 def test_latest_positions_restart(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
     files = land_in_parts(f"{sf001}/device_positions.parquet", landing, "received_at")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _run_in_two_steps(files, landing, lambda: SP.latest_positions(
-        read_table_stream(spark, landing, "device_positions", glob=None), out, ck))
+        read_table_stream(spark, landing, "device_positions", landing=True), out, ck))
     cols = ["device_id", "latitude", "longitude", "ts", "received_at"]
     got = spark.read.parquet(f"{out}/latest").select(*cols)
     assert _rows(got, cols) == _rows(positions.latest_positions(spark, sf001), cols)
@@ -75,7 +108,7 @@ def test_throttle_restart(spark, sf001, tmp_path):
     files = land_in_parts(f"{sf001}/channel_events.parquet", landing, "seq", repeat_rows=0)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _run_in_two_steps(files, landing, lambda: SD.throttle(
-        read_table_stream(spark, landing, "channel_events", glob=None), out, ck))
+        read_table_stream(spark, landing, "channel_events", landing=True), out, ck))
     cols = ["seq", "device_id", "received_at"]
     got = spark.read.parquet(f"{out}/sent").select(*cols)
     assert _rows(got, cols) == _rows(delivery.throttle_locations(spark, sf001), cols)
@@ -86,7 +119,7 @@ def test_zone_log_restart(spark, sf001, tmp_path):
     files = land_in_parts(f"{sf001}/zone_commands.parquet", landing, "seq", repeat_rows=0)
     table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
     _run_in_two_steps(files, landing, lambda: SZ.zone_log(
-        read_table_stream(spark, landing, "zone_commands", glob=None), table, ck))
+        read_table_stream(spark, landing, "zone_commands", landing=True), table, ck))
     from zonestream.operators.zonemerge import stored_zones
 
     cols = ["geozone_id", "user_id", "name", "latitude", "longitude", "radius_meters", "created_at", "updated_at"]

@@ -159,11 +159,10 @@ def positions_to_alerts(spark: SparkSession, data_dir: str, out: str | None = No
                            .otherwise(F.lit("stale")))
                .select(*P.STORED_COLUMNS, "ts", "age_us", "reject_reason", "outcome")
                .transform(P.one_per_report))
-    (checked.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "outcome").parquet(f"{out}/reports"))
-    fresh = (spark.read.parquet(f"{out}/reports")
-             .where((F.col("batch_id") == batch_id) & (F.col("outcome") == "fresh"))
+    reports = f"{out}/reports/batch_id={int(batch_id)}"
+    (checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("outcome").parquet(reports))
+    fresh = (spark.read.schema(checked.schema).parquet(reports).where(F.col("outcome") == "fresh")
              .select("request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us"))
     write_batch(P.location_events(fresh), f"{out}/locations", batch_id)
     alerts = (G.geofence_hits_asof(fresh, common.zone_versions(spark, data_dir))

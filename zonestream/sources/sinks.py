@@ -22,8 +22,29 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path``, replacing any
-    earlier write of the same batch."""
-    write_table(df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), path, ["batch_id"])
+    earlier write of the same batch, also when ``df`` is empty."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/batch_id={int(batch_id)}")
+
+
+def first_landed(batch: DataFrame, path: str, key: list[str], batch_id: int,
+                 time_col: str = "received_at") -> DataFrame:
+    """One row for each key of a micro-batch that no earlier micro-batch held.
+
+    Copies of a row carry its arrival time, so only the keys landed for the same
+    hours are read, however late a copy comes.  The new keys are recorded at
+    ``path``; replaying a micro-batch gives the same rows.
+    """
+    spark = batch.sparkSession
+    hour = F.coalesce(F.date_format(F.col(time_col), "yyyyMMddHH"), F.lit("none"))
+    rows = batch.dropDuplicates(key).withColumn("hour", F.concat(F.lit("h"), hour)).checkpoint(eager=True)
+    hours = [r["hour"] for r in rows.select("hour").distinct().collect()]
+    keys = rows.select(*key, "hour").withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    seen = (read_or_empty(spark, path, keys.schema)
+            .where(F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)).select(*key))
+    new = rows.join(seen, key, "left_anti").checkpoint(eager=True)
+    (new.select(*key, "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour").parquet(f"{path}/batch_id={int(batch_id)}"))
+    return new.drop("hour")
 
 
 def read_back(df: DataFrame, path: str) -> DataFrame:
@@ -47,8 +68,8 @@ def replace_groups(path: str, rows: DataFrame, group_cols: list[str], buckets: i
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         existing = spark.createDataFrame([], rows.schema)
-    touched = rows.select("bucket").distinct()
-    kept = (existing.join(touched, "bucket", "left_semi")
+    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+    kept = (existing.where(F.col("bucket").isin(touched))
             .join(rows.select(*group_cols).distinct(), group_cols, "left_anti"))
     # Materialise before overwriting the buckets the new content was read from.
     out = kept.unionByName(rows).checkpoint(eager=True)

@@ -12,32 +12,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table; columns and types are fixed by schema.
-
-    A table that lands in fewer read splits than the cluster has cores (a
-    small table written as one row group) is spread over all cores by a
-    round-robin shuffle; large tables are many splits and are read as they are.
-    """
-    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores // 2:
-        df = df.repartition(cores)
-    return df
+    """Batch read of one landed table, a file or a folder of part files; columns
+    and types are fixed by schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = 1, glob: str | None = "") -> DataFrame:
-    """Streaming read of the landed Parquet files of a table in ``folder``.
+                      max_files_per_trigger: int | None = 1, landing: bool = False) -> DataFrame:
+    """Streaming read of a table that ``folder`` holds as a file or a folder of part files.
 
-    By default the files are those named ``<name>.parquet`` in the folder
-    (one file per landing); pass ``glob=None`` for a folder that holds only
-    this table's files.  ``max_files_per_trigger`` bounds each micro-batch.
+    With ``landing``, all files of ``folder`` itself belong to the table.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(TABLES[name])
-    if glob == "":
-        glob = f"{name}.parquet"
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a single file as a stream's source only where a pattern names it.
+    return reader.parquet(folder if landing else f"{table_path(folder, name)[:-1]}[t]")

@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonestream.sources import ingest as I
-from zonestream.sources.sinks import write_batch
+from zonestream.sources.sinks import first_landed, write_batch
 from zonestream.streaming.runner import run_until_caught_up
 
 
 def ingest_events(stream: DataFrame, versions_of, out: str, checkpoint: str,
-                  dedup_delay: str = "1 hour", events: bool = True) -> None:
+                  events: bool = True) -> None:
     """Decode, accept or reject, match and write each micro-batch.
 
     ``versions_of(batch)`` returns the zone versions to match against; alerts
     use the versions in force at each message's received_at, so a replay gives
-    the same rows whatever the wall clock.  Re-delivered messages are dropped
-    by streaming state keyed by message_id.  Writes, per micro-batch and
+    the same rows whatever the wall clock.  Re-delivered messages are dropped,
+    however late they come.  Writes, per micro-batch and
     idempotently: quarantine, locations and alerts (two outputs) and
     per-message counts.
     """
     from zonestream.plans.ingest import events_table, ingest_events as decode_and_match, message_counts
 
-    unique = stream.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(I.MESSAGE_KEY)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
+        batch = first_landed(batch, f"{out}/landed", I.MESSAGE_KEY, batch_id)
         write_batch(I.quarantined_messages(batch), f"{out}/quarantine", batch_id)
         elems, hits = decode_and_match(batch, versions_of(batch))
         if events:
@@ -35,4 +33,4 @@ def ingest_events(stream: DataFrame, versions_of, out: str, checkpoint: str,
             write_batch(table.where(F.col("type") == "alert"), f"{out}/alerts", batch_id)
         write_batch(message_counts(batch, elems, hits), f"{out}/message_stats", batch_id)
 
-    run_until_caught_up(unique, handle, checkpoint)
+    run_until_caught_up(stream, handle, checkpoint)

@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 
 from zonestream import config
 from zonestream.operators import positions as P
-from zonestream.sources.sinks import replace_groups, write_batch
+from zonestream.sources.sinks import first_landed, replace_groups, write_batch
 from zonestream.streaming.runner import run_until_caught_up
 
 
 def validate_positions(stream: DataFrame, out: str, checkpoint: str,
-                       dedup_delay: str = "1 hour", max_age_us: int = config.MAX_AGE_US) -> None:
-    """Land reports: drop copies (state keyed by report, kept while copies can
-    still arrive, i.e. within ``dedup_delay`` of the report's arrival time),
-    quarantine invalid reports with the reason, and pass fresh reports on.
+                       max_age_us: int = config.MAX_AGE_US) -> None:
+    """Land reports: drop copies, however late they come, quarantine invalid reports with the reason, and pass fresh reports on.
     Age is measured against each report's own received_at."""
-    unique = (stream.withWatermark("received_at", dedup_delay)
-              .dropDuplicatesWithinWatermark(P.REPORT_KEY))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = P.with_validity(batch.select(*P.STORED_COLUMNS))
+        new = first_landed(batch.select(*P.STORED_COLUMNS), f"{out}/landed", P.REPORT_KEY, batch_id)
+        checked = P.with_validity(new)
         write_batch(checked.where(~F.col("valid")).select(*P.STORED_COLUMNS, "reject_reason"),
                     f"{out}/quarantine", batch_id)
         fresh = (checked.where("valid")
@@ -30,7 +26,7 @@ def validate_positions(stream: DataFrame, out: str, checkpoint: str,
                  .select("request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us"))
         write_batch(fresh, f"{out}/fresh", batch_id)
 
-    run_until_caught_up(unique, handle, checkpoint)
+    run_until_caught_up(stream, handle, checkpoint)
 
 
 def latest_positions(stream: DataFrame, out: str, checkpoint: str,
