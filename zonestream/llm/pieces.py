@@ -85,15 +85,18 @@ class PieceCodec:
         ids, pieces = self.model.encode(text), self.model.encode(text, out_type=str)
         starts, ends, at, inside = [], [], 0, 0
         for i, piece in zip(ids, pieces):
+            low = byte_at[source[at]]
             if self.is_byte[i]:  # one byte of a character that has no piece
-                first, last, inside = at, at + 1, inside + 1
+                high = byte_at[source[at + 1]]
+                starts.append(min(low + inside, high))
+                inside += 1
                 if inside == len(rewritten[at].encode()):
                     at, inside = at + 1, 0
+                ends.append(min(low + inside, high) if inside else high)
             else:
-                first, last = at, at + len(piece)
-                at = last
-            starts.append(byte_at[source[first]])
-            ends.append(byte_at[source[last]])
+                at += len(piece)
+                starts.append(low)
+                ends.append(byte_at[source[at]])
         return np.array(ids, np.int32), np.array(starts, np.int32), np.array(ends, np.int32)
 
 

@@ -60,7 +60,7 @@ def _weight(groups: DataFrame, n: str, bad: str, expected: str) -> float:
     spread = F.pow(F.col(bad) - F.col(n) * p, 2) / (F.col(n) * p * (1 - p))
     found = groups.filter(f"{n} > 1").agg(F.sum(spread - 1), F.sum(F.col(n) - 1)).first()
     alike = (found[0] or 0) / found[1] if found[1] else 0
-    return min(1000.0, 1 / alike - 1) if alike > 1e-3 else 1000.0
+    return min(1000.0, max(1.0, 1 / alike - 1)) if alike > 1e-3 else 1000.0
 
 
 def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
