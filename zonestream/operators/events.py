@@ -97,8 +97,7 @@ def zone_dwell_time(fresh: DataFrame, hits: DataFrame) -> DataFrame:
                              "geozone_id", F.lit(True).alias("prev_inside"))
     steps = (h.join(prev, REPORT_KEY)
              .join(inside_before, ["prev_request_id", "prev_pos", "geozone_id"], "left")
-             .withColumn("step_s", F.when(F.col("prev_inside"),
-                                          (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6)))
+             .withColumn("step_us", F.when(F.col("prev_inside"), F.unix_micros("ts") - F.unix_micros("prev_ts"))))
     return (steps.groupBy("device_id", "geozone_id")
             .agg(F.count(F.lit(1)).alias("hits"),
-                 F.coalesce(F.sum("step_s"), F.lit(0.0)).alias("dwell_seconds")))
+                 (F.coalesce(F.sum("step_us"), F.lit(0)) / 1e6).alias("dwell_seconds")))

@@ -12,7 +12,7 @@ from zonestream.operators import geofence as G
 from zonestream.plans import common
 from zonestream.session import run_dir
 from zonestream.sources import ingest as I
-from zonestream.sources.sinks import write_batch, write_table
+from zonestream.sources.sinks import computed_once, write_batch, write_table
 from zonestream.sources.tables import read_table
 
 
@@ -50,10 +50,16 @@ def ingest_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
                  .alias("locations")))
 
 
-def ingest_events(messages: DataFrame, versions: DataFrame,
+def accepted_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Accepted messages with their typed elements, parsed once and stored at ``path``."""
+    return computed_once(I.parsed_messages(messages).where("accepted").select("message_id", "received_at", "_elems"),
+                         path)
+
+
+def ingest_events(accepted: DataFrame, versions: DataFrame,
                   max_age_us: int = config.MAX_AGE_US) -> tuple[DataFrame, DataFrame]:
     """(elements of accepted messages with ``fresh``, alert pairs) for one input."""
-    elems = (I.decode_messages(messages, accepted_only=True)
+    elems = (I.elements_of(accepted)
              .withColumn("fresh", (F.unix_micros("received_at") - F.unix_micros("ts")) <= F.lit(max_age_us)))
     pts = elems.where("fresh").select(
         F.col("message_id").alias("request_id"), "pos", "device_id", "latitude", "longitude", "ts", "received_at")
@@ -75,21 +81,19 @@ def events_table(elems: DataFrame, hits: DataFrame) -> DataFrame:
     return locs.unionByName(alerts)
 
 
-def message_counts(messages: DataFrame, elems: DataFrame, hits: DataFrame) -> DataFrame:
+def message_counts(accepted: DataFrame, elems: DataFrame, hits: DataFrame) -> DataFrame:
     """Per accepted message: processed, skipped_stale, alerts (0, 0, 0 when empty)."""
-    accepted = I.accepted_counts(messages).select("message_id")
     per_elem = elems.groupBy("message_id").agg(F.count_if("fresh").alias("processed"),
                                                F.count_if(~F.col("fresh")).alias("skipped_stale"))
     per_hit = hits.groupBy("message_id").agg(F.count(F.lit(1)).alias("alerts"))
-    return (accepted.join(per_elem, "message_id", "left").join(per_hit, "message_id", "left")
+    return (accepted.select("message_id").join(per_elem, "message_id", "left").join(per_hit, "message_id", "left")
             .select("message_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                     for c in ["processed", "skipped_stale", "alerts"]]))
 
 
 def message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = _messages(spark, data_dir)
-    elems, hits = ingest_events(msgs, common.zone_versions(spark, data_dir))
-    return message_counts(msgs, elems, hits)
+    accepted = accepted_messages(_messages(spark, data_dir), run_dir(spark, "message_stats"))
+    return message_counts(accepted, *ingest_events(accepted, common.zone_versions(spark, data_dir)))
 
 
 def ingest_to_events(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -154,8 +158,8 @@ def sink_events(spark: SparkSession, data_dir: str, out: str | None = None, batc
     """Writes location events and alerts to two separate outputs, each write
     replacing batch ``batch_id``; returns both as written."""
     out = out or run_dir(spark, "sink_events")
-    msgs = _messages(spark, data_dir)
-    elems, hits = ingest_events(msgs, common.zone_versions(spark, data_dir))
+    accepted = accepted_messages(_messages(spark, data_dir), f"{out}/accepted")
+    elems, hits = ingest_events(accepted, common.zone_versions(spark, data_dir))
     rows = sink_rows(events_table(elems, hits))
     write_batch(rows, f"{out}/all", batch_id)
     rows = spark.read.parquet(f"{out}/all").where(F.col("batch_id") == batch_id).drop("batch_id")

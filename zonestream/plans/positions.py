@@ -19,7 +19,7 @@ from zonestream.operators.positions import REPORTS_PARSED_CTE
 from zonestream.operators.zonelog import ZONE_FOLD_CTE
 from zonestream.plans import common
 from zonestream.session import run_dir
-from zonestream.sources.sinks import read_back, write_table
+from zonestream.sources.sinks import computed_once, read_back, write_table
 
 
 def distinct_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -98,8 +98,9 @@ def build_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = common.valid_reports(spark, data_dir).withColumn("fresh", P.fresh_condition())
-    return E.location_results(valid, _hits(spark, data_dir))
+    valid = computed_once(common.valid_reports(spark, data_dir).withColumn("fresh", P.fresh_condition()),
+                          run_dir(spark, "location_results"))
+    return E.location_results(valid, G.geofence_hits(valid.where("fresh"), common.current_zones(spark, data_dir)))
 
 
 def zone_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +115,19 @@ def alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.alerts_daily(_hits_asof(spark, data_dir))
 
 
+def _fresh_and_hits(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Fresh reports and their zones, each computed once."""
+    path = run_dir(spark, job)
+    fresh = computed_once(common.fresh_reports(spark, data_dir), f"{path}/fresh")
+    return fresh, computed_once(G.geofence_hits(fresh, common.current_zones(spark, data_dir)), f"{path}/hits")
+
+
 def zone_entry_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    fresh = common.fresh_reports(spark, data_dir)
-    return E.zone_entry_events(fresh, G.geofence_hits(fresh, common.current_zones(spark, data_dir)))
+    return E.zone_entry_events(*_fresh_and_hits(spark, data_dir, "zone_entry_events"))
 
 
 def zone_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    fresh = common.fresh_reports(spark, data_dir)
-    return E.zone_dwell_time(fresh, G.geofence_hits(fresh, common.current_zones(spark, data_dir)))
+    return E.zone_dwell_time(*_fresh_and_hits(spark, data_dir, "zone_dwell_time"))
 
 
 def approx_devices_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,12 @@ def read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def computed_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, for results that several steps read."""
+    write_table(df, path)
+    return read_back(df, path)
+
+
 def replace_groups(path: str, rows: DataFrame, group_cols: list[str], buckets: int = 64) -> None:
     """Replace every group (by ``group_cols``) present in ``rows`` in the table
     at ``path``, keeping all other groups.

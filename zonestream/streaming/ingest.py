@@ -21,16 +21,17 @@ def ingest_events(stream: DataFrame, versions_of, out: str, checkpoint: str,
     idempotently: quarantine, locations and alerts (two outputs) and
     per-message counts.
     """
-    from zonestream.plans.ingest import events_table, ingest_events as decode_and_match, message_counts
+    from zonestream.plans.ingest import accepted_messages, events_table, ingest_events as match_accepted, message_counts
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = first_landed(batch, f"{out}/landed", I.MESSAGE_KEY, batch_id)
         write_batch(I.quarantined_messages(batch), f"{out}/quarantine", batch_id)
-        elems, hits = decode_and_match(batch, versions_of(batch))
+        accepted = accepted_messages(batch, f"{out}/accepted/{batch_id}")
+        elems, hits = match_accepted(accepted, versions_of(batch))
         if events:
             table = events_table(elems, hits)
             write_batch(table.where(F.col("type") == "location"), f"{out}/locations", batch_id)
             write_batch(table.where(F.col("type") == "alert"), f"{out}/alerts", batch_id)
-        write_batch(message_counts(batch, elems, hits), f"{out}/message_stats", batch_id)
+        write_batch(message_counts(accepted, elems, hits), f"{out}/message_stats", batch_id)
 
     run_until_caught_up(stream, handle, checkpoint)
