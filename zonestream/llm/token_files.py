@@ -27,6 +27,7 @@ from zonestream.session import run_dir
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 64 << 10
 PAGE_ROWS = 1000
+TEXT_BYTES = 4 << 20  # text that is encoded at once
 
 PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
@@ -85,7 +86,7 @@ def _encoder(path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in text_slices(batch, 1):
+            for rows in text_slices(batch, 1, TEXT_BYTES):
                 ids, ends = _word_encoder(path).encode(rows.column(1))
                 ids = np.insert(ids, ends, end_id)
                 ends = ends + np.arange(1, len(ends) + 1)
