@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from zonestream.llm.segments import SegmentTable, list_ends, text_slices
 
 SPACE = "▁"  # how a model writes a space
-TEXT_BYTES = 8 << 20  # text that is encoded or decoded at once
+TEXT_BYTES = 2 << 20  # text that is encoded at once
+KEPT_IDS = 1_000_000  # ids of repeated words that a task remembers
 
 _CODECS: dict[str, "PieceCodec"] = {}
 
@@ -53,7 +54,7 @@ class PieceCodec:
         self.is_byte = np.array([p.type == spec.SentencePiece.BYTE for p in spec.pieces])
         self.width = np.where(self.is_byte, 1, [len(p.replace(SPACE, " ").encode()) for p in pieces])
         # The model itself puts a space before a text, and so before each word.
-        self.table = SegmentTable(lambda words: self.model.encode(words, num_threads=1))
+        self.table = SegmentTable(lambda words: self.model.encode(words, num_threads=1), KEPT_IDS)
 
     def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids, first bytes and ends (in bytes of the source) of the pieces of each text."""
