@@ -16,6 +16,7 @@ CASES = [
     ("throttle_summary", Q.THROTTLE_SUMMARY_SQL),
     ("event_labels", Q.EVENT_LABELS_SQL),
     ("recent_alerts", Q.RECENT_ALERTS_SQL),
+    ("alert_latency", Q.ALERT_LATENCY_SQL),
     ("resolve_user", Q.RESOLVE_USER_SQL),
     ("session_intervals", Q.SESSION_INTERVALS_SQL),
     ("active_sessions", Q.ACTIVE_SESSIONS_SQL),

@@ -46,6 +46,27 @@ def test_zone_dwell_equal_brute_force(spark, sf001):
         assert abs(got[key][1] - row["dwell"]) < 1e-6
 
 
+def test_dwell_is_split_at_midnight(spark):
+    from zonestream.operators import events as E
+
+    # One device: inside zone z from 23:00 over a whole day to 01:00, then outside, then inside once more.
+    fresh = spark.sql("""
+        select 'd' as device_id, timestamp_seconds(t) as ts, timestamp_seconds(t) as received_at, r as request_id, 0 as pos
+        from values (1, 86400 - 3600), (2, 2 * 86400 + 3600), (3, 2 * 86400 + 7200), (4, 3 * 86400) as rows(r, t)""")
+    hits = fresh.where("request_id != 3").selectExpr("*", "'z' as geozone_id")
+    got = {str(r["day"]): (r["hits"], r["dwell_seconds"]) for r in E.zone_dwell_by_day(fresh, hits).collect()}
+    assert got == {"1970-01-01": (1, 3600), "1970-01-02": (0, 86400), "1970-01-03": (1, 3600), "1970-01-04": (1, 0)}
+
+
+def test_days_add_up_to_the_whole_dwell_time(spark, sf0001):
+    total: dict = {}
+    for r in positions.zone_dwell_by_day(spark, sf0001).collect():
+        hits, seconds = total.get((r["device_id"], r["geozone_id"]), (0, 0))
+        total[r["device_id"], r["geozone_id"]] = (hits + r["hits"], round(seconds + r["dwell_seconds"], 6))
+    assert total == {(r["device_id"], r["geozone_id"]): (r["hits"], round(r["dwell_seconds"], 6))
+                     for r in positions.zone_dwell_time(spark, sf0001).collect()}
+
+
 def test_pack_messages_round_trip(spark, sf001):
     packed = ingest.pack_messages(spark, sf001)
     assert packed.where("n > 500").count() == 0

@@ -81,3 +81,21 @@ def deliveries_hourly(parsed: DataFrame, sent_audience: DataFrame, alert_counts:
     out = base.join(sent, "hour", "left").join(al, "hour", "left")
     cols = ["location_events", "sent", "location_deliveries", "alerts", "alert_deliveries", "undelivered", "bad"]
     return out.select("hour", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+def alert_latency(alerts: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: alerts, and the spread of the time from the device's clock to arrival.
+
+    Each quantile is the smallest latency that at least that share of the hour's
+    alerts don't exceed.  Alerts are first counted by latency, so what is put in
+    order is the distinct latencies of an hour.
+    """
+    latency = F.unix_micros("received_at") - F.unix_micros("ts")
+    counts = (alerts.groupBy(utc_hour(F.col("received_at")).alias("hour"), latency.alias("us"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("hour").agg(F.sum("n").alias("alerts"))
+    upto = F.sum("n").over(Window.partitionBy("hour").orderBy("us"))
+    ranked = counts.withColumn("upto", upto).join(totals, "hour")
+    quantiles = [F.min(F.when(F.col("upto") * 100 >= F.col("alerts") * p, F.col("us"))).alias(f"p{p}_us")
+                 for p in (50, 95, 99)]
+    return ranked.groupBy("hour", "alerts").agg(F.min("us").alias("min_us"), *quantiles, F.max("us").alias("max_us"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonestream.functions.timefmt import utc_day, utc_hour
+from zonestream.functions.timefmt import US_PER_DAY, utc_day, utc_hour
 from zonestream.operators.sequences import with_previous
 
 REPORT_KEY = ["request_id", "pos"]
@@ -86,18 +86,39 @@ def zone_entry_events(fresh: DataFrame, hits: DataFrame) -> DataFrame:
             .select("device_id", "geozone_id", "request_id", "pos", "ts"))
 
 
-def zone_dwell_time(fresh: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per (device, zone): hits, and seconds spent inside summed over steps
-    between consecutive reports that are both inside the zone."""
+def _inside_steps(fresh: DataFrame, hits: DataFrame) -> DataFrame:
+    """Hits with ``since``: the time of the device's previous report where that was in the same zone, else null."""
     prev = with_previous_report(fresh).select(
         *REPORT_KEY, F.col("prev.request_id").alias("prev_request_id"), F.col("prev.pos").alias("prev_pos"),
         F.col("prev.ts").alias("prev_ts"))
     h = hits.select(*REPORT_KEY, "geozone_id", "device_id", "ts")
     inside_before = h.select(F.col("request_id").alias("prev_request_id"), F.col("pos").alias("prev_pos"),
                              "geozone_id", F.lit(True).alias("prev_inside"))
-    steps = (h.join(prev, REPORT_KEY)
-             .join(inside_before, ["prev_request_id", "prev_pos", "geozone_id"], "left")
-             .withColumn("step_us", F.when(F.col("prev_inside"), F.unix_micros("ts") - F.unix_micros("prev_ts"))))
-    return (steps.groupBy("device_id", "geozone_id")
+    return (h.join(prev, REPORT_KEY)
+            .join(inside_before, ["prev_request_id", "prev_pos", "geozone_id"], "left")
+            .select("device_id", "geozone_id", "ts", F.when(F.col("prev_inside"), F.col("prev_ts")).alias("since")))
+
+
+def zone_dwell_time(fresh: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per (device, zone): hits, and seconds spent inside summed over steps
+    between consecutive reports that are both inside the zone."""
+    step_us = F.unix_micros("ts") - F.unix_micros("since")
+    return (_inside_steps(fresh, hits).groupBy("device_id", "geozone_id")
             .agg(F.count(F.lit(1)).alias("hits"),
-                 (F.coalesce(F.sum("step_us"), F.lit(0)) / 1e6).alias("dwell_seconds")))
+                 (F.coalesce(F.sum(step_us), F.lit(0)) / 1e6).alias("dwell_seconds")))
+
+
+def zone_dwell_by_day(fresh: DataFrame, hits: DataFrame) -> DataFrame:
+    """The hits and seconds of :func:`zone_dwell_time` by UTC day, with steps split at midnight.
+
+    A day that a step only spans has 0 hits.
+    """
+    began = F.coalesce("since", "ts")
+    days = F.sequence(utc_day(began), utc_day(F.col("ts")))
+    parts = (_inside_steps(fresh, hits)
+             .select("device_id", "geozone_id", "ts", began.alias("began"), F.explode(days).alias("day")))
+    midnight = F.unix_date("day").cast("long") * US_PER_DAY
+    part_us = (F.least(F.unix_micros("ts"), midnight + US_PER_DAY) - F.greatest(F.unix_micros("began"), midnight))
+    return (parts.groupBy("device_id", "geozone_id", "day")
+            .agg(F.sum((F.col("day") == utc_day(F.col("ts"))).cast("long")).alias("hits"),
+                 (F.sum(part_us) / 1e6).alias("dwell_seconds")))

@@ -8,9 +8,8 @@ of :mod:`zonestream.operators.geofence`: small-zone centres as points against
 big zones drawn with doubled radius, keyed also by user, with the exact
 sum-of-radii test as residual.  No user's zones are compared all against all.
 
-Clusters are connected components of the overlap graph, found by repeated
-min-label propagation over the edge list; each round is one join and one
-aggregate, and the rounds stop when no label changes.
+Clusters are connected components of the overlap graph.  The pairs are written
+once, and the rounds grow with the logarithm of the longest chain of zones.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonestream.functions import geo
+from zonestream.functions.components import connected_components
 from zonestream.operators.geofence import match
 
 
@@ -43,37 +43,10 @@ def zone_overlap_pairs(zones: DataFrame) -> DataFrame:
                     F.least("s_id", "b_id").alias("zone_a"), F.greatest("s_id", "b_id").alias("zone_b")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, label) where label is the smallest node id of the node's component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``a``, ``b`` (undirected).
-    Each round replaces every label by the smallest label among neighbours;
-    lineage is cut every round with a reliable checkpoint.  The rounds run
-    until no label changes (at most the component diameter plus one).
-    """
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("node", F.col("node").alias("label"))
-    while True:
-        via = (und.join(labels.withColumnRenamed("node", "b"), "b")
-               .groupBy("a").agg(F.min("label").alias("nl")))
-        new = (labels.join(via.withColumnRenamed("a", "node"), "node", "left")
-               .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def zone_overlap_groups(zones: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per current zone: its cluster (smallest id in it) and the cluster size."""
-    nodes = zones.select(F.col("geozone_id").alias("node"))
-    edges = pairs.select(F.col("zone_a").alias("a"), F.col("zone_b").alias("b"))
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (zones.select("geozone_id", "user_id")
-            .join(labels.withColumnRenamed("node", "geozone_id"), "geozone_id")
-            .join(sizes, "label")
-            .select("geozone_id", "user_id", F.col("label").alias("group_id"), "group_size"))
+    named = connected_components(pairs, "zone_a", "zone_b").withColumnRenamed("node", "geozone_id")
+    placed = (zones.select("geozone_id", "user_id").join(named, "geozone_id", "left")
+              .select("geozone_id", "user_id", F.coalesce("component", "geozone_id").alias("group_id")))
+    sizes = placed.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return placed.join(sizes, "group_id").select("geozone_id", "user_id", "group_id", "group_size")

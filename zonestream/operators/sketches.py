@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonestream.functions.timefmt import utc_hour
+from zonestream.session import run_dir
+from zonestream.sources.sinks import computed_once
 
 
 def approx_devices_per_zone(hits: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -36,8 +38,9 @@ def heavy_hitter_zones(hits: DataFrame, share: float = 0.01) -> DataFrame:
     """Zones holding at least ``share`` of all hits, with their hit counts.
 
     Counts are combined per zone in each task before the shuffle; the total
-    is one number computed from the same per-zone table.
+    is one number computed from the same per-zone table, which is written once.
     """
-    per_zone = hits.groupBy("geozone_id").agg(F.count(F.lit(1)).alias("hits_est"))
+    per_zone = computed_once(hits.groupBy("geozone_id").agg(F.count(F.lit(1)).alias("hits_est")),
+                             run_dir(hits.sparkSession, "zone_hits"))
     total = per_zone.agg(F.sum("hits_est")).first()[0] or 0
     return per_zone.where(F.col("hits_est") >= F.lit(total * share)).select("geozone_id", "hits_est")

@@ -72,6 +72,11 @@ def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.recent_alerts(C.ok_alerts(_parsed(spark, data_dir)))
 
 
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long alerts took from the device's own time to their channel, by hour."""
+    return D.alert_latency(C.ok_alerts(_parsed(spark, data_dir)))
+
+
 def event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.event_labels(C.ok_alerts(_parsed(spark, data_dir)))
 
@@ -275,6 +280,20 @@ select user_id, cast(rank as int) as rank, seq, device_id, geozone_name, receive
   select *, row_number() over (partition by user_id order by received_at desc, seq desc) as rank from alerts)
 where rank <= 30"""
 
+ALERT_LATENCY_SQL = "with " + EVENTS_PARSED_CTE + """,
+latencies as (
+  select make_timestamp(epoch_us(received_at) // 3600000000 * 3600000000) as hour,
+         epoch_us(received_at) - epoch_us(ts) as us from alerts
+),
+ranked as (
+  select *, row_number() over (partition by hour order by us) as place, count(*) over (partition by hour) as n
+  from latencies
+)
+select hour, count(*) as alerts, min(us) as min_us, min(us) filter (place * 100 >= n * 50) as p50_us,
+       min(us) filter (place * 100 >= n * 95) as p95_us, min(us) filter (place * 100 >= n * 99) as p99_us,
+       max(us) as max_us
+from ranked group by hour"""
+
 RESOLVE_USER_SQL = """
 select seq, socket_id, coalesce(nullif(query_user_id, ''), nullif(header_user_id, '')) as user_id,
        coalesce(nullif(query_user_id, ''), nullif(header_user_id, '')) is null as rejected

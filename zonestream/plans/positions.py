@@ -130,6 +130,11 @@ def zone_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.zone_dwell_time(*_fresh_and_hits(spark, data_dir, "zone_dwell_time"))
 
 
+def zone_dwell_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily presence: hits and seconds of each device in each zone, by UTC day."""
+    return E.zone_dwell_by_day(*_fresh_and_hits(spark, data_dir, "zone_dwell_by_day"))
+
+
 def approx_devices_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_devices_per_zone(_hits(spark, data_dir))
 
