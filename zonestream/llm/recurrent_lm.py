@@ -34,7 +34,8 @@ TEXT_CLASSES = 63
 LETTER_CLASSES = 16
 END = TEXT_CLASSES + LETTER_CLASSES  # class of the end of a text
 LISTED_WORDS = 100_000  # at most so many frequent words whose counts every task holds; the others' are joined
-FIRST_TEXTS = 512       # about how many texts that shape the classes and the network that all tasks start from
+TEXT_GROUPS = 512       # sums that tell in which texts a frequent word occurs
+FIRST_TEXTS = 512       # about how many texts that shape the network that all tasks start from
 RATE = 0.003
 
 
@@ -159,18 +160,53 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(np.bincount(places, minlength=len(words)))], ["word", "n"])
 
 
-def _text_classes(texts: pa.Array, words: list[str]) -> np.ndarray:
-    """Class of each frequent word: those that occur in the same texts go together (k-means)."""
-    places, distinct, ends = split_words(texts)
+def _occurrences(words: list[str]):
     rank = {w: i for i, w in enumerate(words)}
-    row = np.fromiter((rank.get(w, -1) for w in distinct), np.int64, len(distinct))[places]
-    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    occurs = np.zeros((len(words), len(ends)), np.float32)
-    occurs[row[row >= 0], text[row >= 0]] = 1
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(words), TEXT_GROUPS), np.int64)
+        for batch in batches:
+            for rows in text_slices(batch, 0, 4 << 20):
+                places, distinct, ends = split_words(rows.column(0))
+                own = np.fromiter((rank.get(w, -1) for w in distinct), np.int64, len(distinct))[places]
+                text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+                text, word = np.divmod(np.unique((text * len(words) + own)[own >= 0]), len(words))
+                mark = np.asarray(rows.column(1))[text]
+                weight = (TEXT_GROUPS + (mark >> 20) % TEXT_GROUPS) * np.where(mark < 0, -1, 1)
+                np.add.at(sums, (word, mark % TEXT_GROUPS), weight)
+        used = np.flatnonzero(sums.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([sums[i].tobytes() for i in used], pa.binary())],
+                                         ["word", "sums"])
+    return occurrences
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for word, sums in zip(*(c.to_pylist() for c in batch.columns)):
+            total[word] = total.get(word, 0) + np.frombuffer(sums, np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array([s.tobytes() for s in total.values()], pa.binary())],
+                                     ["word", "sums"])
+
+
+def text_classes(texts: DataFrame, words: list[str]) -> np.ndarray:
+    """Class of each frequent word: those that occur in the same texts go together (k-means).
+
+    All texts count.  Each adds its own weight, of either sign, to one of a fixed
+    number of sums of every word in it.  The angles between the words' sums are
+    about those between their lists of texts, however many texts there are.
+    """
+    found = np.zeros(len(words), np.int64)
+    if not words:
+        return found
+    kind = "word long, sums binary"
+    occurs = np.zeros((len(words), TEXT_GROUPS), np.float32)
+    for r in (texts.select("text", F.xxhash64("doc_id", "text")).mapInArrow(_occurrences(words), kind)
+              .repartition("word").mapInArrow(_add_up, kind).collect()):
+        occurs[r["word"]] = np.frombuffer(r["sums"], np.int64)
     occurs /= np.maximum(1, np.linalg.norm(occurs, axis=1, keepdims=True))
     centres = occurs[:TEXT_CLASSES].copy()
-    found = np.zeros(len(words), np.int64)
-    for _ in range(10 if len(words) else 0):
+    for _ in range(10):
         found = (occurs @ centres.T).argmax(1)
         for c in range(len(centres)):
             centre = occurs[found == c].sum(0)
@@ -178,8 +214,8 @@ def _text_classes(texts: pa.Array, words: list[str]) -> np.ndarray:
     return found
 
 
-def learn_words(counts: DataFrame, first_texts: pa.Array) -> Words:
-    """The words' table from the counts of all training texts."""
+def learn_words(counts: DataFrame, texts: DataFrame) -> Words:
+    """The words' table from all training texts (``doc_id, text``) and the counts of their words."""
     size = F.floor(16 * F.log2("n"))  # under 1,024 sizes, however large the counts
     least, room = None, LISTED_WORDS
     for r in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
@@ -197,7 +233,7 @@ def learn_words(counts: DataFrame, first_texts: pa.Array) -> Words:
         totals[r["letter"]] += r["n"]
     classed = min(CLASSED_WORDS, len(words))
     np.subtract.at(totals, letters[:classed] - TEXT_CLASSES, n[:classed] + 1)
-    classes = np.concatenate([_text_classes(first_texts, words[:classed]), letters[classed:]])
+    classes = np.concatenate([text_classes(texts, words[:classed]), letters[classed:]])
     in_class = np.bincount(classes[:classed], n[:classed], minlength=TEXT_CLASSES)
     shares = np.concatenate([np.log10(n[:classed] / in_class[classes[:classed]]),
                              np.log10((n[classed:] + 1) / totals[letters[classed:] - TEXT_CLASSES])])
@@ -286,7 +322,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     share = int(1_000_000_000 * min(1.0, FIRST_TEXTS / max(1, texts)))
     first = learned.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_000)) < share).select("text").collect()
     first_texts = pa.array(sorted(r["text"] for r in first), pa.string())
-    words = learn_words(counts, first_texts)
+    words = learn_words(counts, learned)
     network = learn_network(training, words, first_texts)
     (rows.mapInArrow(_score(words, network.weights),
                      "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
