@@ -44,14 +44,27 @@ def common_words(docs: DataFrame, text_col: str = "text") -> list[str]:
     return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()]
 
 
+def places(text: Column, pattern: Column) -> Column:
+    """``start`` and ``value`` of every match of a pattern in a text, as an array."""
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
+                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    none = F.struct(F.lit(0).alias("upto"), F.array().cast("array<struct<start: int, value: string>>").alias("found"))
+    return F.aggregate(
+        F.filter(parts, lambda part: part["value"].isNotNull()), none,
+        lambda done, part: F.struct(
+            (done["upto"] + part["gap"] + F.length(part["value"])).alias("upto"),
+            F.concat(done["found"], F.array(F.struct((done["upto"] + part["gap"]).alias("start"), part["value"].alias("value"))))
+            .alias("found")),
+        lambda done: done["found"])
+
+
 def candidates(docs: DataFrame, words: list[str], id_col: str = "doc_id", text_col: str = "text",
                path_col: str = "source") -> DataFrame:
-    """Each distinct candidate of each text with its place and features."""
-    found = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(path_col).alias("path"),
+    """Each place of each candidate in each text, with the features of that place."""
+    found = (docs.filter(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(path_col).alias("path"),
                          row_key(id_col, text_col).alias("row"),
-                         F.array_distinct(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0))).alias("values"))
-             .select("*", F.explode("values").alias("value"))
-             .withColumn("start", F.instr("text", F.col("value")) - 1))
+                         F.explode(places(F.col(text_col), F.lit(CANDIDATE))).alias("place"))
+             .select("*", "place.*"))
     before = F.expr(f"substring(text, greatest(1, start + 1 - {NEAR}), least(start, {NEAR}))")
     after = F.expr(f"substring(text, start + 1 + length(value), {NEAR})")
     kinds = F.translate("value", ascii_uppercase + ascii_lowercase + digits, "A" * 26 + "a" * 26 + "0" * 10)
@@ -68,6 +81,12 @@ def candidates(docs: DataFrame, words: list[str], id_col: str = "doc_id", text_c
         near.rlike(OTHER_WORDS).cast("double").alias("other_near"))
 
 
+def any_of(values: Column) -> Column:
+    """A pattern that matches each of the values, the longer of two that start alike."""
+    return F.array_join(F.transform(F.sort_array(values, asc=False), lambda value: F.concat(
+        F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))), "|")
+
+
 def settled_label() -> Column:
     """1 for issued forms and assignments to a secret's name, 0 for plain numbers and mere words, else null."""
     return (F.when(F.col("value").rlike(ISSUED) | F.col("before").rlike(ASSIGNED), 1.0)
@@ -92,8 +111,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     """``doc_id, row, value, start, length, score`` of every secret, scored 0.5 to 1.
 
     ``labelled`` holds findings as :func:`candidates` gives them, with a ``label``.
-    A value that repeats in a text is listed once, at its first place.  Null and
-    empty texts hold none.  Where the labels are all alike, they decide, and what
+    A value that is judged a secret at one place is one at all its places in the
+    text, each of which is listed.  Null and empty texts hold none.  Where the labels are all alike, they decide, and what
     has none counts as a secret.
     """
     path = run_dir(docs.sparkSession, "secrets")
@@ -105,16 +124,22 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
         scored = found.withColumn("score", F.coalesce("label", F.lit(1.0)))
     else:
         scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
-    return (scored.filter("score >= 0.5")
-            .select("doc_id", "row", "value", "start", F.col("length").cast("int").alias("length"), "score"))
+    values = (scored.filter("score >= 0.5").groupBy("row", "value").agg(F.max("score").alias("score"))
+              .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "score"))).alias("scores")))
+    return (docs.filter(F.col(text_col).rlike(CANDIDATE))
+            .select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
+            .join(values, "row")
+            .select("doc_id", "row", "scores", F.explode(places(F.col("text"), any_of(F.map_keys("scores")))).alias("place"))
+            .select("doc_id", "row", "place.value", "place.start", F.length("place.value").alias("length"),
+                    F.col("scores")[F.col("place.value")].alias("score")))
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The same rows with ``[secret]`` in place of every secret found in them."""
     may = F.coalesce(F.col(text_col).rlike(CANDIDATE), F.lit(False))
-    values = secrets.groupBy("row").agg(F.sort_array(F.collect_set("value"), asc=False).alias("secret_values"))
-    masked = F.aggregate(F.coalesce("secret_values", F.array().cast("array<string>")), F.col(text_col),
-                         lambda text, value: F.replace(text, value, F.lit("[secret]")))
+    values = secrets.groupBy("row").agg(F.collect_set("value").alias("secret_values"))
+    masked = F.when(F.col("secret_values").isNull(), F.col(text_col)).otherwise(
+        F.regexp_replace(text_col, any_of(F.col("secret_values")), F.lit("[secret]")))
     held = (docs.filter(may).withColumn("secret_row", row_key(id_col, text_col))
             .join(values.withColumnRenamed("row", "secret_row"), "secret_row", "left")
             .withColumn(text_col, masked).select(docs.columns))
