@@ -45,7 +45,7 @@ def text_vectors(texts: pa.Array) -> np.ndarray:
     coded = pa.array(np.where(letter, codes, 0)).dictionary_encode()
     alphabet, place = np.asarray(coded.dictionary), np.asarray(coded.indices).astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), np.asarray(pc.utf8_length(small)) + 2)[:len(codes) - 2]
-    whole = letter[1:-1] & (letter[:-2] | letter[2:])  # a sequence may start or end a word
+    whole = letter[1:-1]  # a sequence may start or end a word, or be a letter alone
     n = len(alphabet)
     grams = pa.array(((place[:-2] * n + place[1:-1]) * n + place[2:])[whole]).dictionary_encode()
     owner, gram = owner[whole], np.asarray(grams.indices)
