@@ -1,6 +1,7 @@
 """Secrets in texts: candidate strings, and a random forest that drops false positives.
 
-Long runs of key characters with a digit are candidates.  A forest over their
+Candidates are issued forms of keys, whatever is assigned to a secret's name, and
+long runs of key characters with a digit.  A forest over their
 length, the changes between kinds of characters, the part that dictionary words
 cover, the path and the neighbouring words tells secrets from identifiers and
 checksums.  It learns from labelled findings; where there are none, findings that
@@ -20,10 +21,21 @@ from pyspark.sql import functions as F
 
 from zonestream.session import run_dir
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
-# Forms that only issued keys have.
-ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|AIza[0-9A-Za-z_-]{35}|xox[abpr]-[0-9A-Za-z-]+|[sr]k_live_\w+)$"
-ASSIGNED = r"(?i)(token|secret|passw(or)?d|api.?key|access.?key|credential)[\"']?\s*[:=]\s*[\"']?$"
+ISSUED_FORMS = (r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|AIza[0-9A-Za-z_-]{35}|xox[abpr]-[0-9A-Za-z-]+"
+                r"|[sr]k_live_\w+)")  # forms that only issued keys have
+ISSUED = f"^{ISSUED_FORMS}$"
+NAME = r"(?i:token|secret|passw(?:or)?d|api.?key|access.?key|credential)"
+GIVES = r"[\"']?\s*+[:=]{1,3}+>?\s*+"
+ASSIGNED = NAME + GIVES + r"[\"'`]?$"
+# A quoted value ends with its quote, any other before white space, closing marks or the next assignment.
+VALUE = (r"(?:\"(?!\")[^\r\n]+?(?=(?<!(?<!\\)\\)\")|'(?!')[^\r\n]+?(?=(?<!(?<!\\)\\)')"
+         r"|[\"'`]?[^\s\"'`]\S*?(?=[&,;][\"']?\w+[\"']?[=:]|[\"'`,;.)}\]>]*+(?:\s|\z)))")
+# Long runs of key characters with a digit, unless they are the name in an assignment.
+RUN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+       rf"(?!(?<={NAME}){GIVES})")
+CANDIDATE = f"{NAME}{GIVES}{VALUE}|(?<![A-Za-z0-9]){ISSUED_FORMS}(?![A-Za-z0-9])|{RUN}"
+PLAIN_WORD = r"^[A-Za-z]+[.,;!?]?$"  # after a colon and a space it may be prose
+NO_VALUE = r"(?i)^(null|none|nil|true|false|undefined|<.*>|\$?\{.*\}?)$"
 SECRET_WORDS = r"(?i)(token|secret|passw|key|credential|auth|private|login)"
 OTHER_WORDS = r"(?i)(sha|md5|hash|commit|digest|checksum|uuid|card|phone|order|serial|version)"
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc|vendor|lock)"
@@ -64,8 +76,12 @@ def candidates(docs: DataFrame, words: list[str], id_col: str = "doc_id", text_c
     found = (docs.filter(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(path_col).alias("path"),
                          row_key(id_col, text_col).alias("row"),
                          F.explode(places(F.col(text_col), F.lit(CANDIDATE))).alias("place"))
-             .select("*", "place.*"))
-    before = F.expr(f"substring(text, greatest(1, start + 1 - {NEAR}), least(start, {NEAR}))")
+             .select("*", "place.*")
+             .withColumn("name", F.regexp_extract("value", f"^{NAME}{GIVES}[\"'`]?", 0))
+             .withColumn("start", F.col("start") + F.length("name"))
+             .withColumn("value", F.expr("substring(value, length(name) + 1)")))
+    near = f"greatest({NEAR}, length(name))"
+    before = F.expr(f"substring(text, greatest(1, start + 1 - {near}), least(start, {near}))")
     after = F.expr(f"substring(text, start + 1 + length(value), {NEAR})")
     kinds = F.translate("value", ascii_uppercase + ascii_lowercase + digits, "A" * 26 + "a" * 26 + "0" * 10)
     length = F.length("value")
@@ -82,14 +98,29 @@ def candidates(docs: DataFrame, words: list[str], id_col: str = "doc_id", text_c
 
 
 def any_of(values: Column) -> Column:
-    """A pattern that matches each of the values, the longer of two that start alike."""
-    return F.array_join(F.transform(F.sort_array(values, asc=False), lambda value: F.concat(
-        F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))), "|")
+    """A pattern that matches each of the values, the longer of two that start alike.
+
+    Values of under 16 characters may be parts of common words, so they match only as whole words.
+    """
+    def one(value: Column) -> Column:
+        exact = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        whole = F.concat(F.lit("(?<![A-Za-z0-9])"), exact, F.lit("(?![A-Za-z0-9])"))
+        return F.when(F.length(value) < 16, whole).otherwise(exact)
+
+    return F.array_join(F.transform(F.sort_array(values, asc=False), one), "|")
 
 
 def settled_label() -> Column:
-    """1 for issued forms and assignments to a secret's name, 0 for plain numbers and mere words, else null."""
-    return (F.when(F.col("value").rlike(ISSUED) | F.col("before").rlike(ASSIGNED), 1.0)
+    """1 for issued forms and assignments to a secret's name, 0 for plain numbers and mere words, else null.
+
+    A word after a name, a colon and a space may be prose and has no label.
+    """
+    prose = F.col("before").rlike(r":\s+$") & F.col("value").rlike(PLAIN_WORD)
+    assigned = F.col("before").rlike(ASSIGNED)
+    return (F.when(F.col("value").rlike(ISSUED), 1.0)
+            .when(assigned & F.col("value").rlike(NO_VALUE), 0.0)
+            .when(assigned & prose, F.lit(None))
+            .when(assigned, 1.0)
             .when((F.col("digit_share") == 1) | (F.col("word_share") > 0.6), 0.0))
 
 
@@ -124,6 +155,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
         scored = found.withColumn("score", F.coalesce("label", F.lit(1.0)))
     else:
         scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
+        if labelled is None:  # what form or assignment settles needs no guess
+            scored = scored.withColumn("score", F.when(F.col("label") == 1, 1.0).otherwise(F.col("score")))
     values = (scored.filter("score >= 0.5").groupBy("row", "value").agg(F.max("score").alias("score"))
               .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "score"))).alias("scores")))
     return (docs.filter(F.col(text_col).rlike(CANDIDATE))
