@@ -1,5 +1,6 @@
 """Personal data against plain searches with regular expressions.  All addresses and numbers are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -51,3 +52,12 @@ def test_column_on_odd_rows(spark):
     got = texts.select("*", P.personal_data(F.col("text")).alias("p")).collect()
     assert [[tuple(s) for s in r["p"]] for r in got] == [[], [], [("email", 2, 7)], [("email", 2, 7)]]
     assert texts.filter("false").select(P.personal_data(F.col("text"))).count() == 0
+
+
+def test_document_report(spark, tmp_path):
+    spark.createDataFrame([(1, "a@b.c and +1 (555) 123-4567, account 1234567"), (2, None)], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in P.document_personal_data(spark, str(tmp_path)).collect()}
+    assert [got[1][c] for c in ("n_email", "n_ip", "n_card", "n_phone", "spans")] == [1, 0, 0, 1, "email:0:5,phone:10:27,account:37:44"]
+    assert got[1]["base_sha256"] == hashlib.sha256(b"email:0:5,phone:10:27").hexdigest()
+    assert got[2]["spans"] == "" and got[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()

@@ -179,10 +179,12 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = docs.select("doc_id", personal_data(F.col("text")).alias("found"))
 
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
     def text(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    plain = F.filter("found", lambda s: s["kind"].isin(*PLAIN))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in PLAIN]
-    return found.select("doc_id", *counts, F.sha2(text(plain), 256).alias("base_sha256"), text(F.col("found")).alias("spans"))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN]
+    return found.select("doc_id", *counts, F.sha2(text(of(*PLAIN)), 256).alias("base_sha256"),
+                        text(F.col("found")).alias("spans"))
