@@ -28,7 +28,7 @@ from zonestream.llm.segments import text_slices
 from zonestream.llm.tiles import against_all
 from zonestream.session import run_dir
 
-BLOCK_BYTES = 8 << 20   # text in a block of documents
+BLOCK_BYTES = 4 << 20   # text in a block of documents
 BUCKET = 1024           # documents in a bucket
 PART_TERMS = 1 << 16    # terms in a part of the queries
 PART_ITEMS = 2048       # queries in a part
@@ -36,7 +36,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A-Z to lower case, other ASCII but letters and digits to a space, bytes of other characters as they are.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 BLOCK = ("docs array<long>, lengths array<long>, terms array<string>, holders array<long>, "
-         "rows array<int>, places array<int>, counts array<long>")
+         "held array<int>, places array<int>, counts array<int>")  # distinct terms of each document, then which and how often
 
 
 def split_terms(texts: pa.Array) -> pa.ListArray:
@@ -64,11 +64,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             width = len(terms) + 1
             held, counts = np.unique(owner * width + places, return_counts=True)
             rows, places = np.divmod(held, width)
+            held = np.bincount(rows, minlength=len(docs))
             yield pa.RecordBatch.from_arrays(
                 [one(docs.column(0), pa.int64()), one(np.bincount(owner, minlength=len(docs)), pa.int64()),
                  one(terms, pa.string()), one(np.bincount(places, minlength=len(terms)), pa.int64()),
-                 one(rows.astype(np.int32), pa.int32()), one(places.astype(np.int32), pa.int32()), one(counts, pa.int64())],
-                ["docs", "lengths", "terms", "holders", "rows", "places", "counts"])
+                 *(one(x.astype(np.int32), pa.int32()) for x in (held, places, counts))],
+                ["docs", "lengths", "terms", "holders", "held", "places", "counts"])
 
 
 class Items:
@@ -161,11 +162,11 @@ def _search(k: int, documents: int, occurrences: int, bucket: int):
                 part = tile["part"].as_py()
                 items = parts.get(part) or parts.setdefault(part, Items(tile["items"].values, k))
                 place = np.asarray(pc.fill_null(pc.index_in(tile["terms"].values, value_set=items.terms), -1))
-                docs, lengths, rows, places, counts = (tile[c].values for c in ("docs", "lengths", "rows", "places", "counts"))
+                docs, lengths, held, places, counts = (tile[c].values for c in ("docs", "lengths", "held", "places", "counts"))
                 smoothing = 50 + 50 * np.asarray(lengths) * documents // max(1, occurrences)
-                places, rows = place[np.asarray(places)], np.asarray(rows)
+                places, rows = place[np.asarray(places)], np.repeat(np.arange(len(docs)), np.asarray(held))
                 known = (places >= 0) & np.asarray(docs.is_valid())[rows]
-                Impacts(np.asarray(docs.fill_null(0)), smoothing, rows[known], places[known], np.asarray(counts)[known],
+                Impacts(np.asarray(docs.fill_null(0)), smoothing, rows[known], places[known], np.asarray(counts)[known].astype(np.int64),
                         len(items.terms), bucket).search(items)
         for items in parts.values():
             count = [len(scores) for scores, _ in items.best]
