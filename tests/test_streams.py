@@ -2,17 +2,22 @@
 after the first one and restarted on the same checkpoint, and the final output
 must equal the batch query over the whole table."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import norm_rows
+from zonestream.operators.zonemerge import stored_outcomes, stored_versions, stored_zones
 from zonestream.plans import delivery, positions, zones
-from zonestream.sources.tables import read_table_stream
+from zonestream.sources.hourly import land, read_hours
+from zonestream.sources.tables import read_table, read_table_stream
 from zonestream.streaming import delivery as SD
 from zonestream.streaming import positions as SP
 from zonestream.streaming import zones as SZ
+from zonestream.streaming.runner import run_every
 
 
 def land_in_parts(src: str, folder: str, order_col: str, parts: int = 3, repeat_rows: int = 50):
@@ -103,27 +108,111 @@ def test_latest_positions_restart(spark, sf001, tmp_path):
     assert _rows(got, cols) == _rows(positions.latest_positions(spark, sf001), cols)
 
 
-def test_throttle_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("order", [1, -1])
+def test_throttle_restart(spark, sf0001, tmp_path, order):
+    """Files in order of arrival, and the newest first."""
     landing = str(tmp_path / "landing")
-    files = land_in_parts(f"{sf001}/channel_events.parquet", landing, "seq", repeat_rows=0)
+    files = land_in_parts(f"{sf0001}/channel_events.parquet", landing, "seq", repeat_rows=0)[::order]
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _run_in_two_steps(files, landing, lambda: SD.throttle(
         read_table_stream(spark, landing, "channel_events", landing=True), out, ck))
     cols = ["seq", "device_id", "received_at"]
-    got = spark.read.parquet(f"{out}/sent").select(*cols)
-    assert _rows(got, cols) == _rows(delivery.throttle_locations(spark, sf001), cols)
-
-
-def test_zone_log_restart(spark, sf001, tmp_path):
+    got = read_hours(spark, f"{out}/sent", "seq long, device_id string, received_at timestamp")
+    assert _rows(got, cols) == _rows(delivery.throttle_locations(spark, sf0001), cols)
+
+
+def test_late_event_changes_what_is_sent_hours_later(spark, tmp_path):
+    """A burst that runs over two full hours is thinned anew from its start once its first event arrives."""
+    step, start = 150_000, 3_600_000_000 * 500_000 - 60_000
+    times = [start + i * step for i in range(2 * 3_600_000_000 // step + 3)]
+    events = spark.createDataFrame([(i, "location", "d", None, t) for i, t in enumerate(times)],
+                                   "seq long, type string, device_id string, user_id string, us long").select(
+        "seq", "type", "device_id", "user_id", F.timestamp_micros("us").alias("received_at"))
+    out = str(tmp_path)
+    for batch_id, part in enumerate(["seq > 0", "seq = 0"]):
+        hours = land(events.where(part), f"{out}/events", batch_id)
+        SD.thin_hours(spark, out, SD.EVENTS, hours, batch_id, 200)
+    got = {r["seq"] for r in read_hours(spark, f"{out}/sent", "seq long").collect()}
+    assert got == set(range(0, len(times), 2))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_zone_log_restart(spark, sf001, tmp_path, order):
     landing = str(tmp_path / "landing")
-    files = land_in_parts(f"{sf001}/zone_commands.parquet", landing, "seq", repeat_rows=0)
+    files = land_in_parts(f"{sf001}/zone_commands.parquet", landing, "seq", repeat_rows=0)[::order]
     table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
     _run_in_two_steps(files, landing, lambda: SZ.zone_log(
         read_table_stream(spark, landing, "zone_commands", landing=True), table, ck))
-    from zonestream.operators.zonemerge import stored_zones
+    for got, want in ((stored_zones(spark, table), zones.zones_current(spark, sf001)),
+                      (stored_outcomes(spark, table), zones.zone_command_status(spark, sf001)),
+                      (stored_versions(spark, table), zones.zone_versions(spark, sf001))):
+        assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_either_stream_may_come_first(spark, sf0001, tmp_path):
+    """All events land before the first row of the session log, and of each the newest half first."""
+    folders = {name: str(tmp_path / name) for name in ("channel_events", "session_log")}
+    files = {name: land_in_parts(f"{sf0001}/{name}.parquet", folder, "seq", 2, 0)[::-1] for name, folder in folders.items()}
+    for folder in folders.values():
+        os.makedirs(folder)
+    out = str(tmp_path / "out")
+    for name in folders:
+        for path, rows in files[name]:
+            pq.write_table(rows, path)
+            streams = [read_table_stream(spark, folders[n], n, landing=True) for n in folders]
+            SD.deliver(*streams, f"{out}/deliver", f"{out}/deliver-ck")
+            SD.route_alerts(*streams, f"{out}/route", f"{out}/route-ck")
+    want = delivery.deliver_events(spark, sf0001)
+    got = read_hours(spark, f"{out}/deliver/deliveries", "seq long, type string, device_id string, user_id string, recipients long")
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    want = delivery.route_alerts(spark, sf0001)
+    got = read_hours(spark, f"{out}/route/routed", "seq long, user_id string, socket_id string")
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_continuous_run_stops_and_resumes(spark, sf0001, tmp_path):
+    """The job goes on while files keep landing, ends when asked to, and a later run takes up where it was."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    files = land_in_parts(f"{sf0001}/device_positions.parquet", landing, "received_at")[::-1]
+    pq.write_table(files[0][1], files[0][0])
+    versions = SZ.versions_from_log(lambda: read_table_stream(spark, sf0001, "zone_commands"), f"{out}/zones", f"{out}/zones-ck")
+
+    def run(batches: int) -> None:
+        def stopped() -> bool:
+            done = len(list((tmp_path / "ck" / "commits").glob("[0-9]*"))) if (tmp_path / "ck").exists() else 0
+            if done == 1 and not os.path.exists(files[1][0]):
+                pq.write_table(files[1][1], files[1][0])  # lands while the job runs
+            return done >= batches
+
+        SP.positions_to_alerts(read_table_stream(spark, landing, "device_positions", landing=True), versions, out,
+                               str(tmp_path / "ck"), run=run_every("1 second", stopped, 0.2))
+
+    run(2)
+    pq.write_table(files[2][1], files[2][0])
+    run(3)
+    want = positions.positions_to_alerts(spark, sf0001)
+    assert _rows(spark.read.parquet(f"{out}/alerts"), want.columns) == _rows(want, want.columns)
+    assert spark.read.parquet(f"{out}/locations").count() == positions.drop_stale(spark, sf0001).count()
+
+
+def test_live_tracking_equals_plain_restatement(spark, sf0001):
+    from zonestream.plans import ingest, streams
 
-    cols = ["geozone_id", "user_id", "name", "latitude", "longitude", "radius_meters", "created_at", "updated_at"]
-    assert _rows(stored_zones(spark, table), cols) == _rows(zones.zones_current(spark, sf001), cols)
+    arrived = {r["message_id"]: r["received_at"] for r in read_table(spark, sf0001, "ingest_messages").collect()}
+    sessions = delivery.session_intervals(spark, sf0001).collect()
+    events = [r.asDict() | {"at": arrived[r["message_id"]]} for r in ingest.ingest_to_events(spark, sf0001).collect()]
+    last, want = {}, []
+    for e in sorted(events, key=lambda e: (e["at"], e["message_id"], e["pos"])):
+        if e["type"] == "location":
+            if e["device_id"] in last and e["at"] - last[e["device_id"]] < dt.timedelta(milliseconds=200):
+                continue
+            last[e["device_id"]] = e["at"]
+        e["recipients"] = sum(s["connected_at"] <= e["at"] and (s["closed_at"] is None or e["at"] < s["closed_at"])
+                              and e["user_id"] in (None, s["user_id"]) for s in sessions)
+        want.append(e)
+    got = streams.stream_live_tracking(spark, sf0001)
+    assert _rows(got, got.columns) == norm_rows(want, got.columns)
 
 
 @pytest.mark.parametrize("query", ["stream_active_sessions", "stream_route_alerts", "stream_deliver_events",

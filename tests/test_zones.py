@@ -140,3 +140,30 @@ def test_merge_is_idempotent(spark, sf001, tmp_path):
     twice = merge_slice(spark, table, commands.where(F.col("at") >= cut)).collect()
     cols = ["geozone_id", "user_id", "name", "updated_at"]
     assert norm_rows([r.asDict() for r in once], cols) == norm_rows([r.asDict() for r in twice], cols)
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_stopped_merge_keeps_outcomes(spark, sf0001, tmp_path, monkeypatch, writes):
+    """A merge that ends between two of its writes is made good by merging the same slice again."""
+    from zonestream.operators import zonemerge
+    from zonestream.sources import sinks
+    from zonestream.sources.tables import read_table
+
+    commands, table, left = read_table(spark, sf0001, "zone_commands"), str(tmp_path / "zones"), [writes]
+
+    def stop(*args):
+        left[0] -= 1
+        if left[0] < 0:
+            raise InterruptedError
+        write_table(*args)
+
+    zonemerge.merge_slice(spark, table, commands.where("seq % 2 = 0"))
+    with monkeypatch.context() as m:
+        write_table = sinks.write_table
+        m.setattr(sinks, "write_table", stop)
+        m.setattr(zonemerge, "write_table", stop)
+        with pytest.raises(InterruptedError):
+            zonemerge.merge_slice(spark, table, commands.where("seq % 2 = 1"))
+    merged = zonemerge.merge_slice(spark, table, commands.where("seq % 2 = 1"))
+    for got, want in ((merged, Q.zones_current(spark, sf0001)), (zonemerge.stored_outcomes(spark, table), Q.zone_command_status(spark, sf0001))):
+        assert norm_rows([r.asDict() for r in got.collect()], want.columns) == norm_rows([r.asDict() for r in want.collect()], want.columns)

@@ -31,8 +31,6 @@ from zonestream import config
 from zonestream.functions.timefmt import utc_hour
 from zonestream.operators.sequences import with_previous
 
-ORDER = ["received_at", "seq"]
-
 # The grouped pandas function is shipped to executors by value, so the
 # executors' Python needs numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,80 +46,70 @@ def greedy_sent(t_us: np.ndarray, interval_us: int) -> np.ndarray:
     return np.asarray(sent, dtype=np.int64)
 
 
-def thin_sorted(pdf: pd.DataFrame, interval_us: int) -> pd.DataFrame:
-    """Sent rows of a frame holding whole bursts, sorted by (burst, t_us, seq)."""
-    if pdf.empty:
-        return pdf
-    keys = pdf["burst"].to_numpy()
-    t = pdf["t_us"].to_numpy(dtype=np.int64)
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    ends = np.r_[starts[1:], len(pdf)]
-    keep = np.zeros(len(pdf), dtype=bool)
-    single = (ends - starts) == 1
-    keep[starts[single]] = True
-    for lo, hi in zip(starts[~single], ends[~single]):
-        keep[lo + greedy_sent(t[lo:hi], interval_us)] = True
-    return pdf[keep]
-
-
-def _thin_partitions(interval_us: int):
-    """mapInPandas body: Arrow batches may split a burst, so the rows of the
-    last burst of a batch are held back and prepended to the next batch."""
+def _thin_partitions(interval_us: int, columns: list[str]):
+    """Sent rows of sorted partitions.  An Arrow batch may end inside a burst; the
+    burst's last sent time is then all that the next batch needs to know."""
     def run(batches):
-        carry = None
+        open_burst, last_sent = None, 0
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf["burst"].iloc[-1]
-            tail = (pdf["burst"] == last).to_numpy()
-            carry = pdf[tail]
-            done = pdf[~tail]
-            if not done.empty:
-                yield thin_sorted(done, interval_us)[["seq", "device_id", "received_at"]]
-        if carry is not None and not carry.empty:
-            yield thin_sorted(carry, interval_us)[["seq", "device_id", "received_at"]]
+            keys, t = pdf["burst"].to_numpy(), pdf["t_us"].to_numpy(dtype=np.int64)
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            ends = np.r_[starts[1:], len(pdf)]
+            keep = np.zeros(len(pdf), dtype=bool)
+            keep[starts] = True  # the first event of a burst is sent
+            if keys[0] == open_burst:
+                keep[0] = False
+                starts[0] = np.searchsorted(t[:ends[0]], last_sent + interval_us)
+                keep[starts[0]:ends[0]][:1] = True
+            longer = ends - starts > 1
+            for lo, hi in zip(starts[longer], ends[longer]):
+                keep[lo + greedy_sent(t[lo:hi], interval_us)] = True
+            own = np.flatnonzero(keep[starts[-1]:]) if starts[-1] < len(pdf) else []
+            last_sent = int(t[starts[-1] + own[-1]]) if len(own) else last_sent
+            open_burst = keys[-1]
+            yield pdf.loc[keep, columns]
     return run
 
 
-def with_bursts(events: DataFrame, interval_ms: int) -> DataFrame:
-    """Adds ``burst`` (the seq of the burst's first event) to (seq, device_id, received_at)."""
-    interval_us = interval_ms * 1000
-    ev = events.select("seq", "device_id", "received_at")
-    prev = with_previous(ev, "device_id", ORDER, ["received_at"], utc_hour(F.col("received_at")))
+def with_bursts(events: DataFrame, interval_ms: int, ids: list[str]) -> DataFrame:
+    """Adds ``burst`` (the ids of the burst's first event) to (ids, device_id, received_at)."""
+    interval_us, order = interval_ms * 1000, ["received_at", *ids]
+    ev = events.select(*ids, "device_id", "received_at")
+    prev = with_previous(ev, "device_id", order, ["received_at"], utc_hour(F.col("received_at")))
     gap = F.unix_micros("received_at") - F.unix_micros("prev.received_at")
-    starts = prev.withColumn("_start", F.when(F.col("prev").isNull() | (gap >= interval_us), F.col("seq")))
+    starts = prev.withColumn("_start", F.when(F.col("prev").isNull() | (gap >= interval_us), F.struct(*ids)))
     # The burst of an event is the latest start at or before it.  Starts are
     # carried forward with the same device-and-hour split as the lag.
     d = starts.withColumn("_b", utc_hour(F.col("received_at")))
-    w = (Window.partitionBy("device_id", "_b").orderBy(*ORDER)
+    w = (Window.partitionBy("device_id", "_b").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("burst", F.last("_start", ignorenulls=True).over(w))
     last_start = (d.groupBy("device_id", "_b")
-                  .agg(F.max(F.when(F.col("_start").isNotNull(), F.struct(*ORDER, "_start")))["_start"]
+                  .agg(F.max(F.when(F.col("_start").isNotNull(), F.struct(*order, "_start")))["_start"]
                        .alias("_ls")))
     wb = Window.partitionBy("device_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_start.select("device_id", "_b", F.last("_ls", ignorenulls=True).over(wb).alias("_carry"))
     return (d.join(carry, ["device_id", "_b"], "left")
             .withColumn("burst", F.coalesce("burst", "_carry"))
-            .select("seq", "device_id", "received_at", "burst"))
+            .select(*ids, "device_id", "received_at", "burst"))
 
 
-def throttle_locations(events: DataFrame, interval_ms: int = config.THROTTLE_INTERVAL_MS) -> DataFrame:
-    """Sent location events ``(seq, device_id, received_at)``."""
+def throttle_locations(events: DataFrame, interval_ms: int = config.THROTTLE_INTERVAL_MS,
+                       ids: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Sent location events ``(ids, device_id, received_at)``.  ``ids`` name an event and order those that arrive together."""
     interval_ms = max(int(interval_ms), 0)
-    ev = events.select("seq", "device_id", "received_at")
+    ev = events.select(*ids, "device_id", "received_at")
     if interval_ms == 0:
         return ev
-    bursts = with_bursts(ev, interval_ms).withColumn("t_us", F.unix_micros("received_at"))
-    schema = "seq long, device_id string, received_at timestamp"
+    bursts = with_bursts(ev, interval_ms, list(ids)).withColumn("t_us", F.unix_micros("received_at"))
     # Bursts are hashed over all tasks (a hot device's bursts spread out) and
     # each task walks its bursts in order in one Python call per Arrow batch.
     return (bursts.repartition("device_id", "burst")
-            .sortWithinPartitions("device_id", "burst", "t_us", "seq")
+            .sortWithinPartitions("device_id", "burst", "t_us", *ids)
             .withColumn("burst", F.concat_ws("|", F.col("device_id"), F.col("burst").cast("string")))
-            .mapInPandas(_thin_partitions(interval_ms * 1000), schema))
+            .mapInPandas(_thin_partitions(interval_ms * 1000, ev.columns), ev.schema))
 
 
 def throttle_summary(events: DataFrame, sent: DataFrame) -> DataFrame:

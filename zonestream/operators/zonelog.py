@@ -18,11 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonestream import config
-from zonestream.functions.rules import ZONE_FIELDS, zone_body_reason
+from zonestream.functions.rules import zone_body_reason
 from zonestream.schemas import ZONE_COLUMNS
 
-_FIRST_SEQ = -(2 ** 62)
-
 
 def _supplied(field: str) -> Column:
     return F.coalesce(F.array_contains(F.col("fields_set"), field), F.lit(False))
@@ -40,40 +38,13 @@ def annotate_commands(commands: DataFrame) -> DataFrame:
            .when(F.col("op") == "create", F.lit(201)))
     return (commands
             .withColumn("zid", F.lower("geozone_id"))
-            .withColumn("pre_status", pre)
-            .withColumn("is_base", F.lit(False))
-            .withColumn("base_updated_at", F.lit(None).cast("timestamp")))
-
-
-def base_as_commands(current: DataFrame) -> DataFrame:
-    """Rows of an existing current-zone table as already-applied creates that
-    precede every command, so a new slice folds on top of them."""
-    return current.select(
-        F.lit(_FIRST_SEQ).cast("long").alias("seq"),
-        F.col("created_at").alias("at"),
-        F.lit("create").alias("op"),
-        "user_id",
-        "geozone_id",
-        "name",
-        "latitude",
-        "longitude",
-        F.col("radius_meters").cast("decimal(12,3)").alias("radius_meters"),
-        F.array(*[F.lit(f) for f in ZONE_FIELDS]).alias("fields_set"),
-        F.lower("geozone_id").alias("zid"),
-        F.lit(201).alias("pre_status"),
-        F.lit(True).alias("is_base"),
-        F.col("updated_at").alias("base_updated_at"),
-    )
-
-
-def fold(commands: DataFrame, base: DataFrame | None = None) -> DataFrame:
+            .withColumn("pre_status", pre))
+
+
+def fold(commands: DataFrame) -> DataFrame:
     """All commands with ``status`` and, for successful creates and updates, the
-    zone state after them (``s_*`` columns).  ``base`` is an optional current
-    zone table that the commands apply on top of.
-    """
+    zone state after them (``s_*`` columns)."""
     cmds = annotate_commands(commands)
-    if base is not None:
-        cmds = cmds.unionByName(base_as_commands(base))
     by_zone = Window.partitionBy("zid")
     created = (F.col("op") == "create") & (F.col("pre_status") == 201)
     first_create = F.min(F.when(created, F.struct("seq", F.col("user_id").alias("owner")))).over(by_zone)
@@ -114,7 +85,7 @@ def fold(commands: DataFrame, base: DataFrame | None = None) -> DataFrame:
     changed = (is_create | _supplied("latitude") | _supplied("longitude")
                | (_supplied("name") & ~F.col("name").eqNullSafe(F.col("p_name")))
                | (_supplied("radius_meters") & ~radius2.eqNullSafe(F.col("p_radius_meters"))))
-    stamp = F.when(F.col("is_base"), F.col("base_updated_at")).when(changed, F.col("at"))
+    stamp = F.when(changed, F.col("at"))
     succ = succ.select("*", F.last(stamp, ignorenulls=True).over(upto).alias("s_updated_at"),
                        (is_create | (F.size("fields_set") > 0)).alias("starts_version"))
     state_cols = [c for c in succ.columns if c not in cmds.columns]
@@ -132,12 +103,12 @@ def _state(folded: DataFrame) -> list[Column]:
 
 
 def command_status(folded: DataFrame) -> DataFrame:
-    """Outcome of every command (base rows of a merge excluded)."""
-    return folded.where(~F.col("is_base")).select("seq", "op", F.col("zid").alias("geozone_id"), "status")
+    """Outcome of every command."""
+    return folded.select("seq", "op", F.col("zid").alias("geozone_id"), "status")
 
 
 def created_zones(folded: DataFrame) -> DataFrame:
-    return folded.where((F.col("status") == 201) & ~F.col("is_base") & (F.col("seq") == F.col("create_seq"))).select(
+    return folded.where((F.col("status") == 201) & (F.col("seq") == F.col("create_seq"))).select(
         "seq", F.col("zid").alias("geozone_id"), "user_id", F.col("name"), "latitude", "longitude",
         F.col("radius_meters").cast("decimal(10,2)").alias("radius_meters"),
         F.col("at").alias("created_at"), F.col("at").alias("updated_at"))

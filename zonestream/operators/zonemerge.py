@@ -1,84 +1,59 @@
-"""Merge a slice of zone commands into a stored current-zone table.
-
-The stored table is Parquet partitioned into hash buckets of the zone id.  A
-merge folds the new commands on top of the stored state of the zones they
-touch, then rewrites only the buckets holding those zones (dynamic partition
-overwrite); every other bucket keeps its files.  A deleted zone stays in its
-bucket as a tombstone (``deleted_at`` set), so a zone removed in an earlier
-slice stays removed and a bucket never has to be dropped.  The outcome of
-every applied command is recorded next to the table; commands already
-recorded are skipped, so applying the same slice twice changes nothing.
+"""A stored zone table that slices of the command log are merged into, in any order.
+
+The store keeps the log itself, in hash buckets of the zone id, and beside it the outcome
+of every command and the versions of every zone.  A merge adds the new commands to the buckets of their zones,
+applies those buckets' commands again in ``seq`` order, and rewrites them; all other
+buckets keep their files.  So a slice that arrives late lands in its place, and since
+everything stored follows from the log alone, a merge that was stopped part way is
+made good by merging the same slice again.  Merging a slice twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonestream.operators import zonelog as Z
-from zonestream.schemas import ZONE_COLUMNS, ZONE_TABLE
+from zonestream.schemas import ZONE_COLUMNS, ZONE_COMMANDS, ZONE_TABLE
 from zonestream.session import ensure_checkpoint_dir
-from zonestream.sources.sinks import write_batch, write_table
+from zonestream.sources.sinks import merge_into_buckets, read_or_empty, write_table
 
 BUCKETS = 64
 
-STORED = T.StructType(list(ZONE_TABLE.fields) + [
-    T.StructField("deleted_at", T.TimestampType()),
-    T.StructField("bucket", T.IntegerType()),
-])
-OUTCOMES = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
-    T.StructField("geozone_id", T.StringType()), T.StructField("status", T.IntegerType()),
-    T.StructField("batch_id", T.LongType()),
-])
+OUTCOMES = "seq long, op string, geozone_id string, status int"
+VERSIONS = T.StructType([
+    *ZONE_TABLE.fields, T.StructField("version", T.IntegerType()), T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType())])
 
 
-def _bucket(col: str = "geozone_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _bucket(zone_id: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lower(zone_id)), F.lit(BUCKETS)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the table does not exist before the first merge
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def stored_outcomes(spark: SparkSession, table: str) -> DataFrame:
+    """``seq, op, geozone_id, status`` of every command merged so far."""
+    return read_or_empty(spark, f"{table}/outcomes", OUTCOMES).select("seq", "op", "geozone_id", "status")
+
+
+def stored_versions(spark: SparkSession, table: str, since=None, until=None) -> DataFrame:
+    """Zone versions of a stored table, or those in force at some time between two instants."""
+    found = read_or_empty(spark, f"{table}/versions", VERSIONS).select(*VERSIONS.fieldNames())
+    if since is not None:
+        found = found.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(since)))
+    return found if until is None else found.where(F.col("valid_from") <= F.lit(until))
 
 
 def stored_zones(spark: SparkSession, table: str) -> DataFrame:
-    """The live zones of a stored table."""
-    return _read(spark, f"{table}/zones", STORED).where(F.col("deleted_at").isNull()).select(*ZONE_COLUMNS)
+    """The live zones of a stored table: the versions that nothing has ended."""
+    return stored_versions(spark, table).where(F.col("valid_to").isNull()).select(*ZONE_COLUMNS)
 
 
 def merge_slice(spark: SparkSession, table: str, commands: DataFrame) -> DataFrame:
-    """Apply ``commands`` to the table stored under ``table``; returns its live zones."""
+    """Merge ``commands`` into the table stored under ``table``; returns its live zones."""
     ensure_checkpoint_dir(spark)
-    stored = _read(spark, f"{table}/zones", STORED)
-    applied = _read(spark, f"{table}/outcomes", OUTCOMES).select("seq")
-    new = commands.join(applied, "seq", "left_anti").checkpoint(eager=True)
-    first = new.agg(F.min("seq")).first()[0]
-    if first is None:
-        return stored_zones(spark, table)
-
-    touched = new.select(F.lower("geozone_id").alias("geozone_id")).distinct()
-    base = stored.join(touched, "geozone_id", "left_semi")
-    live_base = base.where(F.col("deleted_at").isNull()).select(*ZONE_COLUMNS)
-    # A zone deleted in an earlier slice has no base row, so commands find it absent.
-    folded = Z.fold(new, base=live_base).checkpoint(eager=True)
-    outcomes = Z.command_status(folded).checkpoint(eager=True)
-
-    alive = Z.current_zones(folded).withColumn("deleted_at", F.lit(None).cast("timestamp"))
-    deleted = (Z.deleted_zones(folded).select("geozone_id", "deleted_at")
-               .join(base.where(F.col("deleted_at").isNull()).drop("deleted_at", "bucket"), "geozone_id", "left"))
-    deleted = deleted.select(*ZONE_COLUMNS, "deleted_at")
-    changed = alive.unionByName(deleted).withColumn("bucket", _bucket())
-    buckets = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-    kept = (stored.where(F.col("bucket").isin(buckets))
-            .join(changed.select("geozone_id"), "geozone_id", "left_anti"))
-    rewrite = kept.unionByName(changed.select(*STORED.fieldNames())).checkpoint(eager=True)
-    # Zones first, outcomes last: the outcome log marks the slice as applied.
-    write_table(rewrite, f"{table}/zones", ["bucket"])
-    write_batch(outcomes, f"{table}/outcomes", first)
+    new = commands.select(*ZONE_COMMANDS.fieldNames(), _bucket(F.col("geozone_id")).alias("bucket")).checkpoint(eager=True)
+    folded = Z.fold(merge_into_buckets(f"{table}/log", new, ["seq"])).checkpoint(eager=True)
+    for name, rows in (("outcomes", Z.command_status(folded)), ("versions", Z.zone_versions(folded))):
+        write_table(rows.withColumn("bucket", _bucket(F.col("geozone_id"))), f"{table}/{name}", ["bucket"])
     return stored_zones(spark, table)

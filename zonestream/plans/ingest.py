@@ -74,10 +74,10 @@ EVENT_COLUMNS = ["message_id", "pos", "type", "device_id", "latitude", "longitud
 def events_table(elems: DataFrame, hits: DataFrame) -> DataFrame:
     """Location events of fresh elements and alert events of their hits, in one table."""
     locs = elems.where("fresh").select(
-        "message_id", "pos", F.lit("location").alias("type"), "device_id", "latitude", "longitude", "ts",
+        "message_id", "pos", F.lit("location").alias("type"), "device_id", "latitude", "longitude", "ts", "received_at",
         *[F.lit(None).cast("string").alias(c) for c in ["user_id", "geozone_id", "geozone_name"]])
     alerts = hits.select("message_id", "pos", F.lit("alert").alias("type"), "device_id", "latitude",
-                         "longitude", "ts", "user_id", "geozone_id", "geozone_name")
+                         "longitude", "ts", "received_at", "user_id", "geozone_id", "geozone_name")
     return locs.unionByName(alerts)
 
 

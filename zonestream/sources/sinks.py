@@ -68,12 +68,7 @@ def replace_groups(path: str, rows: DataFrame, group_cols: list[str], buckets: i
     """
     spark = rows.sparkSession
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*group_cols), F.lit(buckets)).cast("int"))
-    try:
-        existing = spark.read.schema(rows.schema).parquet(path)
-    except Exception as err:  # the table does not exist before its first write
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        existing = spark.createDataFrame([], rows.schema)
+    existing = read_or_empty(spark, path, rows.schema)
     touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
     kept = (existing.where(F.col("bucket").isin(touched))
             .join(rows.select(*group_cols).distinct(), group_cols, "left_anti"))
@@ -82,11 +77,26 @@ def replace_groups(path: str, rows: DataFrame, group_cols: list[str], buckets: i
     write_table(out, path, ["bucket"])
 
 
+def merge_into_buckets(path: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``rows``, which have a column ``bucket``, to the log kept at ``path``, and return all
+    rows of the buckets they fall into.  Only those buckets are rewritten; rows that are there already count once."""
+    buckets = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+    stored = read_or_empty(rows.sparkSession, path, rows.schema).where(F.col("bucket").isin(buckets))
+    merged = stored.unionByName(rows).dropDuplicates(key).checkpoint(eager=True)
+    write_table(merged, path, ["bucket"])
+    return merged
+
+
 def read_or_empty(spark, path: str, schema) -> DataFrame:
     """Read a written table with a known schema; empty when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if not is_missing(err):
             raise
         return spark.createDataFrame([], schema)
+
+
+def is_missing(err: Exception) -> bool:
+    """Whether a read failed because nothing has been written at its path."""
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)

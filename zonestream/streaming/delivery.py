@@ -1,163 +1,164 @@
-"""Streaming delivery: session state from the session log, the per-device
-throttle with state across micro-batches, and routing of events to sessions.
-
-The throttle keeps one value per device (the arrival time of its last sent
-location event) in Spark's state store through ``applyInPandasWithState``;
-within a micro-batch each device's rows are ordered by (received_at, seq), so
-the result does not depend on how rows are split into micro-batches as long as
-each device's events arrive in order.
+"""Streaming delivery: which location events are sent, and which sessions get each event.
+
+Events and session log rows land by hour and by socket.  Each micro-batch then
+computes anew the hours that it touches: those of its events, and those from the
+first of its session rows on.  Thinning goes on into the next hour only while an hour's
+last sent events have changed.  So results depend on arrival times and log order alone,
+not on the order in which files come or on which of the two streams is ahead.  In
+a stream that runs in order, the hours touched are the newest ones.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable, Iterable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from zonestream import config
+from zonestream.functions.timefmt import US_PER_HOUR
 from zonestream.operators import delivery as D
 from zonestream.operators import sessions as SS
-from zonestream.operators.throttle import greedy_sent
+from zonestream.operators.throttle import throttle_locations
 from zonestream.sources import channels as C
-from zonestream.sources.sinks import replace_groups, write_batch, write_table
+from zonestream.sources.hourly import hour_number, hours_since, land, read_hours, replace_hours
+from zonestream.sources.sinks import merge_into_buckets, read_or_empty, write_batch, write_table
 from zonestream.streaming.runner import run_until_caught_up
 
-# Shipped to executors by value, so they need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LOG_BUCKETS = 64
+SESSIONS = "user_id string, socket_id string, connected_at timestamp, closed_at timestamp, close_kind string"
+EVENTS = "seq long, type string, device_id string, user_id string, received_at timestamp"
 
 
-def _thin_with_state(interval_us: int):
-    """State function: location rows are thinned against the device's last sent
-    time; every other row passes through with ``sent`` null."""
-    def run(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        last = state.get[0] if state.exists else None
-        is_loc = pdf["is_location"].to_numpy(dtype=bool)
-        sent = pd.Series([None] * len(pdf), dtype="object")
-        if is_loc.any():
-            locs = pdf[is_loc].sort_values(["t_us", "seq"], kind="mergesort")
-            t = locs["t_us"].to_numpy(dtype=np.int64)
-            start = 0 if last is None else int(np.searchsorted(t, last + interval_us, side="left"))
-            keep = np.zeros(len(locs), dtype=bool)
-            if interval_us <= 0:
-                keep[:] = True
-            elif start < len(t):
-                keep[start + greedy_sent(t[start:], interval_us)] = True
-            if keep.any():
-                state.update((int(t[keep][-1]),))
-            sent.loc[locs.index] = keep
-        pdf["sent"] = sent.astype("boolean")
-        yield pdf.drop(columns=["is_location", "t_us"])
-    return run
-
-
-def thinned(parsed: DataFrame, interval_ms: int = config.THROTTLE_INTERVAL_MS) -> DataFrame:
-    """Streaming per-device throttle over parsed channel rows: adds ``sent``
-    (true / false for ok location events, null for every other row)."""
-    interval_us = max(int(interval_ms), 0) * 1000
-    rows = (parsed.withColumn("is_location", F.col("ok") & (F.col("channel") == "locations"))
-            .withColumn("t_us", F.unix_micros("received_at"))
-            .withColumn("_key", F.coalesce(F.col("device_id"), F.lit("")).cast("string")))
-    out_schema = parsed.schema.add("_key", "string").add("sent", "boolean")
-    return (rows.groupBy("_key")
-            .applyInPandasWithState(_thin_with_state(interval_us), out_schema, "last_us long", "append",
-                                    GroupStateTimeout.NoTimeout)
-            .drop("_key"))
+def thin_hours(spark: SparkSession, out: str, schema: str, hours: Iterable[int], batch_id: int, interval_ms: int,
+               ids: tuple[str, ...] = ("seq",)) -> set[int]:
+    """Bring the sent location events of some hours of ``{out}/events`` up to date at ``{out}/sent``.
 
+    An hour follows from its own events and from what was sent less than the
+    interval before it.  Returns all hours that were computed anew.  They are noted
+    before anything is replaced, so that a micro-batch which runs again covers them all.
+    """
+    if interval_ms * 1000 > US_PER_HOUR:
+        raise ValueError("the interval between sent events can't be over an hour")
+    noted = read_or_empty(spark, f"{out}/thinned/batch_id={batch_id}", "hour int")
+    todo, done = set(hours) | {r["hour"] for r in noted.collect()}, set()
+    at_end = F.unix_micros("received_at") > (F.col("hour") + 1).cast("long") * US_PER_HOUR - max(interval_ms, 0) * 1000
+    columns = [*ids, "device_id", "received_at"]
+
+    def last_sent(sent: DataFrame) -> dict[int, object]:
+        marks = sent.where(at_end).groupBy("hour").agg(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("mark"))
+        return {r["hour"]: r["mark"] for r in marks.collect()}
+
+    found = None
+    while todo:
+        events = read_hours(spark, f"{out}/events", schema, todo).where("type = 'location'").select(*columns)
+        ahead = {h - 1 for h in todo} - todo
+        before = read_hours(spark, f"{out}/sent", events.schema, ahead - done)
+        if found is not None:
+            before = before.unionByName(found.where(F.col("hour").isin(ahead & done)))
+        sent = (throttle_locations(events.unionByName(before.where(at_end).select(*columns)), interval_ms, ids)
+                .withColumn("hour", hour_number(F.col("received_at"))).where(F.col("hour").isin(todo)).checkpoint(eager=True))
+        was, now = last_sent(read_hours(spark, f"{out}/sent", events.schema, todo)), last_sent(sent)
+        found, done = sent if found is None else found.unionByName(sent), done | todo
+        todo = {h + 1 for h in todo if was.get(h) != now.get(h)} - done
+    if done:
+        write_batch(spark.createDataFrame([(h,) for h in done], "hour int"), f"{out}/thinned", batch_id)
+        replace_hours(found, f"{out}/sent", done)
+    return done
+
+
+def keep_sessions(log: DataFrame, out: str):
+    """Merge session log rows into the intervals at ``{out}/sessions``; the time from which they may differ, or None.
+
+    The rows of every socket are kept in buckets, so a late one lands in its place.
+    """
+    rows = (log.withColumn("bucket", F.pmod(F.xxhash64("socket_id"), F.lit(LOG_BUCKETS)).cast("int")).checkpoint(eager=True))
+    since = rows.agg(F.min("at")).first()[0]
+    if since is not None:
+        intervals = SS.session_intervals(merge_into_buckets(f"{out}/log", rows, ["seq"]))
+        write_table(intervals.withColumn("bucket", F.pmod(F.xxhash64("socket_id"), F.lit(LOG_BUCKETS)).cast("int")),
+                    f"{out}/sessions", ["bucket"])
+    return since
 
-def throttle(stream_events: DataFrame, out: str, checkpoint: str,
-             interval_ms: int = config.THROTTLE_INTERVAL_MS) -> None:
-    """Sent location events, written idempotently per micro-batch."""
-    sent = thinned(C.parse_events(stream_events), interval_ms)
 
+def read_sessions(spark: SparkSession, out: str, hours: Iterable[int] | None = None) -> DataFrame:
+    """Session intervals, all or those that are open at some time in the span of ``hours``."""
+    found = read_or_empty(spark, f"{out}/sessions", SESSIONS).select(*SESSIONS.replace(",", "").split()[::2])
+    if hours is None:
+        return found
+    start, end = (F.timestamp_micros(F.lit(h * US_PER_HOUR)) for h in (min(hours), max(hours) + 1))
+    return found.where((F.col("connected_at") < end) & (F.col("closed_at").isNull() | (F.col("closed_at") > start)))
+
+
+def land_events(events: DataFrame, out: str, batch_id: int) -> list[int]:
+    """Land the well-formed channel events of a micro-batch, quarantine the others, and return the hours."""
+    parsed = C.parse_events(events).checkpoint(eager=True)
+    write_batch(parsed.where(~F.col("ok")).select("seq", "channel", "received_at", "reason"), f"{out}/quarantine", batch_id)
+    return land(parsed.where("ok").select(*EVENTS.replace(",", "").split()[::2]), f"{out}/events", batch_id)
+
+
+def throttle(stream_events: DataFrame, out: str, checkpoint: str,
+             interval_ms: int = config.THROTTLE_INTERVAL_MS, run=run_until_caught_up) -> None:
+    """Keep the sent location events at ``{out}/sent``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("sent")).select("seq", "device_id", "received_at"), f"{out}/sent", batch_id)
+        thin_hours(batch.sparkSession, out, EVENTS, land_events(batch, out, batch_id), batch_id, interval_ms)
 
-    run_until_caught_up(sent, handle, checkpoint)
+    run(stream_events, handle, checkpoint)
 
 
-def session_table(stream_log: DataFrame, out: str, checkpoint: str) -> None:
-    """Maintain the session interval table from the session log stream.
+def session_table(stream_log: DataFrame, out: str, checkpoint: str, run=run_until_caught_up) -> None:
+    """Keep the session intervals of the log at ``{out}/sessions``."""
+    run(stream_log, lambda batch, batch_id: keep_sessions(batch, out) and None, checkpoint)
 
-    Log rows are landed per micro-batch in buckets of the socket id; the
-    intervals of every socket the batch touched are then recomputed from that
-    socket's whole log (a bucket-pruned read) and replace the socket's rows.
+
+def with_sessions(stream: DataFrame, stream_log: DataFrame, out: str, checkpoint: str, results: str,
+                  take: Callable[[DataFrame, int], Iterable[int]], compute: Callable[[SparkSession, set[int]], DataFrame],
+                  run=run_until_caught_up) -> None:
+    """Keep a table of results that follow from a stream and from the session log, read as one query.
+
+    ``take`` lands rows of the stream and returns the hours it touched; ``compute``
+    gives the results of some hours, with a column ``hour``.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("socket_id"), F.lit(LOG_BUCKETS)).cast("int"))
-        write_table(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/log", ["bucket", "batch_id"])
-        touched = rows.select("socket_id", "bucket").distinct().checkpoint(eager=True)
-        log = (spark.read.schema(rows.schema.add("batch_id", "long")).parquet(f"{out}/log")
-               .join(touched, ["bucket", "socket_id"], "left_semi").drop("bucket", "batch_id"))
-        intervals = SS.session_intervals(log)
-        replace_groups(f"{out}/sessions", intervals, ["socket_id"])
-
-    run_until_caught_up(stream_log, handle, checkpoint)
-
-
-def read_sessions(spark, out: str) -> DataFrame:
-    from pyspark.sql.types import StructType
-
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "user_id", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "socket_id", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "connected_at", "type": "timestamp", "nullable": True, "metadata": {}},
-        {"name": "closed_at", "type": "timestamp", "nullable": True, "metadata": {}},
-        {"name": "close_kind", "type": "string", "nullable": True, "metadata": {}},
-    ]})
-    try:
-        return spark.read.schema(schema).parquet(f"{out}/sessions").select(*schema.fieldNames())
-    except Exception as err:  # no session seen yet
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def route_alerts(stream_events: DataFrame, sessions_out: str, out: str, checkpoint: str) -> None:
-    """Route each micro-batch of ok alerts to the open sessions of their user,
-    judged by the alert's received_at against the session table; malformed
-    events go to a quarantine."""
-    parsed = C.parse_events(stream_events)
+    def one_side(rows: DataFrame, name: str, other: DataFrame, other_name: str) -> DataFrame:
+        return rows.select(F.struct(*rows.columns).alias(name), F.lit(None).cast(other.schema).alias(other_name))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.checkpoint(eager=True)
-        write_batch(batch.where(~F.col("ok")).select("seq", "channel", "received_at", "reason"),
-                    f"{out}/quarantine", batch_id)
-        routed = D.route_alerts(C.ok_alerts(batch), read_sessions(spark, sessions_out))
-        write_batch(routed, f"{out}/routed", batch_id)
+        spark, batch = batch.sparkSession, batch.checkpoint(eager=True)
+        since = keep_sessions(batch.where("session is not null").select("session.*"), out)
+        hours = set(take(batch.where("row is not null").select("row.*"), batch_id))
+        if since is not None:
+            hours |= set(hours_since(spark, f"{out}/{results}", since))
+        if hours:
+            replace_hours(compute(spark, hours).checkpoint(eager=True), f"{out}/{results}", hours)
 
-    run_until_caught_up(parsed, handle, checkpoint)
+    both = one_side(stream, "row", stream_log, "session").unionByName(one_side(stream_log, "session", stream, "row"))
+    run(both, handle, checkpoint)
 
 
-def deliver(stream_events: DataFrame, sessions_out: str, out: str, checkpoint: str,
-            interval_ms: int = config.THROTTLE_INTERVAL_MS) -> None:
-    """Deliver each micro-batch: quarantine malformed events, thin location
-    events with per-device state, count recipients of sent locations (all open
-    sessions) and of alerts (open sessions of their user)."""
-    flagged = thinned(C.parse_events(stream_events), interval_ms)
+def route_alerts(stream_events: DataFrame, stream_log: DataFrame, out: str, checkpoint: str, run=run_until_caught_up) -> None:
+    """Keep, at ``{out}/routed``, each alert with the sessions of its user that are open when it arrives."""
+    def compute(spark: SparkSession, hours: set[int]) -> DataFrame:
+        alerts = read_hours(spark, f"{out}/events", EVENTS, hours).where("type = 'alert'")
+        return D.route_alerts(alerts, read_sessions(spark, out, hours)).join(alerts.select("seq", "hour"), "seq")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.checkpoint(eager=True)
-        write_batch(batch.where(~F.col("ok")).select("seq", "channel", "received_at", "reason"),
-                    f"{out}/quarantine", batch_id)
-        sessions = read_sessions(spark, sessions_out)
-        sent = batch.where(F.col("sent")).select("seq", "device_id", "received_at")
-        locs = D.location_audience(sent, sessions).select(
-            "seq", F.lit("location").alias("type"), "device_id", F.lit(None).cast("string").alias("user_id"),
-            F.col("audience").alias("recipients"))
-        alerts = C.ok_alerts(batch)
-        rec = D.alert_recipients(alerts, sessions).join(alerts.select("seq", "device_id"), "seq").select(
-            "seq", F.lit("alert").alias("type"), "device_id", "user_id", "recipients")
-        write_batch(locs.unionByName(rec), f"{out}/deliveries", batch_id)
-
-    run_until_caught_up(flagged, handle, checkpoint)
+    with_sessions(stream_events, stream_log, out, checkpoint, "routed", lambda rows, batch_id: land_events(rows, out, batch_id),
+                  compute, run)
+
+
+def deliveries(spark: SparkSession, out: str, schema: str, hours: set[int]) -> DataFrame:
+    """Sent location events and alerts of some hours with ``recipients``: all open sessions, or those of the alert's user."""
+    events, sessions = read_hours(spark, f"{out}/events", schema, hours), read_sessions(spark, out, hours)
+    sent = read_hours(spark, f"{out}/sent", schema, hours).withColumn("type", F.lit("location"))
+    counted = [SS.open_sessions_at(sessions, rows.withColumnRenamed("received_at", "t"), per_user)
+               for rows, per_user in ((sent, False), (events.where("type = 'alert'"), True))]
+    return counted[0].unionByName(counted[1]).withColumnRenamed("count", "recipients").drop("t")
+
+
+def deliver(stream_events: DataFrame, stream_log: DataFrame, out: str, checkpoint: str,
+            interval_ms: int = config.THROTTLE_INTERVAL_MS, run=run_until_caught_up) -> None:
+    """Keep the deliveries of all well-formed channel events, location events thinned, at ``{out}/deliveries``."""
+    def take(rows: DataFrame, batch_id: int) -> set[int]:
+        return thin_hours(rows.sparkSession, out, EVENTS, land_events(rows, out, batch_id), batch_id, interval_ms)
+
+    with_sessions(stream_events, stream_log, out, checkpoint, "deliveries", take,
+                  lambda spark, hours: deliveries(spark, out, EVENTS, hours), run)
