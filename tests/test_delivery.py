@@ -103,3 +103,30 @@ def test_session_edges(spark):
     got = sorted((r["socket_id"], r["close_kind"]) for r in SS.session_intervals(log).collect())
     assert got == [("ws1", "disconnect"), ("ws2", "send_failed")]
     assert [r["rejected"] for r in SS.resolve_user(log).where("socket_id = 'ws3'").collect()] == [True]
+
+
+def test_one_key_and_one_hour_are_split(spark):
+    """All rows have one key and lie in one second; sums and previous rows are right, and no run holds them all."""
+    from pyspark.sql import functions as F
+
+    from zonestream.operators import sequences as SQ
+
+    rows = spark.range(4000).select(F.lit("k").alias("k"), ((F.col("id") * 7919) % 4000).alias("n"))
+    runs = SQ.in_runs(rows, ["k", "n"]).groupBy("_run").count().collect()
+    assert len(runs) > 4 and max(r["count"] for r in runs) < 1500
+    for by in (["k"], []):
+        got = SQ.running_sum(rows, by, ["n"], F.col("n"), "upto").collect()
+        assert len(got) == 4000 and all(r["upto"] == r["n"] * (r["n"] + 1) // 2 for r in got)
+    got = SQ.with_previous(rows, "k", ["n"], ["n"]).collect()
+    assert len(got) == 4000 and all((r["prev"]["n"] if r["prev"] else -1) == r["n"] - 1 for r in got)
+
+
+def test_endless_burst_over_many_batches(spark):
+    """A device that never pauses is thinned right across Arrow batches."""
+    from pyspark.sql import functions as F
+
+    from zonestream.operators.throttle import throttle_locations
+
+    events = spark.range(30_000).select(F.col("id").alias("seq"), F.lit("d").alias("device_id"),
+                                        F.timestamp_micros(F.col("id") * 70_000).alias("received_at"))
+    assert {r["seq"] for r in throttle_locations(events).collect()} == set(range(0, 30_000, 3))

@@ -70,9 +70,9 @@ def test_days_add_up_to_the_whole_dwell_time(spark, sf0001):
 def test_pack_messages_round_trip(spark, sf001):
     packed = ingest.pack_messages(spark, sf001)
     assert packed.where("n > 500").count() == 0
-    bodies = packed.select(packed["minute"].alias("received_at"), "chunk", "body").toPandas()
+    bodies = packed.select(packed["minute"].alias("received_at"), "chunk", "n", "body").toPandas()
     assert all(("locations" in json.loads(b)) == (n > 1)
-               for b, n in zip(bodies["body"], packed.toPandas()["n"]))
+               for b, n in zip(bodies["body"], bodies["n"]))
     msgs = packed.selectExpr("cast(minute as long) * 1000 + chunk as message_id", "minute as received_at", "body")
     cols = ["device_id", "latitude", "longitude", "ts"]
     decoded = sorted(tuple(r) for r in I.decode_messages(msgs).select(*cols).collect())

@@ -68,10 +68,9 @@ TRACK_ORDER = ["ts", "received_at", "request_id", "pos"]
 
 def with_previous_report(fresh: DataFrame) -> DataFrame:
     """Fresh reports with ``prev`` = (request_id, pos, ts) of the device's previous
-    report in (ts, received_at, request_id, pos) order.  Partitioned by device
-    and hour of ts, so a hot device spreads over many tasks."""
+    report in (ts, received_at, request_id, pos) order.  A hot device spreads over many tasks."""
     return with_previous(fresh.select("device_id", *TRACK_ORDER), "device_id", TRACK_ORDER,
-                         ["request_id", "pos", "ts"], utc_hour(F.col("ts")))
+                         ["request_id", "pos", "ts"])
 
 
 def zone_entry_events(fresh: DataFrame, hits: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Ordered, per-key computations that stay balanced when one key is hot.
+"""Ordered computations that stay balanced whatever the keys and times of the rows.
 
-A window partitioned by a key alone puts all rows of that key in one task; a
-device or user holding a third of the data would then run in one task.  The
-helpers here partition by ``(key, time bucket)`` instead, where the bucket is
-non-decreasing in the sort order, and repair the bucket boundaries from a small
-per-bucket aggregate (one row per key and bucket).
+A window partitioned by a key, or by a key and an hour, puts all of its rows in one
+task; a device may hold a third of the data, and an hour all of its traffic.  The
+helpers here sort the rows into runs of about equal size instead.  Each run is one
+task's work, and what a run needs to know of those before it comes from a small
+table with one row for each key in each run.
 """
 
 from __future__ import annotations
@@ -12,78 +12,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonestream.session import ensure_checkpoint_dir
 
-def with_previous(df: DataFrame, key: str, order_cols: list[str], carry_cols: list[str],
-                  bucket: Column, out: str = "prev") -> DataFrame:
-    """Adds struct column ``out`` holding ``carry_cols`` of the previous row of the
-    same ``key`` in ``order_cols`` order (null for the key's first row).
-
-    ``bucket`` must be non-decreasing along ``order_cols`` within a key (e.g.
-    the hour of the leading timestamp); it bounds each window partition.
-    """
-    d = df.withColumn("_b", bucket).withColumn("_o", F.struct(*order_cols))
-    w = Window.partitionBy(key, "_b").orderBy(*order_cols)
-    d = d.withColumn(out, F.lag(F.struct(*carry_cols)).over(w))
-    last = (d.groupBy(key, "_b")
-            .agg(F.max_by(F.struct(*carry_cols), F.col("_o")).alias("_last")))
-    wb = Window.partitionBy(key).orderBy("_b")
-    carry = last.select(key, "_b", F.lag("_last").over(wb).alias("_carry"))
-    return (d.join(carry, [key, "_b"], "left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-            .drop("_b", "_o", "_carry"))
 
+def in_runs(df: DataFrame, order: list[str]) -> DataFrame:
+    """Adds ``_run``, which is non-decreasing in ``order``; rows are split evenly over the shuffle partitions.
 
-def running_count_asof(changes: DataFrame, probes: DataFrame, key: str | None,
-                       bucket_us: int = 3_600_000_000) -> DataFrame:
-    """For every probe row ``(key, t, probe_id...)`` the sum of ``delta`` over
-    change rows ``(key, t, delta)`` of the same key with ``change.t <= probe.t``.
+    Finding the borders between runs reads the rows once more, and borders found twice may
+    differ, so the rows are stored before and after.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    runs = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.checkpoint(eager=True).repartitionByRange(runs, *order).withColumn("_run", F.spark_partition_id())
+            .checkpoint(eager=True))
 
-    Changes and probes are cut into time buckets.  Inside a bucket a window
-    (partitioned by key and bucket) runs the sum; the totals of earlier buckets
-    come from a per-bucket aggregate, summed by a window over buckets only.
-    With ``key=None`` all rows form one key (a global running count) and the
-    per-bucket totals table has one row per bucket.
 
-    Returns the probe rows with an added ``count`` column.
-    """
-    k = [key] if key else []
-    bucket = (F.unix_micros("t") - F.pmod(F.unix_micros("t"), F.lit(bucket_us)))
-    ch = changes.select(*k, "t", F.col("delta").cast("long").alias("delta")).withColumn("_b", bucket)
-    probe_cols = [c for c in probes.columns if c not in k + ["t"]]
-    pr = probes.withColumn("_b", bucket)
+def with_previous(df: DataFrame, key: str, order_cols: list[str], carry_cols: list[str], out: str = "prev") -> DataFrame:
+    """Adds struct column ``out`` holding ``carry_cols`` of the previous row of the
+    same ``key`` in ``order_cols`` order (null for the key's first row), and ``_run``."""
+    d = in_runs(df, [key, *order_cols])
+    w = Window.partitionBy(key, "_run").orderBy(*order_cols)
+    last = d.groupBy(key, "_run").agg(F.max_by(F.struct(*carry_cols), F.struct(*order_cols)).alias("_last"))
+    carry = last.select(key, "_run", F.lag("_last").over(Window.partitionBy(key).orderBy("_run")).alias("_carry"))
+    return (d.withColumn(out, F.lag(F.struct(*carry_cols)).over(w)).join(carry, [key, "_run"], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry"))
 
-    totals = ch.groupBy(*k, "_b").agg(F.sum("delta").alias("_tot"))
 
-    # Inside the bucket: changes sort before probes at the same instant, so a
-    # change at t counts for a probe at t.
-    both = (ch.select(*k, "t", "_b", "delta", F.lit(0).alias("_kind"),
-                      *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])
-            .unionByName(pr.select(*k, "t", "_b", F.lit(0).cast("long").alias("delta"),
-                                   F.lit(1).alias("_kind"), *probe_cols)))
-    w = (Window.partitionBy(*k, "_b").orderBy("t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inside = both.withColumn("_in", F.sum("delta").over(w)).where(F.col("_kind") == 1)
+def running_sum(df: DataFrame, by: list[str], order: list[str], value: Column, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the rows of the same ``by`` up to and with each row in ``order``."""
+    d = in_runs(df.withColumn("_value", value.cast("long")), [*by, *order])
+    upto = Window.partitionBy(*by, "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)  # one row a run
+    prior = (d.groupBy(*by, "_run").agg(F.sum("_value").alias("_total"))
+             .select(*[F.col(c).alias(f"_of_{c}") for c in by], F.col("_run").alias("_in"), F.sum("_total").over(before).alias("_prior")))
+    same = F.col("_run") == F.col("_in")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return (d.withColumn(out, F.sum("_value").over(upto)).join(prior, same)
+            .withColumn(out, F.col(out) + F.coalesce("_prior", F.lit(0))).select(*df.columns, out))
 
-    # Earlier buckets: cumulative totals per bucket, looked up per probe bucket.
-    tot_upto = totals.select(*k, "_b", F.sum("_tot").over(
-        (Window.partitionBy(*k) if k else Window.partitionBy()).orderBy("_b")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"))
-    # A probe in bucket b needs the cumulative total of all buckets < b; the
-    # bucket b itself may have no changes, so look up the greatest bucket < b.
-    return _attach_prior_total(inside, tot_upto, k).select(
-        *k, "t", *probe_cols, (F.col("_in") + F.col("_prior")).alias("count"))
 
+def running_count_asof(changes: DataFrame, probes: DataFrame, key: str | None) -> DataFrame:
+    """For every probe row ``(key, t, ...)`` the sum of ``delta`` over change rows
+    ``(key, t, delta)`` of the same key with ``change.t <= probe.t``, as the column ``count``.
 
-def _attach_prior_total(inside: DataFrame, tot_upto: DataFrame, k: list[str]) -> DataFrame:
-    """Adds ``_prior``: cumulative change total over buckets strictly before the row's bucket."""
-    # Probe buckets that occur, per key (small: one row per key and bucket).
-    probe_buckets = inside.select(*k, "_b").distinct()
-    marks = (probe_buckets.select(*k, "_b", F.lit(None).cast("long").alias("_cum"), F.lit(1).alias("_kind"))
-             .unionByName(tot_upto.select(*k, "_b", "_cum", F.lit(0).alias("_kind"))))
-    w = ((Window.partitionBy(*k) if k else Window.partitionBy()).orderBy("_b", F.desc("_kind"))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    # Order: probes of bucket b sort before the totals row of b, so the last
-    # totals row seen is the one of the greatest bucket < b.
-    prior = (marks.withColumn("_prior", F.coalesce(F.last("_cum", ignorenulls=True).over(w), F.lit(0)))
-             .where(F.col("_kind") == 1).select(*k, "_b", "_prior"))
-    return inside.join(prior, k + ["_b"], "left").fillna({"_prior": 0})
+    With ``key=None`` all rows have one key (a running count of everything).
+    """
+    k = [key] if key else []
+    rest = [c for c in probes.columns if c not in [*k, "t"]]
+    # Changes sort before probes at the same instant, so a change at t counts for a probe at t.
+    both = (changes.select(*k, "t", "delta", F.lit(0).alias("_kind"),
+                           *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in rest])
+            .unionByName(probes.select(*k, "t", F.lit(0).alias("delta"), F.lit(1).alias("_kind"), *rest)))
+    return (running_sum(both, k, ["t", "_kind"], F.col("delta"), "count").where(F.col("_kind") == 1)
+            .select(*k, "t", *rest, "count"))

@@ -8,9 +8,8 @@ compares with the previous *seen* event).
 Distribution: whenever an event arrives ``interval`` or more after the
 previous event of its device, it is sent whatever happened before (the last
 sent event is no later than that previous event).  Those events cut each
-device's stream into independent bursts.  The cut is found with a lag that is
-partitioned by device and hour (see :mod:`zonestream.operators.sequences`),
-and the greedy walk then runs per burst in a pandas function over sorted
+device's stream into independent bursts.  The cut is found with a lag over runs
+of equal size (see :mod:`zonestream.operators.sequences`), and the greedy walk then runs per burst in a pandas function over sorted
 partitions, where a binary search jumps straight from each sent event to the
 next one.  A burst holds only events less than ``interval`` apart, so a device
 that sends a third of all events still spreads over many bursts and tasks; a
@@ -28,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonestream import config
-from zonestream.functions.timefmt import utc_hour
 from zonestream.operators.sequences import with_previous
 
 # The grouped pandas function is shipped to executors by value, so the
@@ -77,23 +75,18 @@ def with_bursts(events: DataFrame, interval_ms: int, ids: list[str]) -> DataFram
     """Adds ``burst`` (the ids of the burst's first event) to (ids, device_id, received_at)."""
     interval_us, order = interval_ms * 1000, ["received_at", *ids]
     ev = events.select(*ids, "device_id", "received_at")
-    prev = with_previous(ev, "device_id", order, ["received_at"], utc_hour(F.col("received_at")))
+    prev = with_previous(ev, "device_id", order, ["received_at"])
     gap = F.unix_micros("received_at") - F.unix_micros("prev.received_at")
     starts = prev.withColumn("_start", F.when(F.col("prev").isNull() | (gap >= interval_us), F.struct(*ids)))
-    # The burst of an event is the latest start at or before it.  Starts are
-    # carried forward with the same device-and-hour split as the lag.
-    d = starts.withColumn("_b", utc_hour(F.col("received_at")))
-    w = (Window.partitionBy("device_id", "_b").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("burst", F.last("_start", ignorenulls=True).over(w))
-    last_start = (d.groupBy("device_id", "_b")
-                  .agg(F.max(F.when(F.col("_start").isNotNull(), F.struct(*order, "_start")))["_start"]
-                       .alias("_ls")))
-    wb = Window.partitionBy("device_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_start.select("device_id", "_b", F.last("_ls", ignorenulls=True).over(wb).alias("_carry"))
-    return (d.join(carry, ["device_id", "_b"], "left")
-            .withColumn("burst", F.coalesce("burst", "_carry"))
-            .select(*ids, "device_id", "received_at", "burst"))
+    # The burst of an event is the latest start at or before it, in its run or an earlier one.
+    upto = (Window.partitionBy("device_id", "_run").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last_start = (starts.groupBy("device_id", "_run")
+                  .agg(F.max(F.when(F.col("_start").isNotNull(), F.struct(*order, "_start")))["_start"].alias("_last")))
+    before = Window.partitionBy("device_id").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_start.select("device_id", "_run", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    return (starts.withColumn("burst", F.last("_start", ignorenulls=True).over(upto)).join(carry, ["device_id", "_run"], "left")
+            .select(*ids, "device_id", "received_at", F.coalesce("burst", "_carry").alias("burst")))
 
 
 def throttle_locations(events: DataFrame, interval_ms: int = config.THROTTLE_INTERVAL_MS,

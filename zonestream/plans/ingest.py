@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from zonestream import config
 from zonestream.functions.timefmt import iso_utc, utc_hour, utc_minute
 from zonestream.operators import geofence as G
+from zonestream.operators.sequences import running_sum
 from zonestream.plans import common
 from zonestream.session import run_dir
 from zonestream.sources import ingest as I
@@ -173,13 +174,12 @@ def sink_events(spark: SparkSession, data_dir: str, out: str | None = None, batc
 def pack_messages(spark: SparkSession, data_dir: str, n: int = config.MESSAGE_BATCH_SIZE) -> DataFrame:
     """Frame fresh reports into messages of at most ``n`` per UTC minute of arrival.
 
-    The ordering window is partitioned by minute, so its partitions are bounded
-    by one minute of traffic; each chunk (at most ``n`` rows) is the only group
-    collected into an array.
+    Reports are numbered over runs of equal size, so a busy minute is split over
+    many tasks; each chunk (at most ``n`` rows) is the only group collected into an array.
     """
     fresh = common.fresh_reports(spark, data_dir).withColumn("minute", utc_minute(F.col("received_at")))
-    w = Window.partitionBy("minute").orderBy("received_at", "request_id", "pos")
-    numbered = fresh.withColumn("_rn", F.row_number().over(w) - 1)
+    numbered = (running_sum(fresh, ["minute"], ["received_at", "request_id", "pos"], F.lit(1), "_rn")
+                .withColumn("_rn", F.col("_rn") - 1))
     elem = F.struct(F.col("_rn").alias("rn"), "request_id", "pos", "device_id", "latitude", "longitude",
                     iso_utc(F.col("ts")).alias("timestamp"))
     chunks = (numbered.withColumn("chunk", F.floor(F.col("_rn") / n).cast("int"))
