@@ -124,3 +124,16 @@ STATEMENTS = [
 @pytest.mark.parametrize("name,sql", STATEMENTS, ids=[s[0] for s in STATEMENTS])
 def test_matches_statement(spark, sf001, name, sql):
     assert_same_rows(getattr(Q, name)(spark, sf001), sql, sf001)
+
+
+def test_lost_and_sent_alerts_are_all_hits_of_valid_elements(spark, sf001):
+    valid = Q.decode_messages(spark, sf001).where("valid")
+    versions = Q.common.zone_versions(spark, sf001)
+    points = valid.selectExpr("message_id as request_id", "pos", "device_id", "latitude", "longitude", "received_at as ts", "received_at")
+    every = {(r["request_id"], r["pos"], r["geozone_id"]) for r in Q.G.geofence_hits_asof(points, versions).collect()}
+    lost = {(r["message_id"], r["pos"], r["geozone_id"]): r["reason"] for r in Q.lost_alerts(spark, sf001).collect()}
+    sent = {(r["message_id"], r["pos"], r["geozone_id"]) for r in Q.ingest_to_events(spark, sf001).where("type = 'alert'").collect()}
+    assert lost.keys() | sent == every and not lost.keys() & sent
+    rejected = {r["message_id"] for r in Q.reject_bad_messages(spark, sf001).where("not accepted").collect()}
+    assert set(lost.values()) == {"stale", "message_rejected"}
+    assert all((key[0] in rejected) == (reason == "message_rejected") for key, reason in lost.items())

@@ -15,9 +15,10 @@ def test_geofence_match_is_a_hash_join(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(positions.lateness_profile(spark, sf001))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
-    assert scan and all("channel" not in line for line in scan)
+    """Connections are resolved without their times, and only rows of connects leave the scan."""
+    scan = next(line for line in _plan(delivery.resolve_user(spark, sf001)).splitlines() if "FileScan parquet" in line)
+    read = scan.split("ReadSchema:")[1]
+    assert "socket_id" in read and "at:" not in read and "EqualTo(kind,connect)" in scan
 
 
 def test_no_row_at_a_time_python(spark, sf001):

@@ -167,3 +167,21 @@ def test_stopped_merge_keeps_outcomes(spark, sf0001, tmp_path, monkeypatch, writ
     merged = zonemerge.merge_slice(spark, table, commands.where("seq % 2 = 1"))
     for got, want in ((merged, Q.zones_current(spark, sf0001)), (zonemerge.stored_outcomes(spark, table), Q.zone_command_status(spark, sf0001))):
         assert norm_rows([r.asDict() for r in got.collect()], want.columns) == norm_rows([r.asDict() for r in want.collect()], want.columns)
+
+
+def test_answers_to_read_requests(spark):
+    """Popups and statuses of requests made up here: found, foreign, unknown and without a caller."""
+    from zonestream.operators import zonereads as R
+
+    versions = spark.sql("""select * from values ('z1', 'u', ' Ünï ', 0d, 0d, 500.00, timestamp'2026-01-01', timestamp'2026-01-01',
+        timestamp'2026-01-01', timestamp'2026-01-03'), ('z1', 'u', 'new', 0d, 0d, 50000.00, timestamp'2026-01-01', timestamp'2026-01-03',
+        timestamp'2026-01-03', null) as t(geozone_id, user_id, name, latitude, longitude, radius_meters, created_at, updated_at, valid_from, valid_to)""")
+    requests = spark.sql("""select id as request_id, timestamp(at) as at, kind, user_id, geozone_id from values
+        (1, '2026-01-02', 'get', 'u', 'Z1'), (2, '2026-01-03', 'get', 'u', 'z1'), (3, '2026-01-03', 'get', 'U', 'z1'), (4, '2026-01-03', 'get', '', 'z1'),
+        (5, '2026-01-03', 'get', 'u', 'z9'), (6, '2026-01-03', 'list', 'u', null), (7, '2026-01-03', 'list', 'v', null), (8, '2026-01-03', 'list', null, null)
+        as t(id, at, kind, user_id, geozone_id)""")
+    found, failed = R.user_zone_by_id(requests, versions), (None, "Failed to load geozone details.")
+    assert {r["request_id"]: (r["title"], r["details"]) for r in R.zone_popups(requests, found).collect()} == {
+        1: (" Ünï ", "500.00m"), 2: ("new", "50000.00m"), 3: failed, 4: failed, 5: failed}
+    status = R.zone_read_status(requests, R.user_zones(requests, versions), found).collect()
+    assert {r["request_id"]: r["status"] for r in status} == {1: 200, 2: 200, 3: 404, 4: 401, 5: 404, 6: 200, 7: 200, 8: 401}

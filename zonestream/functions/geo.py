@@ -144,8 +144,32 @@ def approx_distance_m(chord_sq_m2: Column) -> Column:
     return F.lit(2 * MEAN_RADIUS) * F.asin(F.least(c / F.lit(2 * MEAN_RADIUS), F.lit(1.0)))
 
 
+def distance_m(p: tuple[Column, Column, Column], q: tuple[Column, Column, Column]) -> Column:
+    """Geodesic distance (m) on the ellipsoid between two earth-centred points.
+
+    Up to 500 km the arc follows from the chord and the curvature that the ellipsoid has
+    halfway in the chord's direction, to a millimetre at 100 km.  Longer distances follow
+    from the angle at the earth's centre and the mean radius, within 0.6 %.
+    """
+    b2 = WGS84_A ** 2 * (1 - WGS84_E2)
+    square = chord_sq(*p, *q)
+    steps, middle = [u - v for u, v in zip(p, q)], [(u + v) / 2 for u, v in zip(p, q)]
+
+    def over_axes(v: list[Column], power: int) -> Column:
+        return (v[0] * v[0] + v[1] * v[1]) / F.lit(WGS84_A ** (2 * power)) + v[2] * v[2] / F.lit(b2 ** power)
+
+    # Square of curvature times chord; the midpoint is taken out to the surface.
+    bent = over_axes(steps, 1) * over_axes(steps, 1) / square * over_axes(middle, 1) / over_axes(middle, 2)
+    lengths = [F.sqrt(chord_sq(*v, *[F.lit(0.0)] * 3)) for v in (p, q)]
+    apart, along = (F.sqrt(sum((u / lengths[0] + sign * v / lengths[1]) * (u / lengths[0] + sign * v / lengths[1])
+                               for u, v in zip(p, q))) for sign in (-1, 1))
+    return (F.when(square == 0, F.lit(0.0))
+            .when(square < 2.5e11, F.sqrt(square) * (1 + bent / 24 + 3 * bent * bent / 640))
+            .otherwise(2 * MEAN_RADIUS * F.atan2(apart, along)))
+
+
 __all__ = [
     "ecef", "chord_limit_sq", "chord_sq", "wkt_point", "zone_box", "zone_tier",
-    "zone_cells", "point_cell", "approx_distance_m", "TIER_CELLS", "POLAR_TIER",
+    "zone_cells", "point_cell", "approx_distance_m", "distance_m", "TIER_CELLS", "POLAR_TIER",
     "MEAN_RADIUS", "WGS84_A", "WGS84_E2",
 ]

@@ -5,8 +5,8 @@ per-device throttle) go to every open session.  Recipient counts come from
 as-of running counts of session opens and closes
 (:func:`zonestream.operators.sequences.running_count_asof`), so counting
 never builds (event, session) pairs.  Only :func:`route_alerts`, whose output
-*is* the pairs, joins alerts with sessions; it joins on (user, day) so that a
-user with many sessions and alerts is compared day by day, not all against all.
+*is* the pairs, joins alerts with sessions, a user's alerts in runs of equal size
+with the sessions that reach into each run.
 """
 
 from __future__ import annotations
@@ -15,26 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonestream import config
-from zonestream.functions.timefmt import US_PER_DAY, utc_hour
+from zonestream.functions.timefmt import utc_hour
+from zonestream.operators.sequences import join_in_force
 from zonestream.operators.sessions import open_sessions_at
 
 
-def _day(ts_col: str):
-    us = F.unix_micros(ts_col)
-    return ((us - F.pmod(us, F.lit(US_PER_DAY))) / F.lit(US_PER_DAY)).cast("long")
-
-
 def route_alerts(alerts: DataFrame, intervals: DataFrame) -> DataFrame:
     """(seq, user_id, socket_id) for every alert and open session of its user."""
-    horizon = alerts.agg(F.max("received_at")).first()[0]
-    a = alerts.select("seq", "user_id", "received_at").withColumn("day", _day("received_at"))
-    end = F.coalesce(F.col("closed_at"), F.lit(horizon).cast("timestamp") if horizon else F.col("connected_at"))
-    s = (intervals.select("user_id", "socket_id", "connected_at", "closed_at")
-         .withColumn("_end", F.greatest(end, F.col("connected_at")))
-         .withColumn("day", F.explode(F.sequence(_day("connected_at"), _day("_end")))))
-    open_then = ((F.col("connected_at") <= F.col("received_at"))
-                 & (F.col("closed_at").isNull() | (F.col("received_at") < F.col("closed_at"))))
-    return a.join(s, ["user_id", "day"]).where(open_then).select("seq", "user_id", "socket_id")
+    return (join_in_force(alerts.select("seq", "user_id", "received_at"),
+                          intervals.select("user_id", "socket_id", "connected_at", "closed_at"),
+                          "user_id", "received_at", "connected_at", "closed_at")
+            .select("seq", "user_id", "socket_id"))
 
 
 def alert_recipients(alerts: DataFrame, intervals: DataFrame) -> DataFrame:

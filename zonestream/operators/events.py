@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonestream.functions import geo
 from zonestream.functions.timefmt import US_PER_DAY, utc_day, utc_hour
-from zonestream.operators.sequences import with_previous
+from zonestream.operators.sequences import running_sum, with_previous
 
 REPORT_KEY = ["request_id", "pos"]
 
@@ -66,6 +67,28 @@ def alerts_daily(alerts: DataFrame) -> DataFrame:
 TRACK_ORDER = ["ts", "received_at", "request_id", "pos"]
 
 
+def device_trips(valid: DataFrame, silence_minutes: float = 15) -> DataFrame:
+    """Trips of each device: its reports in order of time, cut where over ``silence_minutes`` lie between two.
+
+    The distance is summed over consecutive reports of a trip.
+    """
+    points = valid.select("device_id", *TRACK_ORDER, "latitude", "longitude")
+    prev = with_previous(points, "device_id", TRACK_ORDER, ["ts", "latitude", "longitude"]).drop("_run")
+    gap = F.unix_micros("ts") - F.unix_micros("prev.ts")
+    starts = F.col("prev").isNull() | (gap > int(silence_minutes * 60_000_000))
+    step = geo.distance_m(geo.ecef(F.col("latitude"), F.col("longitude")),
+                          geo.ecef(F.col("prev.latitude"), F.col("prev.longitude")))
+    steps = prev.select(*points.columns, starts.cast("int").alias("starts"), F.when(~starts, step).otherwise(0.0).alias("step"))
+    trips = running_sum(steps, ["device_id"], TRACK_ORDER, F.col("starts"), "trip")
+    order, place = F.struct(*TRACK_ORDER), F.struct("latitude", "longitude")
+    return (trips.groupBy("device_id", "trip")
+            .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("reports"),
+                 F.min_by(place, order).alias("first"), F.max_by(place, order).alias("last"), F.sum("step").alias("distance_m"))
+            .select("device_id", "started_at", "ended_at", "reports",
+                    *[F.col(f"{end}.{c}").alias(f"{name}_{c}") for end, name in (("first", "start"), ("last", "end"))
+                      for c in ("latitude", "longitude")], "distance_m"))
+
+
 def with_previous_report(fresh: DataFrame) -> DataFrame:
     """Fresh reports with ``prev`` = (request_id, pos, ts) of the device's previous
     report in (ts, received_at, request_id, pos) order.  A hot device spreads over many tasks."""

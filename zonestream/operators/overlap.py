@@ -36,8 +36,8 @@ def zone_overlap_pairs(zones: DataFrame) -> DataFrame:
     smaller = (F.col("s_r") < F.col("b_r")) | ((F.col("s_r") == F.col("b_r")) & (F.col("s_id") < F.col("b_id")))
     pairs = match(pts, big, ["s_id", "_key", "s_r", "sx", "sy", "sz"],
                   ["b_id", "_key", "b_r", "bx", "by", "bz"], keys=["_key"], residual=smaller)
-    close = (geo.chord_sq(F.col("sx"), F.col("sy"), F.col("sz"), F.col("bx"), F.col("by"), F.col("bz"))
-             <= geo.chord_limit_sq(F.col("s_r") + F.col("b_r")))
+    close = (geo.distance_m((F.col("sx"), F.col("sy"), F.col("sz")), (F.col("bx"), F.col("by"), F.col("bz")))
+             <= F.col("s_r") + F.col("b_r"))
     return (pairs.where(close)
             .select(F.col("_key").alias("user_id"),
                     F.least("s_id", "b_id").alias("zone_a"), F.greatest("s_id", "b_id").alias("zone_b")))

@@ -67,3 +67,18 @@ def running_count_asof(changes: DataFrame, probes: DataFrame, key: str | None) -
             .unionByName(probes.select(*k, "t", F.lit(0).alias("delta"), F.lit(1).alias("_kind"), *rest)))
     return (running_sum(both, k, ["t", "_kind"], F.col("delta"), "count").where(F.col("_kind") == 1)
             .select(*k, "t", *rest, "count"))
+
+
+def join_in_force(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
+    """Points with the intervals of the same key that hold their time: from ``start`` on and before ``end``, if it has one.
+
+    The points are split into runs of equal size, and an interval goes only to the runs
+    of its key whose times it reaches, so a key with most of the rows is many tasks' work.
+    """
+    placed = in_runs(points, [key, at])
+    spans = placed.groupBy(key, "_run").agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    reached = (intervals.join(spans, key)
+               .where((F.col(start) <= F.col("_last")) & (F.col(end).isNull() | (F.col(end) > F.col("_first"))))
+               .drop("_first", "_last"))
+    return (placed.join(reached, [key, "_run"])
+            .where((F.col(start) <= F.col(at)) & (F.col(end).isNull() | (F.col(at) < F.col(end)))).drop("_run"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonestream import config
+from zonestream.operators.sequences import join_in_force
 
 
 def _caller_ok():
@@ -24,7 +25,7 @@ def user_zones(requests: DataFrame, versions: DataFrame) -> DataFrame:
     v = versions.select("user_id", "geozone_id", "name", "latitude", "longitude", "radius_meters",
                         "created_at", "valid_from", "valid_to")
     w = Window.partitionBy("request_id").orderBy(F.desc("created_at"), F.asc("geozone_id"))
-    return (lists.join(v, "user_id").where(_in_force_at_request())
+    return (join_in_force(lists, v, "user_id", "at", "valid_from", "valid_to")
             .withColumn("rank", F.row_number().over(w).cast("int"))
             .select("request_id", "rank", "geozone_id", "name", "latitude", "longitude",
                     "radius_meters", "created_at"))
@@ -41,6 +42,17 @@ def user_zone_by_id(requests: DataFrame, versions: DataFrame) -> DataFrame:
                     "created_at", "updated_at"))
 
 
+def zone_popups(requests: DataFrame, found: DataFrame) -> DataFrame:
+    """What the map shows for each get request: the zone's name and radius, or that it can't be loaded.
+
+    ``found`` is what :func:`user_zone_by_id` returns.
+    """
+    zones = found.select("request_id", F.col("name").alias("title"),
+                         F.concat(F.col("radius_meters").cast("decimal(10,2)").cast("string"), F.lit("m")).alias("details"))
+    return (requests.where(F.col("kind") == "get").select("request_id").join(zones, "request_id", "left")
+            .fillna({"details": "Failed to load geozone details."}))
+
+
 def zone_read_status(requests: DataFrame, listed: DataFrame, found: DataFrame) -> DataFrame:
     """Status of every read request (401 / 404 / 200) and the zone count of a list."""
     counts = listed.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))

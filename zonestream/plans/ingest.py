@@ -68,6 +68,19 @@ def ingest_events(accepted: DataFrame, versions: DataFrame,
     return elems, hits
 
 
+def lost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that owners would have got, had the report not been dropped with its message or for its age."""
+    path = run_dir(spark, "lost_alerts")
+    messages = computed_once(I.parsed_messages(_messages(spark, data_dir)).select("message_id", "received_at", "_elems", "accepted"), path)
+    age = F.unix_micros("received_at") - F.unix_micros("ts")
+    valid = I.elements_of(messages).where("valid").join(messages.select("message_id", "accepted"), "message_id")
+    dropped = valid.where(~F.col("accepted") | (age > config.MAX_AGE_US)).withColumnRenamed("message_id", "request_id")
+    hits = G.geofence_hits_asof(dropped, common.zone_versions(spark, data_dir)).withColumnRenamed("request_id", "message_id")
+    reason = F.when(F.col("accepted"), F.lit("stale")).otherwise(F.lit("message_rejected"))
+    return (hits.join(messages.select("message_id", "accepted"), "message_id")
+            .select("message_id", "pos", "received_at", "device_id", "geozone_id", "user_id", reason.alias("reason")))
+
+
 EVENT_COLUMNS = ["message_id", "pos", "type", "device_id", "latitude", "longitude", "ts",
                  "user_id", "geozone_id", "geozone_name"]
 

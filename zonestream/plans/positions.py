@@ -139,6 +139,10 @@ def approx_devices_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_devices_per_zone(_hits(spark, data_dir))
 
 
+def device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.device_trips(common.valid_reports(spark, data_dir))
+
+
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_lateness_quantiles(common.valid_reports(spark, data_dir))
 

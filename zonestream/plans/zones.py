@@ -128,6 +128,10 @@ def zone_read_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.zone_read_status(req, R.user_zones(req, versions), R.user_zone_by_id(req, versions))
 
 
+def zone_popups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.zone_popups(_requests(spark, data_dir), user_zone_by_id(spark, data_dir))
+
+
 def initial_view(spark: SparkSession, data_dir: str) -> DataFrame:
     users = resolve_user(read_table(spark, data_dir, "session_log"))
     return R.initial_view(users, common.current_zones(spark, data_dir))
