@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_PERCENT = 8      # edits allowed for each 100 characters of an item
-LEAST_CHARS = 40       # shorter items are too common to tell
+LEAST_CHARS = 40       # shorter items have to be there word for word
 BLOCK_BYTES = 4 << 20  # item text that one pass looks for
 
 
@@ -30,7 +30,8 @@ class Item:
 
     def __init__(self, item_id: int, text: str, percent: int):
         self.item_id, self.length = item_id, len(text)
-        self.budget = len(text) * percent // 100
+        self.short = len(text) < LEAST_CHARS
+        self.budget = 0 if self.short else len(text) * percent // 100
         self.places: dict[str, int] = {}
         for i, letter in enumerate(text):
             self.places[letter] = self.places.get(letter, 0) | 1 << i
@@ -76,6 +77,10 @@ class Finder:
                 starts.setdefault(item, []).append(end + 1 - length - at)
         found = []
         for item, places in starts.items():
+            if item.short:
+                if any(not (text[max(0, p - 1):p].isalnum() or text[p + item.length:p + item.length + 1].isalnum()) for p in places):
+                    found.append({"item_id": item.item_id, "edits": 0})
+                continue
             best, spans = item.budget + 1, []
             for place in sorted(places):
                 low, high = max(0, place - item.budget), place + item.length + item.budget
@@ -96,18 +101,18 @@ def benchmark_items(text: Column, benchmark: DataFrame, percent: int = ERROR_PER
                     id_col: str = "item_id", text_col: str = "text") -> Column:
     """``item_id`` and ``edits`` of every item that a text holds, as an array.
 
-    Case and white space don't count.  Items of under 40 characters or without an
-    id are left out; a null text holds none.  Items go to the executors in blocks
+    Case and white space don't count.  Items of under 40 characters count only as exact
+    copies between word borders.  Items without an id or a text are left out; a null text holds none.  Items go to the executors in blocks
     of bounded size, each of which makes its own pass over the texts.
     """
     items = (benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text"))
-             .dropna().filter(F.length(F.trim("text")) >= LEAST_CHARS).distinct())
+             .dropna().distinct())
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     found = F.array().cast("array<struct<item_id: bigint, edits: int>>")
     for block in range(blocks):
         own = [(r["item_id"], r["text"]) for r in
                items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()]
-        own = [(i, t) for i, t in own if len(plain(t)) >= LEAST_CHARS]
+        own = [(i, t) for i, t in own if plain(t)]
         if own:
             found = F.concat(found, _finder(own, percent)(text))
     return found

@@ -33,6 +33,7 @@ BAND = 1.6       # ratio between the set sizes at which bands of sizes start
 SPARE = 1.38     # parts dealt for each part that has to match
 FULL = 2         # shingles that make a part worth matching
 TEXT_BYTES = 4 << 20  # text that is worked on at once
+LEAST_PERCENT = 80  # below, sets may have too few parts of two shingles for any number of dealings
 SKETCH_LONGS = 8  # 64-bit numbers in the bit parities of a whole set
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, odd
 
@@ -170,8 +171,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
 
     Pairs are verified in two steps.  First every node of a shared key is held
     against the key's smallest node.  Then only keys whose nodes still lie in
-    different components give the pairs between those.
+    different components give the pairs between those.  ``percent`` has to be 80 or more.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"a similarity of {percent} % is below the least of {LEAST_PERCENT} %")
     spark = docs.sparkSession
     path = run_dir(spark, "near-duplicates")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
