@@ -137,3 +137,12 @@ def test_lost_and_sent_alerts_are_all_hits_of_valid_elements(spark, sf001):
     rejected = {r["message_id"] for r in Q.reject_bad_messages(spark, sf001).where("not accepted").collect()}
     assert set(lost.values()) == {"stale", "message_rejected"}
     assert all((key[0] in rejected) == (reason == "message_rejected") for key, reason in lost.items())
+
+
+def test_repeated_key_is_valid_json(spark):
+    """The last value of a repeated key counts; what follows a value still breaks the body."""
+    body = '{"device_id": "a", "latitude": 1, "longitude": 2, "device_id": "b"}'
+    rows = spark.createDataFrame([(1, body), (2, body + "x")], "message_id long, body string").selectExpr(
+        "message_id", "timestamp'2026-03-28' as received_at", "body")
+    assert {r["message_id"]: r["reason"] for r in I.reject_bad_messages(rows).collect()} == {1: None, 2: "not_json"}
+    assert [r["device_id"] for r in I.decode_messages(rows).where("message_id = 1").collect()] == ["b"]

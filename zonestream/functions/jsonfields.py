@@ -7,7 +7,7 @@ rejected instead of being silently converted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
@@ -19,14 +19,20 @@ def parse(body: Column) -> Column:
 
     The parser stops after the first value, so the body is parsed as the only
     element of an array and as a field's value: text after the value breaks one
-    or the other.  An object that repeats a key counts as broken, since which of
-    the values is meant can't be told.
+    or the other.  Where an object repeats a key, its last value counts, if the
+    session allows that (:func:`with_repeated_keys`), else the body counts as broken.
     """
     alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
     held = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
     return F.when(alone, F.try_variant_get(held, "$.v", "variant"))
 
 
+def with_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the frame's session read JSON objects that repeat a key, which is valid JSON."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def vtype(v: Column) -> Column:
     """JSON type name of a variant value ('STRING', 'BIGINT', 'OBJECT<...>', 'VOID' ...)."""
     return F.schema_of_variant(v)

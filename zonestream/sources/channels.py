@@ -27,7 +27,7 @@ def parse_events(events: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> DataFr
     repeated per rule.
     """
     v = F.col("_v")
-    fields = (with_computed_once(events, {"_v": J.parse(F.col("body"))})
+    fields = (with_computed_once(J.with_repeated_keys(events), {"_v": J.parse(F.col("body"))})
               .withColumns({
                   "_obj": J.is_object(v),
                   "_type": J.string_field(v, "type"),

@@ -59,7 +59,7 @@ def parsed_messages(messages: DataFrame, tz: str = config.DEVICE_TIME_ZONE) -> D
     """Distinct messages with the element fields, element count, acceptance
     and reject reason.  Each body is parsed once and each element field read
     once; the whole-message test is a ``forall`` over the small field structs."""
-    parsed = with_computed_once(distinct_messages(messages), {"_v": J.parse(F.col("body"))})
+    parsed = with_computed_once(J.with_repeated_keys(distinct_messages(messages)), {"_v": J.parse(F.col("body"))})
     m = (with_computed_once(parsed, {"_elems": F.transform(_elements(F.col("_v")), element_fields)})
          .withColumn("_ok", F.col("_v").isNotNull())
          .drop("_v"))
