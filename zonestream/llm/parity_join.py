@@ -35,6 +35,8 @@ FULL = 2         # shingles that make a part worth matching
 TEXT_BYTES = 4 << 20  # text that is worked on at once
 LEAST_PERCENT = 80  # below, sets may have too few parts of two shingles for any number of dealings
 SKETCH_LONGS = 8  # 64-bit numbers in the bit parities of a whole set
+WIDE_LONGS = 64   # the same for sets of WIDE_FROM elements or more, which fill the short ones
+WIDE_FROM = 600
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, odd
 
 
@@ -104,10 +106,9 @@ def parity_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def bit_parities(shingles: np.ndarray) -> np.ndarray:
+def bit_parities(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
     """Whether an odd number of shingles falls on each bit; one shingle flips one bit."""
-    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_LONGS),
-                      minlength=64 * SKETCH_LONGS) & 1
+    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * longs), minlength=64 * longs) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -121,13 +122,14 @@ def _describe(words: int, percent: int):
                 keys = [parity_keys(s, percent) if len(s) else s for s in sets]
                 offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 bits = np.concatenate([bit_parities(s) for s in sets])
+                wide = [bit_parities(s, WIDE_LONGS) if len(s) >= WIDE_FROM else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(np.array(prints, np.uint64).view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64))),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_LONGS),
-                                              pa.array(bits))],
-                    ["doc_id", "n_shingles", "node", "keys", "bits"])
+                                              pa.array(bits)), pa.array(wide, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "node", "keys", "bits", "wide"])
     return describe
 
 
@@ -144,10 +146,18 @@ def _sets(words: int):
     return sets
 
 
-def _may_link(percent: int, size_a: str, bits_a: str, size_b: str, bits_b: str) -> Column:
-    """Whether the bits that differ leave room for the similarity."""
-    differ = sum((F.bit_count(F.col(bits_a)[i].bitwiseXOR(F.col(bits_b)[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    return (100 + percent) * differ <= (100 - percent) * (F.col(size_a) + F.col(size_b))
+def _may_link(percent: int, a: str, b: str) -> Column:
+    """Whether the sizes of two sets and the bits that differ leave room for the similarity.
+
+    ``a`` and ``b`` are columns of ``n``, ``bits`` and ``wide``.
+    """
+    a, b = F.col(a), F.col(b)
+    room = (100 - percent) * (a["n"] + b["n"])
+    differ = sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    each = F.zip_with(a["wide"], b["wide"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))  # null unless both sets are large
+    differ_wide = F.aggregate(each, F.lit(0), lambda total, x: total + x)
+    return ((percent * F.greatest(a["n"], b["n"]) <= 100 * F.least(a["n"], b["n"])) & ((100 + percent) * differ <= room)
+            & F.coalesce((100 + percent) * differ_wide <= room, F.lit(True)))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -178,7 +188,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     spark = docs.sparkSession
     path = run_dir(spark, "near-duplicates")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows.mapInArrow(_describe(words, percent), "doc_id long, n_shingles long, node long, keys array<long>, bits array<long>") \
+    rows.mapInArrow(_describe(words, percent), "doc_id long, n_shingles long, node long, keys array<long>, bits array<long>, wide array<long>") \
         .write.parquet(f"{path}/rows")
     described = spark.read.parquet(f"{path}/rows")
     nodes = described.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -187,11 +197,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     (keys.select("key", "node", F.min("node").over(of_key).alias("first"), F.max("node").over(of_key).alias("last"))
      .filter("first != last").distinct().write.parquet(f"{path}/shared"))
     shared = spark.read.parquet(f"{path}/shared")
-    sketches = described.select("node", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["node"])
-    first = sketches.toDF("first", "n_first", "bits_first")
+    sketches = described.select("node", F.struct(F.col("n_shingles").alias("n"), "bits", "wide").alias("sketch")).dropDuplicates(["node"])
+    first = sketches.toDF("first", "first_sketch")
     pairs = (shared.filter("node != first").select("first", "node").distinct()
              .join(sketches, "node").join(first, "first")
-             .filter(_may_link(percent, "n", "bits", "n_first", "bits_first"))
+             .filter(_may_link(percent, "sketch", "first_sketch"))
              .select(F.col("first").alias("a"), F.col("node").alias("b")))
     (rows.join(nodes.join(shared.select("node").distinct(), "node"), "doc_id", "inner")
      .select("node", "text").mapInArrow(_sets(words), "node long, shingles array<long>")
@@ -205,10 +215,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
               .select("key", "node", F.coalesce("component", "node").alias("component")))
     mixed = (placed.withColumn("low", F.min("component").over(of_key)).withColumn("high", F.max("component").over(of_key))
              .filter("low != high").select("key", "node", "component").join(sketches, "node"))
-    other = mixed.toDF("other", "key", "other_component", "other_n", "other_bits")
+    other = mixed.toDF("other", "key", "other_component", "other_sketch")
     rest = (mixed.join(other, (mixed["key"] == other["key"]) & (F.col("node") < F.col("other"))
                        & (F.col("component") != F.col("other_component"))
-                       & _may_link(percent, "n", "bits", "other_n", "other_bits"))
+                       & _may_link(percent, "sketch", "other_sketch"))
             .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
     _linked(rest, sets, percent).write.parquet(f"{path}/more-links")
     links = links.union(spark.read.parquet(f"{path}/more-links"))
