@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from zonestream.llm.segments import text_slices
 
 DIMENSIONS = 1024
-TEXT_BYTES = 4 << 20  # text that is worked on at once
+TEXT_BYTES = 1 << 20  # text that is worked on at once
+KEYS_AT_ONCE = 1 << 14  # sequences whose vectors are held at once
 ROWS_AT_ONCE = 256    # texts whose counts are held as one matrix
 UNKNOWN = "und"
 
@@ -51,14 +52,17 @@ def text_vectors(texts: pa.Array) -> np.ndarray:
     owner, gram = owner[whole], np.asarray(grams.indices)
     keys = np.asarray(grams.dictionary)
     vectors = np.array([_letter(int(c)) for c in alphabet], np.int8).reshape(n, DIMENSIONS)
-    bound = (vectors[keys // (n * n)] * np.roll(vectors, 1, 1)[keys // n % n]
-             * np.roll(vectors, 2, 1)[keys % n]).astype(np.float32)
     found = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for first in range(0, len(texts), ROWS_AT_ONCE):
-        rows = slice(*np.searchsorted(owner, [first, first + ROWS_AT_ONCE]))
-        height = min(ROWS_AT_ONCE, len(texts) - first)
-        counts = np.bincount((owner[rows] - first) * len(keys) + gram[rows], minlength=height * len(keys))
-        found[first:first + height] = counts.reshape(height, len(keys)).astype(np.float32) @ bound
+    for start in range(0, len(keys), KEYS_AT_ONCE):
+        own = keys[start:start + KEYS_AT_ONCE]
+        bound = (vectors[own // (n * n)] * np.roll(vectors, 1, 1)[own // n % n] * np.roll(vectors, 2, 1)[own % n]).astype(np.float32)
+        here = (gram >= start) & (gram < start + len(own))
+        text, key = owner[here], gram[here] - start
+        for first in range(0, len(texts), ROWS_AT_ONCE):
+            rows = slice(*np.searchsorted(text, [first, first + ROWS_AT_ONCE]))
+            height = min(ROWS_AT_ONCE, len(texts) - first)
+            counts = np.bincount((text[rows] - first) * len(own) + key[rows], minlength=height * len(own))
+            found[first:first + height] += counts.reshape(height, len(own)).astype(np.float32) @ bound
     length = np.linalg.norm(found, axis=1, keepdims=True)
     return np.divide(found, length, out=found, where=length > 0)
 
