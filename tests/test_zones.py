@@ -27,6 +27,7 @@ CASES = [
     ("user_zones", Q.USER_ZONES_SQL),
     ("user_zone_by_id", Q.USER_ZONE_BY_ID_SQL),
     ("initial_view", Q.INITIAL_VIEW_SQL),
+    ("zone_popups", Q.ZONE_POPUPS_SQL),
 ]
 
 

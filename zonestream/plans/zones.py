@@ -194,6 +194,16 @@ select r.request_id, v.geozone_id, v.name, v.latitude, v.longitude, v.radius_met
 from zone_requests r join versions v on v.user_id = r.user_id and v.geozone_id = lower(r.geozone_id)
 where r.kind = 'get' and r.user_id <> '' and v.valid_from <= r."at" and (v.valid_to is null or r."at" < v.valid_to)"""
 
+ZONE_POPUPS_SQL = "with " + ZONE_FOLD_CTE + """,
+found as (
+  select r.request_id, v.name, v.radius_meters
+  from zone_requests r join versions v on v.user_id = r.user_id and v.geozone_id = lower(r.geozone_id)
+  where r.kind = 'get' and r.user_id <> '' and v.valid_from <= r."at" and (v.valid_to is null or r."at" < v.valid_to)
+)
+select r.request_id, f.name as title,
+       coalesce(printf('%.2fm', f.radius_meters), 'Failed to load geozone details.') as details
+from zone_requests r left join found f using (request_id) where r.kind = 'get'"""
+
 INITIAL_VIEW_SQL = "with " + ZONE_FOLD_CTE + """,
 users as (
   select distinct coalesce(nullif(query_user_id, ''), nullif(header_user_id, '')) as user_id
