@@ -229,3 +229,15 @@ def test_stream_queries_equal_batch(spark, sf0001, query):
     }[query]
     got = getattr(streams, query)(spark, sf0001)
     assert _rows(got, got.columns) == _rows(batch(spark, sf0001).select(*got.columns), got.columns)
+
+
+def test_waiting_files_are_taken_together(spark, sf0001, tmp_path):
+    """A backlog of small files is one micro-batch, and each hour's keys are one file."""
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    for path, rows in land_in_parts(f"{sf0001}/device_positions.parquet", landing, "received_at", 5):
+        pq.write_table(rows, path)
+    SP.validate_positions(read_table_stream(spark, landing, "device_positions", landing=True), out, ck)
+    assert len(list((tmp_path / "ck" / "commits").glob("[0-9]*"))) == 1
+    hours = list((tmp_path / "out" / "landed" / "batch_id=0").glob("hour=*"))
+    assert len(hours) > 1 and all(len(list(hour.glob("*.parquet"))) == 1 for hour in hours)

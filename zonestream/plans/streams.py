@@ -1,6 +1,6 @@
 """Streaming queries: each reads the landed tables of ``data_dir`` as streams,
-runs until it has caught up with everything available (micro-batches of one
-landed file each), and returns the table it maintains.  Outputs and
+runs until it has caught up with everything available (micro-batches of bounded
+bytes), and returns the table it maintains.  Outputs and
 checkpoints live in a fresh folder under the cluster's shared folder; passing
 the same ``out`` again resumes from the checkpoint."""
 

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` (or, with ``partition_by``, only the
-    partitions present in ``df``)."""
+    partitions present in ``df``).  The rows of a partition are brought together
+    first, so it gets as many files as its size needs and not one from every task."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -31,7 +34,7 @@ def first_landed(batch: DataFrame, path: str, key: list[str], batch_id: int,
     """One row for each key of a micro-batch that no earlier micro-batch held.
 
     Copies of a row carry its arrival time, so only the keys landed for the same
-    hours are read, however late a copy comes.  The new keys are recorded at
+    hours are listed and read, however late a copy comes.  The new keys are recorded at
     ``path``; replaying a micro-batch gives the same rows.
     """
     spark = batch.sparkSession
@@ -39,11 +42,10 @@ def first_landed(batch: DataFrame, path: str, key: list[str], batch_id: int,
     rows = batch.dropDuplicates(key).withColumn("hour", F.concat(F.lit("h"), hour)).checkpoint(eager=True)
     hours = [r["hour"] for r in rows.select("hour").distinct().collect()]
     keys = rows.select(*key, "hour").withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-    seen = (read_or_empty(spark, path, keys.schema)
-            .where(F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)).select(*key))
+    seen = (read_or_empty(spark, f"{path}/batch_id=*/hour={{{','.join(sorted(hours)) or 'none'}}}", keys.schema, path)
+            .where(F.col("batch_id") < batch_id).select(*key))
     new = rows.join(seen, key, "left_anti").checkpoint(eager=True)
-    (new.select(*key, "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour").parquet(f"{path}/batch_id={int(batch_id)}"))
+    write_table(new.select(*key, "hour"), f"{path}/batch_id={int(batch_id)}", ["hour"])
     return new.drop("hour")
 
 
@@ -67,7 +69,8 @@ def replace_groups(path: str, rows: DataFrame, group_cols: list[str], buckets: i
     overwrite).  Replaying the same rows gives the same table.
     """
     spark = rows.sparkSession
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*group_cols), F.lit(buckets)).cast("int"))
+    # Several steps read the rows, and those of a streaming aggregate would update its state in each.
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*group_cols), F.lit(buckets)).cast("int")).checkpoint(eager=True)
     existing = read_or_empty(spark, path, rows.schema)
     touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
     kept = (existing.where(F.col("bucket").isin(touched))
@@ -87,10 +90,13 @@ def merge_into_buckets(path: str, rows: DataFrame, key: list[str]) -> DataFrame:
     return merged
 
 
-def read_or_empty(spark, path: str, schema) -> DataFrame:
-    """Read a written table with a known schema; empty when nothing was written yet."""
+def read_or_empty(spark, path: str, schema, base: str | None = None) -> DataFrame:
+    """Read a written table with a known schema; empty when nothing was written yet.
+
+    ``path`` may be a pattern for some partition folders of the table at ``base``.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**({"basePath": base} if base else {})).parquet(path)
     except Exception as err:  # nothing written yet
         if not is_missing(err):
             raise
