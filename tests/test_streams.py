@@ -241,3 +241,18 @@ def test_waiting_files_are_taken_together(spark, sf0001, tmp_path):
     assert len(list((tmp_path / "ck" / "commits").glob("[0-9]*"))) == 1
     hours = list((tmp_path / "out" / "landed" / "batch_id=0").glob("hour=*"))
     assert len(hours) > 1 and all(len(list(hour.glob("*.parquet"))) == 1 for hour in hours)
+
+
+def test_latest_position_needs_no_state_beside_its_table(spark, sf0001, tmp_path):
+    """Every bucket is one file, and an older report that comes late changes nothing."""
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    SP.latest_positions(read_table_stream(spark, sf0001, "device_positions"), out, ck)
+    assert not (tmp_path / "ck" / "state").exists()
+    buckets = list((tmp_path / "out" / "latest").glob("bucket=*"))
+    assert buckets and all(len(list(bucket.glob("*.parquet"))) == 1 for bucket in buckets)
+    cols = ["device_id", "latitude", "longitude", "ts", "received_at"]
+    before = _rows(spark.read.parquet(f"{out}/latest"), cols)
+    oldest = read_table(spark, sf0001, "device_positions").orderBy("received_at").limit(200)
+    oldest.write.parquet(str(tmp_path / "late"))
+    SP.latest_positions(read_table_stream(spark, str(tmp_path / "late"), "device_positions", landing=True), out, f"{ck}-late")
+    assert _rows(spark.read.parquet(f"{out}/latest"), cols) == before

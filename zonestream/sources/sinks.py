@@ -60,24 +60,21 @@ def computed_once(df: DataFrame, path: str) -> DataFrame:
     return read_back(df, path)
 
 
-def replace_groups(path: str, rows: DataFrame, group_cols: list[str], buckets: int = 64) -> None:
-    """Replace every group (by ``group_cols``) present in ``rows`` in the table
-    at ``path``, keeping all other groups.
+def keep_greatest(path: str, rows: DataFrame, key: list[str], order: list[str], buckets: int = 64) -> None:
+    """Keep, in the table at ``path``, the row of each ``key`` that is greatest in ``order``, of all rows ever given.
 
-    The table is partitioned into hash buckets of the group key; only the
-    buckets that hold a replaced group are rewritten (dynamic partition
-    overwrite).  Replaying the same rows gives the same table.
+    The table is partitioned into hash buckets of the key; only buckets that hold a
+    given key are rewritten.  Giving the same rows again, or older ones, changes nothing.
     """
-    spark = rows.sparkSession
-    # Several steps read the rows, and those of a streaming aggregate would update its state in each.
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*group_cols), F.lit(buckets)).cast("int")).checkpoint(eager=True)
-    existing = read_or_empty(spark, path, rows.schema)
-    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-    kept = (existing.where(F.col("bucket").isin(touched))
-            .join(rows.select(*group_cols).distinct(), group_cols, "left_anti"))
-    # Materialise before overwriting the buckets the new content was read from.
-    out = kept.unionByName(rows).checkpoint(eager=True)
-    write_table(out, path, ["bucket"])
+    def best(df: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*[c for c in rows.columns if c not in key]), F.struct(*order))
+        return df.groupBy("bucket", *key).agg(row.alias("_row")).select(*key, "_row.*", "bucket")
+
+    new = best(rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))).checkpoint(eager=True)
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    stored = read_or_empty(rows.sparkSession, path, new.schema).where(F.col("bucket").isin(touched))
+    # Stored before the buckets are overwritten that the new content is read from.
+    write_table(best(stored.unionByName(new)).checkpoint(eager=True), path, ["bucket"])
 
 
 def merge_into_buckets(path: str, rows: DataFrame, key: list[str]) -> DataFrame:

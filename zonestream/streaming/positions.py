@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonestream import config
 from zonestream.operators import positions as P
 from zonestream.operators.geofence import geofence_hits_asof
-from zonestream.sources.sinks import first_landed, read_back, replace_groups, write_batch
+from zonestream.sources.sinks import first_landed, keep_greatest, read_back, write_batch
 from zonestream.streaming.runner import run_until_caught_up
 
 
@@ -50,21 +50,16 @@ def positions_to_alerts(stream: DataFrame, versions_of: Callable[[DataFrame], Da
 
 def latest_positions(stream: DataFrame, out: str, checkpoint: str,
                      max_age_us: int = config.MAX_AGE_US, run=run_until_caught_up) -> None:
-    """Maintain the last received fresh position per device.
+    """Maintain the last received fresh position per device at ``{out}/latest``.
 
-    A streaming aggregate keeps, per device, the report with the greatest
-    (received_at, request_id, pos); each micro-batch upserts the devices it
-    changed into the output table.  Copies and older reports never win.
+    The table itself is the state: each micro-batch is reduced to one report per
+    device, the one with the greatest (received_at, request_id, pos), and merged
+    into it.  Copies and older reports never win.
     """
-    checked = P.with_validity(stream.select(*P.STORED_COLUMNS))
-    fresh = (checked.where("valid")
-             .where(F.unix_micros("received_at") - F.unix_micros("ts") <= F.lit(max_age_us)))
-    order = F.struct("received_at", "request_id", "pos")
-    best = (fresh.groupBy("device_id")
-            .agg(F.max_by(F.struct("latitude", "longitude", "ts", "received_at"), order).alias("b"))
-            .select("device_id", "b.latitude", "b.longitude", "b.ts", "b.received_at"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_groups(f"{out}/latest", batch, ["device_id"])
+        fresh = (P.with_validity(batch.select(*P.STORED_COLUMNS)).where("valid")
+                 .where(F.unix_micros("received_at") - F.unix_micros("ts") <= F.lit(max_age_us)))
+        keep_greatest(f"{out}/latest", fresh.select("device_id", "latitude", "longitude", "ts", "received_at", "request_id", "pos"),
+                      ["device_id"], ["received_at", "request_id", "pos"])
 
-    run(best, handle, checkpoint, output_mode="update")
+    run(stream, handle, checkpoint)
