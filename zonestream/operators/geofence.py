@@ -16,7 +16,8 @@ de-duplication is needed after the join.
 
 The zone cells are written as Parquet first, so Spark knows their size in bytes:
 it broadcasts a small table, and shuffles both sides on the cell key otherwise,
-splitting the cells that hold a large share of all positions.
+splitting the cells that hold a large share of all positions.  Before that, points
+drop their cells that no zone touches, so only those near some zone are shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from zonestream.functions import geo
 from zonestream.session import run_dir
 
 CELL_KEY = ["tier", "cy", "cx"]
+# Up to this many cells that zones touch, their numbers are sent to every task.
+TOUCHED_CELLS = 1 << 21
 
 
 def zone_cells(zones: DataFrame, zone_cols: list[str]) -> DataFrame:
@@ -56,6 +59,19 @@ def point_cells(points: DataFrame, point_cols: list[str], tiers: list[int]) -> D
             .select(*point_cols, "px", "py", "pz", "c.tier", "c.cy", "c.cx"))
 
 
+def cell_number() -> Column:
+    """The columns of ``CELL_KEY`` as one number, unlike for unlike cells."""
+    return (F.col("tier").cast("long") * max(geo.TIER_CELLS) + F.col("cy")) * max(geo.TIER_CELLS) + F.col("cx")
+
+
+def near_zones(cells_of_points: DataFrame, cells: DataFrame, limit: int = TOUCHED_CELLS) -> DataFrame:
+    """Rows whose cell some zone touches; all rows if those cells are more than ``limit``."""
+    touched = cells.select(cell_number().alias("_cell")).distinct()
+    if touched.count() > limit:
+        return cells_of_points
+    return cells_of_points.withColumn("_cell", cell_number()).join(F.broadcast(touched), "_cell", "left_semi").drop("_cell")
+
+
 def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols: list[str],
           residual: Column | None = None, keys: list[str] | None = None) -> DataFrame:
     """All (point, zone) pairs with the point inside the zone's circle.
@@ -77,7 +93,7 @@ def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols:
                           F.col("zx"), F.col("zy"), F.col("zz")) <= F.col("lim2")
     if residual is not None:
         inside = inside & residual
-    joined = point_cells(points, point_cols, tiers).join(cells, CELL_KEY + keys).where(inside)
+    joined = near_zones(point_cells(points, point_cols, tiers), cells).join(cells, CELL_KEY + keys).where(inside)
     return joined.select(*point_cols, *[c for c in zone_cols if c not in keys])
 
 
