@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from zonestream.llm import lexical_search as L
@@ -49,3 +50,18 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b", "x")], DOCS), spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert L.best_documents(docs.filter("false"), items).count() == L.best_documents(docs, items.filter("false")).count() == 0
     assert [tuple(x) for x in L.best_documents(docs, items).collect()] == list(ranked([(1, "a b")], [(1, "a")], 50))
+
+
+def test_stored_blocks_are_few_to_a_file(spark, monkeypatch, tmp_path):
+    """However much text a task reads, a file holds no more blocks than a reader can take at once."""
+    monkeypatch.setattr(L, "run_dir", lambda *_: str(tmp_path))
+    docs = [(i, f"w{i} " * 20) for i in range(40)]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"  # each batch is a block of its own
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "4")
+    got = L.best_documents(spark.createDataFrame([(i, t, "x") for i, t in docs], DOCS).coalesce(1),
+                           spark.createDataFrame([(1, "w7 w8")], "item_id long, text string"))
+    spark.conf.set(batch, before)
+    assert [tuple(r) for r in got.collect()] == list(ranked(docs, [(1, "w7 w8")], 50))
+    held = [pq.read_metadata(f).num_rows for f in (tmp_path / "blocks").glob("*.parquet")]
+    assert sum(held) > L.FILE_BLOCKS >= max(held)

@@ -29,6 +29,7 @@ from zonestream.llm.tiles import against_all
 from zonestream.session import run_dir
 
 BLOCK_BYTES = 4 << 20   # text in a block of documents
+FILE_BLOCKS = 4         # blocks in a file; readers and writers hold all rows of a file at once
 BUCKET = 1024           # documents in a bucket
 PART_TERMS = 1 << 16    # terms in a part of the queries
 PART_ITEMS = 2048       # queries in a part
@@ -187,7 +188,7 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 50, id_col: str =
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "lexical-search")
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-     .mapInArrow(_pack, BLOCK).write.parquet(f"{path}/blocks"))
+     .mapInArrow(_pack, BLOCK).write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(f"{path}/blocks"))
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
     totals = blocks.select(F.size(F.filter("lengths", lambda n: n > 0)).cast("long").alias("documents"),
                            F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("occurrences"))
