@@ -177,3 +177,34 @@ def test_routed_and_undelivered_alerts_partition_ok_alerts(spark, sf001):
     routed = {r["seq"] for r in delivery.route_alerts(spark, sf001).select("seq").collect()}
     undelivered = {r["seq"] for r in delivery.undelivered_alerts(spark, sf001).select("seq").collect()}
     assert routed | undelivered == ok and not routed & undelivered
+
+
+def _made_up_hits(spark):
+    """Hits of one device in zone z with what the match knows of the report before."""
+    return spark.sql("""
+        select r as request_id, 0 as pos, 'd' as device_id, 'z' as geozone_id, timestamp_seconds(t) as ts,
+               named_struct('ts', timestamp_seconds(p)) as prev, inside as prev_inside
+        from values (1, 10, null, false), (2, 30, 10, true), (4, 90, 50, false) as rows(r, t, p, inside)""")
+
+
+def test_dwell_by_day_reads_each_hit_once(spark):
+    from zonestream.operators import events as E
+
+    found = E.zone_dwell_by_day(None, _made_up_hits(spark))
+    assert [(r["hits"], r["dwell_seconds"]) for r in found.collect()] == [(3, 20.0)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_match_tells_whether_the_place_before_was_inside(spark):
+    from zonestream.operators import geofence as G
+
+    # A circle of 1 km over the date line; the places before are inside beyond the line, outside, and missing.
+    zones = spark.sql("select 'z' as geozone_id, 'u' as user_id, 'n' as name, 0D as latitude, 180D as longitude, 1000 as radius_meters")
+    points = spark.sql("""
+        select r as request_id, 0 as pos, 'd' as device_id, 0D as latitude, 179.999D as longitude,
+               timestamp_seconds(r) as ts, timestamp_seconds(r) as received_at,
+               if(lon is null, null, named_struct('latitude', 0D, 'longitude', lon)) as prev
+        from values (1, -179.999D), (2, 179.9D), (3, null) as rows(r, lon)""")
+    got = {r["request_id"]: r["prev_inside"] for r in G.geofence_hits(points, zones, also="prev").collect()}
+    assert got == {1: True, 2: False, 3: False}
+    assert "prev_inside" in G.geofence_hits(points, zones.limit(0), also="prev").columns

@@ -90,35 +90,42 @@ def device_trips(valid: DataFrame, silence_minutes: float = 15) -> DataFrame:
 
 
 def with_previous_report(fresh: DataFrame) -> DataFrame:
-    """Fresh reports with ``prev`` = (request_id, pos, ts) of the device's previous
+    """Fresh reports with ``prev`` = (request_id, pos, ts, latitude, longitude) of the device's previous
     report in (ts, received_at, request_id, pos) order.  A hot device spreads over many tasks."""
-    return with_previous(fresh.select("device_id", *TRACK_ORDER), "device_id", TRACK_ORDER,
-                         ["request_id", "pos", "ts"])
+    place = [c for c in ("latitude", "longitude") if c in fresh.columns]
+    return with_previous(fresh.select("device_id", *TRACK_ORDER, *place), "device_id", TRACK_ORDER,
+                         ["request_id", "pos", "ts", *place]).drop("_run")
+
+
+def _with_previous_inside(fresh: DataFrame, hits: DataFrame) -> DataFrame:
+    """Hits with ``prev_ts``, the time of the device's previous report, and ``prev_inside``: whether that was in the same zone.
+
+    Hits can outnumber the reports by far.  Where they were matched with the previous report's
+    place at hand, they carry both already; else they are joined with themselves.
+    """
+    columns = [*REPORT_KEY, "geozone_id", "device_id", "ts"]
+    if "prev_inside" in hits.columns:
+        return hits.select(*columns, F.col("prev.ts").alias("prev_ts"), "prev_inside")
+    prev = with_previous_report(fresh).select(
+        *REPORT_KEY, F.col("prev.request_id").alias("prev_request_id"), F.col("prev.pos").alias("prev_pos"),
+        F.col("prev.ts").alias("prev_ts"))
+    inside_before = hits.select(F.col("request_id").alias("prev_request_id"), F.col("pos").alias("prev_pos"),
+                                "geozone_id", F.lit(True).alias("_inside"))
+    return (hits.select(*columns).join(prev, REPORT_KEY)
+            .join(inside_before, ["prev_request_id", "prev_pos", "geozone_id"], "left")
+            .select(*columns, "prev_ts", F.coalesce("_inside", F.lit(False)).alias("prev_inside")))
 
 
 def zone_entry_events(fresh: DataFrame, hits: DataFrame) -> DataFrame:
     """Hits whose report's predecessor (same device) was not inside the same zone."""
-    prev = with_previous_report(fresh).select(
-        *REPORT_KEY, F.col("prev.request_id").alias("prev_request_id"), F.col("prev.pos").alias("prev_pos"))
-    h = hits.select(*REPORT_KEY, "geozone_id", "device_id", "ts")
-    inside_before = h.select(F.col("request_id").alias("prev_request_id"), F.col("pos").alias("prev_pos"),
-                             "geozone_id")
-    return (h.join(prev, REPORT_KEY)
-            .join(inside_before, ["prev_request_id", "prev_pos", "geozone_id"], "left_anti")
+    return (_with_previous_inside(fresh, hits).where(~F.col("prev_inside"))
             .select("device_id", "geozone_id", "request_id", "pos", "ts"))
 
 
 def _inside_steps(fresh: DataFrame, hits: DataFrame) -> DataFrame:
     """Hits with ``since``: the time of the device's previous report where that was in the same zone, else null."""
-    prev = with_previous_report(fresh).select(
-        *REPORT_KEY, F.col("prev.request_id").alias("prev_request_id"), F.col("prev.pos").alias("prev_pos"),
-        F.col("prev.ts").alias("prev_ts"))
-    h = hits.select(*REPORT_KEY, "geozone_id", "device_id", "ts")
-    inside_before = h.select(F.col("request_id").alias("prev_request_id"), F.col("pos").alias("prev_pos"),
-                             "geozone_id", F.lit(True).alias("prev_inside"))
-    return (h.join(prev, REPORT_KEY)
-            .join(inside_before, ["prev_request_id", "prev_pos", "geozone_id"], "left")
-            .select("device_id", "geozone_id", "ts", F.when(F.col("prev_inside"), F.col("prev_ts")).alias("since")))
+    return _with_previous_inside(fresh, hits).select(
+        "device_id", "geozone_id", "ts", F.when(F.col("prev_inside"), F.col("prev_ts")).alias("since"))
 
 
 def zone_dwell_time(fresh: DataFrame, hits: DataFrame) -> DataFrame:

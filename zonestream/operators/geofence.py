@@ -73,13 +73,15 @@ def near_zones(cells_of_points: DataFrame, cells: DataFrame, limit: int = TOUCHE
 
 
 def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols: list[str],
-          residual: Column | None = None, keys: list[str] | None = None) -> DataFrame:
+          residual: Column | None = None, keys: list[str] | None = None, also: str | None = None) -> DataFrame:
     """All (point, zone) pairs with the point inside the zone's circle.
 
     ``points`` needs latitude/longitude, ``zones`` latitude/longitude/
     radius_meters; the output holds ``point_cols`` and ``zone_cols``.
     ``residual`` is an extra join condition (e.g. a validity interval);
     ``keys`` are extra equality keys, columns of the same name on both sides.
+    ``also`` names one of ``point_cols``, a struct with a second place of the point; the
+    column ``{also}_inside`` then tells whether that place is inside the same circle.
     """
     keys = list(keys or [])
     path = run_dir(zones.sparkSession, "zone-cells")
@@ -88,13 +90,19 @@ def match(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols:
     cells = zones.sparkSession.read.schema(found.schema).parquet(path)
     tiers = [r["tier"] for r in cells.select("tier").distinct().collect()]
     if not tiers:
-        return _empty_pairs(points, zones, point_cols, zone_cols)
-    inside = geo.chord_sq(F.col("px"), F.col("py"), F.col("pz"),
-                          F.col("zx"), F.col("zy"), F.col("zz")) <= F.col("lim2")
+        pairs = _empty_pairs(points, zones, point_cols, zone_cols)
+        return pairs.withColumn(f"{also}_inside", F.lit(False)) if also else pairs
+
+    def within(*place: Column) -> Column:
+        return geo.chord_sq(*place, F.col("zx"), F.col("zy"), F.col("zz")) <= F.col("lim2")
+
+    inside = within(F.col("px"), F.col("py"), F.col("pz"))
     if residual is not None:
         inside = inside & residual
     joined = near_zones(point_cells(points, point_cols, tiers), cells).join(cells, CELL_KEY + keys).where(inside)
-    return joined.select(*point_cols, *[c for c in zone_cols if c not in keys])
+    second = [F.coalesce(within(*geo.ecef(F.col(f"{also}.latitude"), F.col(f"{also}.longitude"))), F.lit(False))
+              .alias(f"{also}_inside")] if also else []
+    return joined.select(*point_cols, *[c for c in zone_cols if c not in keys], *second)
 
 
 def _empty_pairs(points: DataFrame, zones: DataFrame, point_cols: list[str], zone_cols: list[str]) -> DataFrame:
@@ -108,12 +116,12 @@ def _empty_pairs(points: DataFrame, zones: DataFrame, point_cols: list[str], zon
 POINT_COLS = ["request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at"]
 
 
-def geofence_hits(fresh: DataFrame, zones: DataFrame, **kw) -> DataFrame:
-    """Pairs of fresh reports and current zones, with the columns alerts need."""
+def geofence_hits(fresh: DataFrame, zones: DataFrame, also: str | None = None, **kw) -> DataFrame:
+    """Pairs of fresh reports and current zones, with the columns alerts need (``also``: see :func:`match`)."""
     z = zones.select(F.col("geozone_id"), F.col("user_id"), F.col("name").alias("geozone_name"),
                      "latitude", "longitude", "radius_meters")
-    pts = fresh.select(*POINT_COLS)
-    return match(pts, z, POINT_COLS, ["geozone_id", "user_id", "geozone_name"], **kw)
+    cols = [*POINT_COLS, also] if also else POINT_COLS
+    return match(fresh.select(*cols), z, cols, ["geozone_id", "user_id", "geozone_name"], also=also, **kw)
 
 
 def geofence_match(fresh: DataFrame, zones: DataFrame, **kw) -> DataFrame:

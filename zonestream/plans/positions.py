@@ -115,24 +115,23 @@ def alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.alerts_daily(_hits_asof(spark, data_dir))
 
 
-def _fresh_and_hits(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    """Fresh reports and their zones, each computed once."""
-    path = run_dir(spark, job)
-    fresh = computed_once(common.fresh_reports(spark, data_dir), f"{path}/fresh")
-    return fresh, computed_once(G.geofence_hits(fresh, common.current_zones(spark, data_dir)), f"{path}/hits")
+def _fresh_and_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fresh reports with their predecessors, and their zones with whether the predecessor was inside too."""
+    tracks = E.with_previous_report(common.fresh_reports(spark, data_dir))
+    return tracks, G.geofence_hits(tracks, common.current_zones(spark, data_dir), also="prev")
 
 
 def zone_entry_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.zone_entry_events(*_fresh_and_hits(spark, data_dir, "zone_entry_events"))
+    return E.zone_entry_events(*_fresh_and_hits(spark, data_dir))
 
 
 def zone_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.zone_dwell_time(*_fresh_and_hits(spark, data_dir, "zone_dwell_time"))
+    return E.zone_dwell_time(*_fresh_and_hits(spark, data_dir))
 
 
 def zone_dwell_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily presence: hits and seconds of each device in each zone, by UTC day."""
-    return E.zone_dwell_by_day(*_fresh_and_hits(spark, data_dir, "zone_dwell_by_day"))
+    return E.zone_dwell_by_day(*_fresh_and_hits(spark, data_dir))
 
 
 def approx_devices_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
