@@ -195,6 +195,14 @@ def test_dwell_by_day_reads_each_hit_once(spark):
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_dwell_time_reads_each_hit_once(spark):
+    from zonestream.operators import events as E
+
+    found = E.zone_dwell_time(None, _made_up_hits(spark))
+    assert [(r["hits"], r["dwell_seconds"]) for r in found.collect()] == [(3, 20.0)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_match_tells_whether_the_place_before_was_inside(spark):
     from zonestream.operators import geofence as G
 
