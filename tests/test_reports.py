@@ -203,6 +203,14 @@ def test_dwell_time_reads_each_hit_once(spark):
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_entries_read_each_hit_once(spark):
+    from zonestream.operators import events as E
+
+    found = E.zone_entry_events(None, _made_up_hits(spark))
+    assert sorted(r["request_id"] for r in found.collect()) == [1, 4]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_match_tells_whether_the_place_before_was_inside(spark):
     from zonestream.operators import geofence as G
 
