@@ -224,3 +224,15 @@ def test_match_tells_whether_the_place_before_was_inside(spark):
     got = {r["request_id"]: r["prev_inside"] for r in G.geofence_hits(points, zones, also="prev").collect()}
     assert got == {1: True, 2: False, 3: False}
     assert "prev_inside" in G.geofence_hits(points, zones.limit(0), also="prev").columns
+
+
+def test_batches_are_stored_compactly(spark, tmp_path):
+    """Alerts repeat their report and their zone in every row."""
+    from zonestream.sources.sinks import write_batch
+
+    rows = spark.range(20000).selectExpr("sha2(string(id % 5000), 256) as zone", "id div 100 as request_id").coalesce(1)
+    write_batch(rows, f"{tmp_path}/batches", 0)
+    rows.write.option("compression", "snappy").parquet(f"{tmp_path}/plain")
+    size = {d: sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("batches", "plain")}
+    assert size["batches"] < 0.8 * size["plain"]
+    assert spark.read.parquet(f"{tmp_path}/batches").drop("batch_id").exceptAll(rows).isEmpty()

@@ -19,7 +19,7 @@ from zonestream.operators.positions import REPORTS_PARSED_CTE
 from zonestream.operators.zonelog import ZONE_FOLD_CTE
 from zonestream.plans import common
 from zonestream.session import run_dir
-from zonestream.sources.sinks import computed_once, read_back, write_table
+from zonestream.sources.sinks import BATCH_CODEC, computed_once, read_back, write_batch, write_table
 
 
 def distinct_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -163,8 +163,6 @@ def positions_to_alerts(spark: SparkSession, data_dir: str, out: str | None = No
     (``{out}/alerts``).  Every output is written as batch ``batch_id``;
     rerunning a batch replaces it.  Returns the alerts as written.
     """
-    from zonestream.sources.sinks import write_batch
-
     out = out or run_dir(spark, "positions_to_alerts")
     checked = (P.with_validity(common.positions(spark, data_dir).select(*P.STORED_COLUMNS))
                .withColumn("age_us", F.unix_micros("received_at") - F.unix_micros("ts"))
@@ -174,7 +172,7 @@ def positions_to_alerts(spark: SparkSession, data_dir: str, out: str | None = No
                .select(*P.STORED_COLUMNS, "ts", "age_us", "reject_reason", "outcome")
                .transform(P.one_per_report))
     reports = f"{out}/reports/batch_id={int(batch_id)}"
-    (checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (checked.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", BATCH_CODEC)
      .partitionBy("outcome").parquet(reports))
     fresh = (spark.read.schema(checked.schema).parquet(reports).where(F.col("outcome") == "fresh")
              .select("request_id", "pos", "device_id", "latitude", "longitude", "ts", "received_at", "age_us"))

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Batches are written once and can hold many rows for one report, so size counts more than writing speed.
+BATCH_CODEC = "zstd"
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` (or, with ``partition_by``, only the
@@ -26,7 +29,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path``, replacing any
     earlier write of the same batch, also when ``df`` is empty."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/batch_id={int(batch_id)}")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", BATCH_CODEC)
+     .parquet(f"{path}/batch_id={int(batch_id)}"))
 
 
 def first_landed(batch: DataFrame, path: str, key: list[str], batch_id: int,
