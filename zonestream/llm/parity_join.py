@@ -37,6 +37,7 @@ LEAST_PERCENT = 80  # below, sets may have too few parts of two shingles for any
 SKETCH_LONGS = 8  # 64-bit numbers in the bit parities of a whole set
 WIDE_LONGS = 64   # the same for sets of WIDE_FROM elements or more, which fill the short ones
 WIDE_FROM = 600
+PAIRED_NODES = 50  # nodes of a key up to which all of them are paired
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, odd
 
 
@@ -169,6 +170,59 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
+def _mixed_keys(shared: DataFrame, named: DataFrame) -> DataFrame:
+    """``key, node, component, nodes`` of the keys whose nodes lie in different components; ``nodes`` counts those of the key."""
+    of_key = Window.partitionBy("key")
+    placed = (shared.select("key", "node").join(named, "node", "left")
+              .select("key", "node", F.coalesce("component", "node").alias("component")))
+    return (placed.withColumn("low", F.min("component").over(of_key)).withColumn("high", F.max("component").over(of_key))
+            .withColumn("nodes", F.count(F.lit(1)).over(of_key)).filter("low != high").drop("low", "high"))
+
+
+def _held_against_centres(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """``centre, node``: the nodes of each key with the one of them that links with the most first nodes of keys.
+
+    Those are dealt at random, so the node that is like most of them lies in the middle of its group.
+    """
+    degrees = links.groupBy(F.col("b").alias("node")).agg(F.count_distinct("a").alias("degree"))
+    ranked = keys.select("key", "node").join(degrees, "node", "left")
+    centre = F.max(F.struct(F.coalesce("degree", F.lit(0)), "node")).over(Window.partitionBy("key"))["node"]
+    return ranked.select(centre.alias("centre"), "node").filter("centre != node").distinct()
+
+
+def _edits(held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Adds the sizes of both sets, ``edits``, the shingles that only one of them has, and whether the two link."""
+    centres = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("of_centre"))
+    edits = F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles"))
+    sizes = F.col("n") + F.col("n_centre")
+    return (held.join(sets, "node").join(centres, "centre")
+            .select("centre", "node", F.size("shingles").alias("n"), F.size("of_centre").alias("n_centre"), edits.alias("edits"))
+            .withColumn("linked", (100 + percent) * F.size("edits") <= (100 - percent) * sizes))
+
+
+def _pairs_by_edits(edits: DataFrame, named: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: pairs held against the same centre that may link although their components differ.
+
+    One of the two, x, doesn't link with the centre, or both would be in its component.
+    To link with x, the other one, y, has to share more than about half of its own
+    edits with x.  So x has one of any edits of y that are one more than y can do
+    without; the rarest are taken, which spares pairs that only differ from the
+    centre at the same common places.
+    """
+    each = edits.select("centre", "node", "n", "n_centre", "linked", F.size("edits").alias("size"), F.explode("edits").alias("edit"))
+    counted = each.withColumn("held_by", F.count(F.lit(1)).over(Window.partitionBy("centre", "edit")))
+    place = F.row_number().over(Window.partitionBy("centre", "node").orderBy("held_by", "edit"))
+    twice = (100 + percent) * F.col("size") + (100 - percent) * (F.col("n_centre") - F.col("n"))
+    shared = F.floor(twice / (2 * (100 + percent))) + 1  # fewest edits that a linked pair has in common
+    placed = sketches.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "sketch")
+    some = counted.withColumn("place", place).filter(F.col("place") <= F.col("size") - shared + 1).select("centre", "edit", "node").join(placed, "node")
+    far = each.filter("not linked").select("centre", "edit", "node").join(placed, "node").toDF(
+        "other", "centre", "edit", "other_component", "other_sketch")
+    return (some.join(far, ["centre", "edit"])
+            .filter((F.col("component") != F.col("other_component")) & _may_link(percent, "sketch", "other_sketch"))
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row.
@@ -179,9 +233,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     nothing.  Equal sets meet as one node, so copies never multiply the work.
     Repeated rows are rows of one component.  A null id counts as larger than all.
 
-    Pairs are verified in two steps.  First every node of a shared key is held
-    against the key's smallest node.  Then only keys whose nodes still lie in
-    different components give the pairs between those.  ``percent`` has to be 80 or more.
+    Pairs are verified in steps.  First every node of a shared key is held
+    against the key's smallest node.  Keys whose nodes still lie in different
+    components give the pairs between those if they have few nodes.  The nodes of larger ones are
+    held against the one in their middle, and then paired by what sets them
+    apart from it, so that their pairs don't grow with the square of the key's nodes.
+    ``percent`` has to be 80 or more.
     """
     if percent < LEAST_PERCENT:
         raise ValueError(f"a similarity of {percent} % is below the least of {LEAST_PERCENT} %")
@@ -211,15 +268,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     links = spark.read.parquet(f"{path}/links")
 
     named = connected_components(links, "a", "b")
-    placed = (shared.select("key", "node").join(named, "node", "left")
-              .select("key", "node", F.coalesce("component", "node").alias("component")))
-    mixed = (placed.withColumn("low", F.min("component").over(of_key)).withColumn("high", F.max("component").over(of_key))
-             .filter("low != high").select("key", "node", "component").join(sketches, "node"))
+    mixed = _mixed_keys(shared, named)
+    large = mixed.filter(F.col("nodes") > PAIRED_NODES)
+    _edits(_held_against_centres(large, links), sets, percent).write.parquet(f"{path}/edits")
+    edits = spark.read.parquet(f"{path}/edits")
+    links = links.union(edits.filter("linked").select("centre", "node"))
+
+    named = connected_components(links, "a", "b")
+    mixed = _mixed_keys(shared, named).filter(F.col("nodes") <= PAIRED_NODES).select("key", "node", "component").join(sketches, "node")
     other = mixed.toDF("other", "key", "other_component", "other_sketch")
     rest = (mixed.join(other, (mixed["key"] == other["key"]) & (F.col("node") < F.col("other"))
                        & (F.col("component") != F.col("other_component"))
                        & _may_link(percent, "sketch", "other_sketch"))
-            .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
+            .select(F.col("node").alias("a"), F.col("other").alias("b")))
+    rest = rest.union(_pairs_by_edits(edits, named, sketches, percent)).distinct()
     _linked(rest, sets, percent).write.parquet(f"{path}/more-links")
     links = links.union(spark.read.parquet(f"{path}/more-links"))
 
