@@ -38,6 +38,9 @@ SKETCH_LONGS = 8  # 64-bit numbers in the bit parities of a whole set
 WIDE_LONGS = 64   # the same for sets of WIDE_FROM elements or more, which fill the short ones
 WIDE_FROM = 600
 PAIRED_NODES = 50  # nodes of a key up to which all of them are paired
+COMMON = 3        # keys that similar sets of COMMON_FROM elements or more share at least; smaller ones share one
+COMMON_FROM = 100
+PEELINGS = 3      # times that nodes with too few large keys are taken out of them
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, odd
 
 
@@ -79,7 +82,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def parity_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of a set: any set at least ``percent`` similar to it shares one of them."""
+    """Join keys of a set: any set at least ``percent`` similar to it shares one of them, or ``COMMON`` if both are large."""
     n = len(shingles)
     differ = n * (100 - percent) // percent  # most elements in which a similar set can differ
     if differ == 0:
@@ -91,7 +94,7 @@ def parity_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         if b > band and n * 100 < percent * (least - 1):
             break  # no similar set is large enough for the next band
         parts = int(SPARE * BAND * least * (100 - percent) / percent) + 2
-        wanted, seed = differ + 1, 0
+        wanted, seed = differ + (COMMON if n >= COMMON_FROM else 1), 0
         while True:
             salt = _mix(np.array([b * 1000 + seed], np.uint64))
             dealt = (_mix(shingles ^ salt) >> np.uint64(33)) % np.uint64(parts)
@@ -179,28 +182,77 @@ def _mixed_keys(shared: DataFrame, named: DataFrame) -> DataFrame:
             .withColumn("nodes", F.count(F.lit(1)).over(of_key)).filter("low != high").drop("low", "high"))
 
 
-def _held_against_centres(keys: DataFrame, links: DataFrame) -> DataFrame:
-    """``centre, node``: the nodes of each key with the one of them that links with the most first nodes of keys.
+def _peeled(keys: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Keys with many nodes without those nodes that can't have a link there alone; ``nodes`` counts what is left.
 
-    Those are dealt at random, so the node that is like most of them lies in the middle of its group.
+    Large similar sets share several keys.  Unless one of these has few nodes, a node so needs
+    several keys with many; texts that are alike in one common passage have fewer.
+    Taking them out leaves other keys with few nodes, so it is done again.
+    """
+    least = F.when(F.col("sketch.n") * percent >= 100 * COMMON_FROM, COMMON).otherwise(1)
+    large = F.col("nodes") > PAIRED_NODES
+    keys = keys.join(sketches.select("node", least.alias("least")), "node")
+    for _ in range(PEELINGS):
+        keys = (keys.withColumn("large", F.count_if(large).over(Window.partitionBy("node")))
+                .filter(~large | (F.col("large") >= F.col("least")))
+                .withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("key"))))
+    return keys.select("key", "node", "component", "nodes")
+
+
+def _held_against_centres(keys: DataFrame, named: DataFrame, links: DataFrame) -> DataFrame:
+    """``centre, node``: the nodes of each key with the centre of the component that most of them belong to.
+
+    That is the node of the component that links with the most first nodes of keys.
+    Those are dealt at random, so the node that is like most of them lies in the middle.
+    Keys of the same group of texts so have the same centre.
     """
     degrees = links.groupBy(F.col("b").alias("node")).agg(F.count_distinct("a").alias("degree"))
-    ranked = keys.select("key", "node").join(degrees, "node", "left")
-    centre = F.max(F.struct(F.coalesce("degree", F.lit(0)), "node")).over(Window.partitionBy("key"))["node"]
-    return ranked.select(centre.alias("centre"), "node").filter("centre != node").distinct()
+    centres = (named.join(degrees, "node", "left").groupBy("component")
+               .agg(F.max(F.struct(F.coalesce("degree", F.lit(0)), "node"))["node"].alias("centre")))
+    most = (keys.groupBy("key", "component").agg(F.count(F.lit(1)).alias("held"))
+            .groupBy("key").agg(F.max(F.struct("held", "component"))["component"].alias("component"))
+            .join(centres, "component", "left").select("key", F.coalesce("centre", "component").alias("centre")))
+    return keys.select("key", "node").join(most, "key").select("centre", "node").filter("centre != node").distinct()
 
 
 def _edits(held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds the sizes of both sets, ``edits``, the shingles that only one of them has, and whether the two link."""
+    """What sets each node apart from its centre, and whether the two link.
+
+    ``n`` and ``n_centre`` are the sizes of both sets, and ``size`` is the number of
+    shingles that only one of them has.  These are ``edits``, unless the centre has too little of the
+    node's set.  ``starts`` are the first of the shingles that the centre lacks, unless it has nearly all.
+    A node that is similar to one without ``edits`` has ``starts``, as that one does: the part of
+    a set that the centre has is at most ``1 - p + part / p`` in a set ``p`` similar to it.
+    """
     centres = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("of_centre"))
-    edits = F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles"))
-    sizes = F.col("n") + F.col("n_centre")
-    return (held.join(sets, "node").join(centres, "centre")
-            .select("centre", "node", F.size("shingles").alias("n"), F.size("of_centre").alias("n_centre"), edits.alias("edits"))
-            .withColumn("linked", (100 + percent) * F.size("edits") <= (100 - percent) * sizes))
+    n, had = F.col("n"), F.col("n") - F.size("own")
+    both = (held.join(sets, "node").join(centres, "centre")
+            .select("centre", "node", F.size("shingles").alias("n"), F.size("of_centre").alias("n_centre"),
+                    F.array_except("shingles", "of_centre").alias("own"), F.array_except("of_centre", "shingles").alias("lacked")))
+    size = F.size("own") + F.size("lacked")
+    spared = n - F.ceil(n * percent / 100)  # most shingles that a similar set can lack
+    return both.select(
+        "centre", "node", "n", "n_centre", size.alias("size"),
+        F.when(10000 * had >= percent * (2 * percent - 100) * n, F.concat("own", "lacked")).alias("edits"),
+        F.when(100 * had < percent * n, F.slice(F.array_sort("own"), F.lit(1), (spared + 1).cast("int"))).alias("starts"),
+        ((100 + percent) * size <= (100 - percent) * (n + F.col("n_centre"))).alias("linked"))
+
+
+def _pairs_by_starts(edits: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: pairs that may link although their components differ, of nodes that their centre has too little of.
+
+    Such nodes share shingles that the centre lacks, if they link.  The least of these is among
+    the first of both, since few of a node's shingles can be missing in the other.
+    """
+    each = edits.select("centre", "node", F.explode("starts").alias("start")).join(placed, "node")
+    other = each.toDF("other", "centre", "start", "other_component", "other_sketch")
+    return (each.join(other, ["centre", "start"])
+            .filter((F.col("node") < F.col("other")) & (F.col("component") != F.col("other_component"))
+                    & _may_link(percent, "sketch", "other_sketch"))
+            .select(F.col("node").alias("a"), F.col("other").alias("b")))
 
 
-def _pairs_by_edits(edits: DataFrame, named: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_edits(edits: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """``a, b``: pairs held against the same centre that may link although their components differ.
 
     One of the two, x, doesn't link with the centre, or both would be in its component.
@@ -209,12 +261,11 @@ def _pairs_by_edits(edits: DataFrame, named: DataFrame, sketches: DataFrame, per
     without; the rarest are taken, which spares pairs that only differ from the
     centre at the same common places.
     """
-    each = edits.select("centre", "node", "n", "n_centre", "linked", F.size("edits").alias("size"), F.explode("edits").alias("edit"))
+    each = edits.select("centre", "node", "n", "n_centre", "linked", "size", F.explode("edits").alias("edit"))
     counted = each.withColumn("held_by", F.count(F.lit(1)).over(Window.partitionBy("centre", "edit")))
     place = F.row_number().over(Window.partitionBy("centre", "node").orderBy("held_by", "edit"))
     twice = (100 + percent) * F.col("size") + (100 - percent) * (F.col("n_centre") - F.col("n"))
     shared = F.floor(twice / (2 * (100 + percent))) + 1  # fewest edits that a linked pair has in common
-    placed = sketches.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "sketch")
     some = counted.withColumn("place", place).filter(F.col("place") <= F.col("size") - shared + 1).select("centre", "edit", "node").join(placed, "node")
     far = each.filter("not linked").select("centre", "edit", "node").join(placed, "node").toDF(
         "other", "centre", "edit", "other_component", "other_sketch")
@@ -235,8 +286,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
 
     Pairs are verified in steps.  First every node of a shared key is held
     against the key's smallest node.  Keys whose nodes still lie in different
-    components give the pairs between those if they have few nodes.  The nodes of larger ones are
-    held against the one in their middle, and then paired by what sets them
+    components give the pairs between those if they have few nodes.  Of larger ones, nodes
+    that only share a passage with others are taken out.  The rest are held against
+    the middle of the component that most of them belong to, and then paired by what sets them
     apart from it, so that their pairs don't grow with the square of the key's nodes.
     ``percent`` has to be 80 or more.
     """
@@ -268,20 +320,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     links = spark.read.parquet(f"{path}/links")
 
     named = connected_components(links, "a", "b")
-    mixed = _mixed_keys(shared, named)
-    large = mixed.filter(F.col("nodes") > PAIRED_NODES)
-    _edits(_held_against_centres(large, links), sets, percent).write.parquet(f"{path}/edits")
+    _peeled(_mixed_keys(shared, named).filter(F.col("nodes") > PAIRED_NODES), sketches, percent).write.parquet(f"{path}/peeled")
+    peeled = spark.read.parquet(f"{path}/peeled")
+    large = peeled.filter(F.col("nodes") > PAIRED_NODES)
+    _edits(_held_against_centres(large, named, links), sets, percent).write.parquet(f"{path}/edits")
     edits = spark.read.parquet(f"{path}/edits")
     links = links.union(edits.filter("linked").select("centre", "node"))
 
     named = connected_components(links, "a", "b")
-    mixed = _mixed_keys(shared, named).filter(F.col("nodes") <= PAIRED_NODES).select("key", "node", "component").join(sketches, "node")
+    few = _mixed_keys(shared, named).filter(F.col("nodes") <= PAIRED_NODES).select("key", "node", "component").union(
+        peeled.filter(F.col("nodes") <= PAIRED_NODES).join(named, "node", "left")
+        .select("key", "node", F.coalesce(named["component"], "node")))
+    mixed = few.join(sketches, "node")
     other = mixed.toDF("other", "key", "other_component", "other_sketch")
     rest = (mixed.join(other, (mixed["key"] == other["key"]) & (F.col("node") < F.col("other"))
                        & (F.col("component") != F.col("other_component"))
                        & _may_link(percent, "sketch", "other_sketch"))
             .select(F.col("node").alias("a"), F.col("other").alias("b")))
-    rest = rest.union(_pairs_by_edits(edits, named, sketches, percent)).distinct()
+    placed = (sketches.join(edits.select("node").distinct(), "node").join(named, "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component"), "sketch"))
+    rest = rest.union(_pairs_by_edits(edits, placed, percent)).union(_pairs_by_starts(edits, placed, percent)).distinct()
     _linked(rest, sets, percent).write.parquet(f"{path}/more-links")
     links = links.union(spark.read.parquet(f"{path}/more-links"))
 
